@@ -48,7 +48,7 @@ def parse_wall_clock(text: Column) -> Column:
 
 def _offset_seconds_at(utc_wall: Column, zone: str) -> Column:
     """UTC offset (seconds) of ``zone`` at the instant given as UTC wall clock."""
-    return F.timestampdiff("SECOND", utc_wall,
+    return F.timestamp_diff("SECOND", utc_wall,
                            F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall))
 
 

@@ -64,7 +64,7 @@ def locate(df: DataFrame, key: str, time: str, within: list[str], value: str | N
     if copies_share:
         has_prev = F.lag(F.lit(1)).over(w).isNotNull()
         same = _all([F.lag(c).over(w).eqNullSafe(F.col(c)) for c in copies_share])
-        df = df.filter(~(has_prev & same))
+        df = df.withColumn("_copy", has_prev & same).filter(~F.col("_copy")).drop("_copy")
     whole = Window.partitionBy(key, time)
     cols = {RANK_IN_TIME: F.row_number().over(w) - 1,
             ROWS_IN_TIME: F.count(F.lit(1)).over(whole)}
