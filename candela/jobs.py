@@ -136,7 +136,8 @@ def record_replay_dedup(spark: SparkSession, d: str) -> DataFrame:
 
 
 def batch_signals(spark: SparkSession, d: str) -> DataFrame:
-    return batch.batch_signals(_messages(spark, d))
+    """One signal row per symbol and minute (parsed candles staged in the shared folder)."""
+    return batch.batch_signals(_messages(spark, d), stage_path=run_dir(spark, "candles") + "/candles")
 
 
 def batch_signal_job(spark: SparkSession, d: str) -> DataFrame:
@@ -151,12 +152,13 @@ def dedup_first_signals(spark: SparkSession, d: str) -> DataFrame:
 
 
 def archive_plus_live_signals(spark: SparkSession, d: str) -> DataFrame:
-    return batch.archive_plus_live_signals(_archive(spark, d), _messages(spark, d))
+    return batch.archive_plus_live_signals(_archive(spark, d), _messages(spark, d),
+                                           stage_path=run_dir(spark, "candles") + "/candles")
 
 
 def ema_bounded_lookback(spark: SparkSession, d: str) -> DataFrame:
     """EMA(10) of every message candle, from at most the last 200 rows of its series."""
-    candles = message_candles(_messages(spark, d))
+    candles = batch.stage(message_candles(_messages(spark, d)), run_dir(spark, "candles") + "/candles")
     out = indicators_by_symbol(candles, SYMBOL, TIME, MESSAGE_ORDER, copies_share=MESSAGE_ORDER)
     return out.select(SYMBOL, TIME, SEQ, F.col("EMA_10").alias("ema_10"))
 

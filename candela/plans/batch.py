@@ -32,22 +32,38 @@ def last_per_time(df: DataFrame) -> DataFrame:
     return df.filter(F.col(RANK_IN_TIME) == F.col(ROWS_IN_TIME) - 1)
 
 
-def message_signal_rows(messages: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+def stage(df: DataFrame, path: str | None) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and read it back (no-op without a path).
+
+    The series operator reads its input twice (rows, and per-minute counts);
+    staging parsed candles once avoids parsing every JSON payload twice and
+    cuts the lineage at a table in the shared folder.
+    """
+    if not path:
+        return df
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def message_signal_rows(messages: DataFrame, chunk_rows: int | None = None,
+                        stage_path: str | None = None) -> DataFrame:
     """Every usable message candle with indicators and signal (revisions included)."""
-    candles = message_candles(messages)
+    candles = stage(message_candles(messages), stage_path)
     kw = {"chunk_rows": chunk_rows} if chunk_rows else {}
     ind = indicators_by_symbol(candles, SYMBOL, TIME, MESSAGE_ORDER, copies_share=MESSAGE_ORDER, **kw)
     return with_signal(ind)
 
 
-def batch_signals(messages: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+def batch_signals(messages: DataFrame, chunk_rows: int | None = None,
+                  stage_path: str | None = None) -> DataFrame:
     """One row per (symbol, minute): the last revision with indicators over all revisions.
 
     Each symbol (exact text) is one series ordered by minute, then arrival.
     Every revision of a minute takes a place in the indicator frames; the
     row kept for a minute is the one with the highest seq.
     """
-    return last_per_time(message_signal_rows(messages, chunk_rows)).select(*SIGNAL_COLUMNS)
+    rows = message_signal_rows(messages, chunk_rows, stage_path)
+    return last_per_time(rows).select(*SIGNAL_COLUMNS)
 
 
 def dedup_first_signals(messages: DataFrame, chunk_rows: int | None = None) -> DataFrame:
@@ -76,7 +92,7 @@ def archive_signal_rows(archive: DataFrame, chunk_rows: int | None = None) -> Da
 
 
 def archive_plus_live_signals(archive: DataFrame, messages: DataFrame,
-                              chunk_rows: int | None = None) -> DataFrame:
+                              chunk_rows: int | None = None, stage_path: str | None = None) -> DataFrame:
     """Signals over each symbol's archive rows followed by its message candles.
 
     Within a minute, archive rows come before message rows, then arrival
@@ -86,7 +102,7 @@ def archive_plus_live_signals(archive: DataFrame, messages: DataFrame,
     arch = (archive_candles(archive, dedup=False)
             .withColumns({"_src": F.lit(0), "topic": F.lit(None).cast("string"),
                           "partition": F.lit(None).cast("int")}))
-    live = message_candles(messages).withColumn("_src", F.lit(1))
+    live = stage(message_candles(messages), stage_path).withColumn("_src", F.lit(1))
     cols = [SYMBOL, TIME, "_src", SEQ, "topic", "partition"] + OHLCV
     both = arch.select(*cols).unionByName(live.select(*cols))
     order = ["_src", SEQ, "topic", "partition"]

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.functions.jsontext import is_object
 from candela.functions.routing import topic_name
 from candela.functions.timefmt import DEFAULT_ZONE, is_repeated_wall_clock
 from candela.schemas import OHLCV, PRICES, SEQ, SYMBOL, TIME
 from candela.sources.archive import archive_candles
 from candela.sources.messages import (RECORD_ID, dedup_records, parse_candles, parsed_payload,
-                                      payload_fields, usable_candles)
+                                      payload_fields, payload_is_object, usable_candles)
 
 # Bucket width (in seq units) for the two-level running maximum of late_arrivals.
 SEQ_BUCKET = 1 << 16
@@ -64,10 +63,10 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     object; otherwise the price rules over the parsed fields, with an empty
     symbol counted as missing.
     """
-    rows = dedup_records(messages)
-    v = parsed_payload(F.col("value"))
-    parsed = rows.select(*RECORD_ID, "key", "value", "timestamp", is_object(v).alias("_obj"),
-                         *payload_fields(F.col("value")))
+    rows = dedup_records(messages).withColumn("_payload", parsed_payload(F.col("value")))
+    parsed = rows.select(*RECORD_ID, "key", "value", "timestamp",
+                         payload_is_object(F.col("_payload")).alias("_obj"),
+                         *payload_fields(F.col("_payload")))
     sym = F.col(SYMBOL)
     missing = sym.isNull() | (sym == "") | F.col(TIME).isNull()
     rules = F.array_compact(F.array(*rule_reasons(missing, *[F.col(c) for c in OHLCV])))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.functions.jsontext import is_object, lenient_variant, number_field, string_field
 from candela.functions.timefmt import parse_wall_clock
 from candela.schemas import OHLCV, SEQ, SYMBOL, TIME
 
@@ -28,7 +27,38 @@ def dedup_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD_ID)
 
 
-def payload_fields(value: Column) -> list[Column]:
+# Payload schema: every field is read as a variant so its JSON type can be
+# checked: a number where a string belongs gives NULL (not its digits), and a
+# string where a number belongs gives NULL (not a parsed value). ``_corrupt``
+# receives the raw text of records that are not a JSON object, without
+# voiding the fields of records that merely hold a value of the wrong type.
+PAYLOAD_SCHEMA = ("stock_symbol variant, local_time variant, open variant, high variant, low variant, "
+                  "close variant, volume variant, _corrupt string")
+_NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+
+
+def parsed_payload(value: Column) -> Column:
+    """The payload parsed into a struct with :data:`PAYLOAD_SCHEMA`."""
+    return F.from_json(value.cast("string"), PAYLOAD_SCHEMA, _JSON_OPTIONS)
+
+
+def payload_is_object(parsed: Column) -> Column:
+    """True when the value was a complete JSON object (false for NULL values)."""
+    return parsed.isNotNull() & parsed["_corrupt"].isNull()
+
+
+def _json_string(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+
+
+def _json_number(v: Column) -> Column:
+    """A JSON number as a double; the NaN token, strings and nulls give NULL."""
+    d = F.when(F.schema_of_variant(v).rlike(_NUMERIC_TYPES), F.try_variant_get(v, "$", "double"))
+    return F.when(~F.isnan(d), d)
+
+
+def payload_fields(parsed: Column) -> list[Column]:
     """The seven typed payload fields of a message value (binary UTF-8 JSON).
 
     * ``stock_symbol``: the JSON string as is (case and spaces kept), else NULL;
@@ -37,22 +67,19 @@ def payload_fields(value: Column) -> list[Column]:
     * prices and volume: JSON numbers as doubles; NaN tokens, strings, nulls
       and missing fields give NULL.
 
-    A NULL value, text that is not complete valid JSON, or JSON that is not an
-    object gives NULL in all seven fields.
+    A NULL value, text that is not valid JSON, or JSON that is not an object
+    gives NULL in all seven fields. ``parsed`` is the column holding
+    :func:`parsed_payload`; it must be a column of an earlier projection, so
+    that the JSON is parsed once and not once per field.
     """
-    v = parsed_payload(value)
-    ok = is_object(v)
-    fields = [F.when(ok, string_field(v, SYMBOL)).alias(SYMBOL),
-              F.when(ok, parse_wall_clock(string_field(v, TIME))).alias(TIME)]
-    fields += [F.when(ok, number_field(v, c)).alias(c) for c in OHLCV]
+    p = parsed
+    ok = payload_is_object(p)
+    fields = [F.when(ok, _json_string(p[SYMBOL])).alias(SYMBOL),
+              F.when(ok, parse_wall_clock(_json_string(p[TIME]))).alias(TIME)]
+    fields += [F.when(ok, _json_number(p[c])).alias(c) for c in OHLCV]
     return fields
 
 
-def parsed_payload(value: Column) -> Column:
-    """The payload as a variant, or NULL when it is not valid JSON."""
-    return lenient_variant(value.cast("string"))
-
-
 def parse_candles(messages: DataFrame, dedup: bool = True) -> DataFrame:
     """Typed candle rows that keep topic, partition and arrival order.
 
@@ -60,7 +87,19 @@ def parse_candles(messages: DataFrame, dedup: bool = True) -> DataFrame:
     Rows are kept whatever is NULL; see :func:`payload_fields`.
     """
     src = dedup_records(messages) if dedup else messages
-    return src.select("topic", "partition", F.col("offset").alias(SEQ), *payload_fields(F.col("value")))
+    with_payload = src.select("topic", "partition", F.col("offset").alias(SEQ),
+                              parsed_payload(F.col("value")).alias("_payload"))
+    return with_payload.select("topic", "partition", SEQ, one_row(payload_fields(F.col("_payload"))))
+
+
+def one_row(fields: list[Column]) -> Column:
+    """Emit the fields through a one-row generator.
+
+    Filters on generated columns are not pushed below the generator, so a
+    later ``filter`` on, say, the symbol does not copy the JSON parse into
+    the filter condition (which would parse each record again).
+    """
+    return F.inline(F.array(F.struct(*fields)))
 
 
 def usable_candles(parsed: DataFrame) -> DataFrame:
