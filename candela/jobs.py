@@ -29,6 +29,55 @@ from candela.sources.messages import message_candles, parse_candles
 
 SIGNAL_TOPIC = "signals_topic"
 
+# Reference SQL (DuckDB dialect) for sma with n = 5 over the cleaned archive.
+SMA_SQL = """
+WITH c AS (SELECT stock_symbol, local_time, seq, CASE WHEN isnan(close) THEN NULL ELSE close END AS close
+           FROM (SELECT DISTINCT ON (seq) * FROM minute_candles)
+           WHERE stock_symbol IS NOT NULL AND local_time IS NOT NULL)
+SELECT stock_symbol, local_time, seq, close,
+       CASE WHEN count(close) OVER w = 5 THEN avg(close) OVER w END AS sma
+FROM c
+WINDOW w AS (PARTITION BY stock_symbol ORDER BY local_time, seq ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+# Reference SQL (DuckDB dialect) for rsi with n = 10 over the cleaned archive.
+RSI_SQL = """
+WITH c AS (SELECT stock_symbol, local_time, seq, CASE WHEN isnan(close) THEN NULL ELSE close END AS close
+           FROM (SELECT DISTINCT ON (seq) * FROM minute_candles)
+           WHERE stock_symbol IS NOT NULL AND local_time IS NOT NULL),
+d AS (SELECT *, close - lag(close) OVER (PARTITION BY stock_symbol ORDER BY local_time, seq) AS delta FROM c),
+g AS (SELECT *, CASE WHEN delta > 0 THEN delta WHEN delta IS NOT NULL THEN 0.0 END AS gain,
+                CASE WHEN delta < 0 THEN -delta WHEN delta IS NOT NULL THEN 0.0 END AS loss FROM d),
+a AS (SELECT *, CASE WHEN count(gain) OVER w = 10 THEN avg(gain) OVER w END AS avg_gain,
+                CASE WHEN count(loss) OVER w = 10 THEN avg(loss) OVER w END AS avg_loss
+      FROM g WINDOW w AS (PARTITION BY stock_symbol ORDER BY local_time, seq ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))
+SELECT stock_symbol, local_time, seq, avg_gain, avg_loss,
+       CASE WHEN avg_loss <> 0 THEN avg_gain / avg_loss END AS rs,
+       100 - 100 / (1 + CASE WHEN avg_loss <> 0 THEN avg_gain / avg_loss END) AS rsi
+FROM a
+"""
+
+# Reference SQL (DuckDB dialect) for five_minute_candles with width 5.
+FIVE_MINUTE_SQL = """
+WITH c AS (SELECT stock_symbol, local_time, seq,
+                  CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+                  CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+                  CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+                  CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+                  CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+           FROM (SELECT DISTINCT ON (seq) * FROM minute_candles)
+           WHERE stock_symbol IS NOT NULL AND local_time IS NOT NULL),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stock_symbol, local_time ORDER BY seq DESC) rn FROM c)
+      WHERE rn = 1),
+b AS (SELECT *, date_trunc('day', local_time)
+                + to_minutes(((hour(local_time) * 60 + minute(local_time)) // 5) * 5) AS bucket FROM l)
+SELECT stock_symbol, bucket,
+       arg_min(open, local_time) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, local_time) FILTER (WHERE close IS NOT NULL) AS close, sum(volume) AS volume,
+       count(*) AS n_minutes
+FROM b GROUP BY stock_symbol, bucket
+"""
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -12,6 +12,29 @@ from candela.sources.archive import archive_candles
 from candela.sources.messages import (RECORD_ID, dedup_records, parse_candles, parsed_payload,
                                       payload_fields, payload_is_object, usable_candles)
 
+# Reference SQL (DuckDB dialect) for latest_per_key: the greatest-seq archive row per key.
+LATEST_PER_KEY_SQL = """
+SELECT stock_symbol, local_time, open, high, low, close, volume, seq
+FROM (SELECT *, row_number() OVER (PARTITION BY stock_symbol, local_time ORDER BY seq DESC) AS rn
+      FROM minute_candles WHERE stock_symbol IS NOT NULL AND local_time IS NOT NULL)
+WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB dialect) for validate_candles' pass/fail verdict per seq.
+VALIDATE_CANDLES_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) * FROM minute_candles),
+f AS (SELECT *, (open IS NOT NULL AND isfinite(open)) AND (high IS NOT NULL AND isfinite(high))
+                AND (low IS NOT NULL AND isfinite(low)) AND (close IS NOT NULL AND isfinite(close)) AS fin
+      FROM c)
+SELECT seq, stock_symbol, local_time,
+       NOT (stock_symbol IS NULL OR local_time IS NULL
+            OR coalesce(NOT (open > 0 AND isfinite(open)), true) OR coalesce(NOT (high > 0 AND isfinite(high)), true)
+            OR coalesce(NOT (low > 0 AND isfinite(low)), true) OR coalesce(NOT (close > 0 AND isfinite(close)), true)
+            OR (fin AND (low > least(open, close) OR high < greatest(open, close)))
+            OR volume IS NULL OR isnan(volume) OR volume < 0) AS valid
+FROM f
+"""
+
 # Bucket width (in seq units) for the two-level running maximum of late_arrivals.
 SEQ_BUCKET = 1 << 16
 
