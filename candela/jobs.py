@@ -197,7 +197,7 @@ def batch_signal_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dedup_first_signals(spark: SparkSession, d: str) -> DataFrame:
-    return batch.dedup_first_signals(_messages(spark, d))
+    return batch.dedup_first_signals(_messages(spark, d), stage_path=run_dir(spark, "candles") + "/candles")
 
 
 def archive_plus_live_signals(spark: SparkSession, d: str) -> DataFrame:

@@ -66,14 +66,15 @@ def batch_signals(messages: DataFrame, chunk_rows: int | None = None,
     return last_per_time(rows).select(*SIGNAL_COLUMNS)
 
 
-def dedup_first_signals(messages: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+def dedup_first_signals(messages: DataFrame, chunk_rows: int | None = None,
+                        stage_path: str | None = None) -> DataFrame:
     """Signals over one row per (symbol, minute): its last revision only.
 
     Collapsing first means repeated polls of a minute do not take window
     places. The collapse is a partial aggregation, so a busy minute is merged
     map-side before the shuffle.
     """
-    candles = usable_candles(parse_candles(messages, dedup=False))
+    candles = stage(usable_candles(parse_candles(messages, dedup=False)), stage_path)
     order = F.struct(*[F.col(c) for c in MESSAGE_ORDER])
     latest = (candles.groupBy(SYMBOL, TIME)
               .agg(F.max_by(F.struct(*MESSAGE_ORDER, *OHLCV), order).alias("r"))
