@@ -16,12 +16,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators.indicators import IndicatorNames, add_ema, chunked_series, indicators_by_symbol, \
-    plan_chunks, full_frame_mean
+from candela.operators.indicators import (IndicatorNames, add_ema, chunked_series, full_frame_mean, gain_of,
+                                          indicators_by_symbol, loss_of, plan_chunks, price_delta,
+                                          relative_strength, rsi_of)
 from candela.operators.series import HALO, NN_BEFORE, series_window
 from candela.plans import batch, ingest, quality, reports
 from candela.plans.batch import MESSAGE_ORDER
-from candela.schemas import INDICATOR_COLUMNS, SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
+from candela.schemas import SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
 from candela.session import shared_dir
 from candela.sinks import jdbc, table, topic
 from candela.sources.archive import archive_candles
@@ -147,7 +148,6 @@ def indicator_parameter_grid(spark: SparkSession, d: str, ns: tuple[int, ...] =
     s = _archive_series(spark, d, ns, ns, ns)
     w = series_window(SYMBOL)
     seen = F.col(NN_BEFORE) + F.when(F.col("close").isNotNull(), 1).otherwise(0)
-    from candela.operators.indicators import gain_of, loss_of, price_delta, relative_strength, rsi_of
     s = s.withColumn("_delta", price_delta(F.col("close"), w))
     s = s.withColumns({"_gain": gain_of(F.col("_delta")), "_loss": loss_of(F.col("_delta"))})
     for n in ns:
@@ -422,5 +422,3 @@ def signal_jdbc_export(spark: SparkSession, d: str, url: str | None = None,
     jdbc.append_atomic(rows, url, table_name)
     return jdbc.read_table(spark, url, table_name)
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["INDICATOR_COLUMNS"]

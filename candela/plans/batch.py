@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from candela.operators.indicators import indicators_by_symbol
 from candela.operators.series import RANK_IN_TIME, ROWS_IN_TIME
 from candela.operators.signals import trade_signal
-from candela.schemas import INDICATOR_COLUMNS, OHLCV, SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
+from candela.schemas import OHLCV, SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
 from candela.sources.archive import archive_candles
-from candela.sources.messages import message_candles, usable_candles, parse_candles
+from candela.sources.messages import message_candles, parse_candles, usable_candles
 
 # Series order inside one minute: arrival (offset), then the record's topic and
 # partition so that the order is total; landed copies share all three.
@@ -118,8 +118,3 @@ def new_rows(signals: DataFrame, emitted_keys: DataFrame) -> DataFrame:
     """Signal rows whose (symbol, minute) is not among the emitted keys (exact match)."""
     keys = emitted_keys.select(SYMBOL, TIME)
     return signals.join(keys, [SYMBOL, TIME], "left_anti")
-
-
-__all__ = ["batch_signals", "dedup_first_signals", "archive_signal_rows", "archive_plus_live_signals",
-           "message_signal_rows", "new_rows", "with_signal", "last_per_time", "MESSAGE_ORDER",
-           "INDICATOR_COLUMNS"]
