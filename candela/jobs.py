@@ -422,3 +422,25 @@ def signal_jdbc_export(spark: SparkSession, d: str, url: str | None = None,
     jdbc.append_atomic(rows, url, table_name)
     return jdbc.read_table(spark, url, table_name)
 
+
+
+def history_source(spark: SparkSession, d: str, slice_s: int = 3600) -> DataFrame:
+    """Read candle history for every active market over the logged span through the API source.
+
+    Requests cover the span of the logged calls in slices of ``slice_s``
+    seconds; the logged responses stand in for the exchange (replay
+    transport), so the read runs without network. Returns the backfilled
+    candle table of the fetched responses.
+    """
+    from candela.sources.history_api import CandleHistorySource, requests_json
+
+    logged = read_table(spark, d, "history_responses")
+    span = logged.agg(F.min("from_ts"), F.max("to_ts")).first()
+    plan = ingest.backfill_requests(read_table(spark, d, "markets"), int(span[0]), int(span[1]), slice_s)
+    spark.dataSource.register(CandleHistorySource)
+    fetched = (spark.read.format("candle_history").option("requests", requests_json(plan))
+               .option("replay_path", f"{d.rstrip('/')}/history_responses.parquet").load())
+    responses = fetched.select(F.monotonically_increasing_id().alias("response_id"), "symbol", "resolution",
+                               "from_ts", "to_ts", "http_status", "body",
+                               F.current_timestamp().alias("fetched_at"))
+    return ingest.backfill_candles(ingest.parse_responses(responses))
