@@ -10,7 +10,7 @@ from candela.functions.timefmt import DEFAULT_ZONE, is_repeated_wall_clock
 from candela.schemas import OHLCV, SEQ, SYMBOL, TIME
 from candela.sources.archive import archive_candles
 from candela.sources.messages import (RECORD_ID, dedup_records, parse_candles, parsed_payload,
-                                      payload_fields, payload_is_object, usable_candles)
+                                      payload_fields, payload_is_object, usable_candles, one_row)
 
 # Reference SQL (DuckDB dialect) for latest_per_key: the greatest-seq archive row per key.
 LATEST_PER_KEY_SQL = """
@@ -88,8 +88,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """
     rows = dedup_records(messages).withColumn("_payload", parsed_payload(F.col("value")))
     parsed = rows.select(*RECORD_ID, "key", "value", "timestamp",
-                         payload_is_object(F.col("_payload")).alias("_obj"),
-                         *payload_fields(F.col("_payload")))
+                         payload_is_object(F.col("value")).alias("_obj"),
+                         one_row(payload_fields(F.col("_payload"), F.col("value"))))
     sym = F.col(SYMBOL)
     missing = sym.isNull() | (sym == "") | F.col(TIME).isNull()
     rules = F.array_compact(F.array(*rule_reasons(missing, *[F.col(c) for c in OHLCV])))

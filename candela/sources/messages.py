@@ -27,38 +27,58 @@ def dedup_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD_ID)
 
 
-# Payload schema: every field is read as a variant so its JSON type can be
-# checked: a number where a string belongs gives NULL (not its digits), and a
-# string where a number belongs gives NULL (not a parsed value). ``_corrupt``
-# receives the raw text of records that are not a JSON object, without
-# voiding the fields of records that merely hold a value of the wrong type.
-PAYLOAD_SCHEMA = ("stock_symbol variant, local_time variant, open variant, high variant, low variant, "
-                  "close variant, volume variant, _corrupt string")
-_NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+# Payload schemas. The text fields are read as variants so their JSON type can
+# be checked: a number where a string belongs gives NULL, not its digits.
+# Number fields are read as doubles: a string there gives NULL for that field
+# alone, the NaN token gives NaN (turned into NULL). Only a value that comes
+# out infinite is looked at again, to tell a number from a string such as
+# "Infinity".
+PAYLOAD_SCHEMA = ("stock_symbol variant, local_time variant, open double, high double, low double, "
+                  "close double, volume double")
+# Validity check schema: ``_corrupt`` receives the raw text of records that are
+# not a JSON object; every field is a variant so no type mismatch voids a record.
+_CHECK_SCHEMA = ("stock_symbol variant, local_time variant, open variant, high variant, low variant, "
+                 "close variant, volume variant, _corrupt string")
+_CHECK_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
 
 
 def parsed_payload(value: Column) -> Column:
-    """The payload parsed into a struct with :data:`PAYLOAD_SCHEMA`."""
-    return F.from_json(value.cast("string"), PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    """The payload parsed into a struct with :data:`PAYLOAD_SCHEMA`.
 
+    Text that is not a JSON object (invalid, truncated, ``null``, an array)
+    parses to NULL in every field.
+    """
+    return F.from_json(value.cast("string"), PAYLOAD_SCHEMA)
+
+
+def payload_is_object(value: Column) -> Column:
+    """True when the value is a complete JSON object (false for NULL values).
 
-def payload_is_object(parsed: Column) -> Column:
-    """True when the value was a complete JSON object (false for NULL values)."""
-    return parsed.isNotNull() & parsed["_corrupt"].isNull()
+    This parses the value a second time; use it only where the distinction
+    between "not JSON" and "an object with missing fields" matters.
+    """
+    checked = F.from_json(value.cast("string"), _CHECK_SCHEMA, _CHECK_OPTIONS)
+    return checked.isNotNull() & checked["_corrupt"].isNull()
 
 
 def _json_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def _json_number(v: Column) -> Column:
-    """A JSON number as a double; the NaN token, strings and nulls give NULL."""
-    d = F.when(F.schema_of_variant(v).rlike(_NUMERIC_TYPES), F.try_variant_get(v, "$", "double"))
-    return F.when(~F.isnan(d), d)
+def _json_number(d: Column, value: Column, name: str) -> Column:
+    """A JSON number as a double; the NaN token, strings and nulls give NULL.
+
+    The typed parse already gives NULL for strings, except the few it reads as
+    special values; NaN is dropped here, and an infinite value is kept only when
+    the field is not written as a string (checked on the raw text, and only
+    for such rows).
+    """
+    quoted = value.cast("string").rlike('"' + name + r'"\s*:\s*"')
+    infinite = F.abs(d) == F.lit(float("inf"))
+    return F.when(F.isnan(d), F.lit(None)).when(infinite & quoted, F.lit(None)).otherwise(d)
 
 
-def payload_fields(parsed: Column) -> list[Column]:
+def payload_fields(parsed: Column, value: Column) -> list[Column]:
     """The seven typed payload fields of a message value (binary UTF-8 JSON).
 
     * ``stock_symbol``: the JSON string as is (case and spaces kept), else NULL;
@@ -73,10 +93,8 @@ def payload_fields(parsed: Column) -> list[Column]:
     that the JSON is parsed once and not once per field.
     """
     p = parsed
-    ok = payload_is_object(p)
-    fields = [F.when(ok, _json_string(p[SYMBOL])).alias(SYMBOL),
-              F.when(ok, parse_wall_clock(_json_string(p[TIME]))).alias(TIME)]
-    fields += [F.when(ok, _json_number(p[c])).alias(c) for c in OHLCV]
+    fields = [_json_string(p[SYMBOL]).alias(SYMBOL), parse_wall_clock(_json_string(p[TIME])).alias(TIME)]
+    fields += [_json_number(p[c], value, c).alias(c) for c in OHLCV]
     return fields
 
 
@@ -87,9 +105,10 @@ def parse_candles(messages: DataFrame, dedup: bool = True) -> DataFrame:
     Rows are kept whatever is NULL; see :func:`payload_fields`.
     """
     src = dedup_records(messages) if dedup else messages
-    with_payload = src.select("topic", "partition", F.col("offset").alias(SEQ),
+    with_payload = src.select("topic", "partition", F.col("offset").alias(SEQ), "value",
                               parsed_payload(F.col("value")).alias("_payload"))
-    return with_payload.select("topic", "partition", SEQ, one_row(payload_fields(F.col("_payload"))))
+    return with_payload.select("topic", "partition", SEQ,
+                               one_row(payload_fields(F.col("_payload"), F.col("value"))))
 
 
 def one_row(fields: list[Column]) -> Column:

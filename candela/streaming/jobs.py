@@ -79,9 +79,9 @@ def append_replay_slice(messages: DataFrame, source_dir: str, first_minute: int
 def state_input(messages: DataFrame) -> DataFrame:
     """Rows for the state function: one per usable candle, with its broker minute."""
     recs = messages.select("topic", "partition", F.col("offset").alias(SEQ), broker_minute().alias("batch_id"),
-                           parsed_payload(F.col("value")).alias("_payload"))
+                           "value", parsed_payload(F.col("value")).alias("_payload"))
     cand = usable_candles(recs.select("topic", "partition", SEQ, "batch_id",
-                                      one_row(payload_fields(F.col("_payload")))))
+                                      one_row(payload_fields(F.col("_payload"), F.col("value")))))
     return cand.select(SYMBOL, wall_micros().alias("t"), SEQ, "topic", "partition", *OHLCV,
                        F.lit(False).alias("archive"), "batch_id")
 
