@@ -23,7 +23,7 @@ from candela.operators.series import HALO, NN_BEFORE, series_window
 from candela.plans import batch, ingest, quality, reports
 from candela.plans.batch import MESSAGE_ORDER
 from candela.schemas import SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
-from candela.session import shared_dir
+from candela.session import ship_package, shared_dir
 from candela.sinks import jdbc, table, topic
 from candela.sources.archive import archive_candles
 from candela.sources.messages import message_candles, parse_candles
@@ -437,6 +437,7 @@ def history_source(spark: SparkSession, d: str, slice_s: int = 3600) -> DataFram
     logged = read_table(spark, d, "history_responses")
     span = logged.agg(F.min("from_ts"), F.max("to_ts")).first()
     plan = ingest.backfill_requests(read_table(spark, d, "markets"), int(span[0]), int(span[1]), slice_s)
+    ship_package(spark)
     spark.dataSource.register(CandleHistorySource)
     fetched = (spark.read.format("candle_history").option("requests", requests_json(plan))
                .option("replay_path", f"{d.rstrip('/')}/history_responses.parquet").load())

@@ -56,3 +56,32 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for "
                            "checkpoints and staged tables")
     return path.rstrip("/")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Jobs with Python tasks (streaming state, the history-API source) need
+    ``candela`` on the executors. Clusters usually install it or pass it
+    with ``--py-files``; otherwise this zips the installed package and adds it
+    with ``addPyFile``, which Spark copies to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import candela
+
+    if spark.conf.get("candela.package.shipped", "false") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(candela.__file__))
+    fd, zip_path = tempfile.mkstemp(prefix="candela-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(zip_path)
+    spark.conf.set("candela.package.shipped", "true")

@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.schemas import MESSAGE_SCHEMA, OHLCV, SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
+from candela.session import ship_package
 from candela.sinks import table as table_sink
 from candela.sinks import topic as topic_sink
 from candela.sources.archive import nan_to_null
 from candela.sources.messages import one_row, parsed_payload, payload_fields, usable_candles
 from candela.streaming.state import INPUT_COLUMNS, OUTPUT_SCHEMA, STATE_SCHEMA, make_state_function
 
-_EPOCH_WALL = "1970-01-01 00:00:00"
 
 
 def broker_minute(ts_col: str = "timestamp"):
@@ -41,8 +41,14 @@ def broker_minute(ts_col: str = "timestamp"):
 
 
 def wall_micros(col: str = TIME):
-    """A zone-less wall-clock time as microseconds since 1970-01-01 (no zone involved)."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_WALL).cast("timestamp_ntz"), F.col(col))
+    """A zone-less wall-clock time as microseconds since 1970-01-01 (no zone involved).
+
+    Built from the calendar day and the time of day, so no conversion through
+    the session time zone (whose offset changes would shift the result) occurs.
+    """
+    t = F.col(col)
+    seconds = F.unix_date(F.to_date(t)).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return seconds * 1_000_000
 
 
 # --- sources -----------------------------------------------------------------------------------
@@ -97,6 +103,7 @@ def archive_state_input(archive: DataFrame) -> DataFrame:
 
 def signal_stream(inputs: DataFrame, bound_minutes: int | None = None) -> DataFrame:
     """Emitted signal rows (``kind='signal'``) and rejected late candles (``kind='too_late'``)."""
+    ship_package(inputs.sparkSession)
     fn = make_state_function(bound_minutes)
     return (inputs.select(*INPUT_COLUMNS).groupBy(SYMBOL)
             .applyInPandasWithState(fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"))

@@ -71,15 +71,10 @@ INPUT_COLUMNS = ["stock_symbol", "t", "seq", "topic", "partition", "open", "high
                  "volume", "archive", "batch_id"]
 
 
-def pandas_indicators(close: pd.Series, nn_before: int, sma_n: int = 5, span: int = 10,
-                      rsi_n: int = 10) -> pd.DataFrame:
-    """The nine indicator columns for one ordered series (NaN where undefined)."""
-    x = close.astype("float64").reset_index(drop=True)
+def window_indicators(x: pd.Series, sma_n: int = 5, rsi_n: int = 10) -> pd.DataFrame:
+    """SMA, delta, gain, loss, average gain/loss, RS and RSI of an ordered close series."""
     out = pd.DataFrame(index=x.index)
     out["SMA_5"] = x.rolling(sma_n, min_periods=sma_n).mean()
-    y = x.ewm(span=span, adjust=False, min_periods=0).mean()
-    seen = nn_before + x.notna().cumsum()
-    out["EMA_10"] = y.where(seen >= span)
     delta = x.diff()
     out["delta"] = delta
     out["gain"] = np.where(delta > 0, delta, 0.0)
@@ -93,6 +88,74 @@ def pandas_indicators(close: pd.Series, nn_before: int, sma_n: int = 5, span: in
     return out
 
 
+def pandas_indicators(close: pd.Series, nn_before: int, sma_n: int = 5, span: int = 10,
+                      rsi_n: int = 10) -> pd.DataFrame:
+    """The nine indicator columns for one ordered series (NaN where undefined).
+
+    Also returns ``_y``, the EMA before its warm-up mask, from which a later
+    recomputation of the series tail continues.
+    """
+    x = close.astype("float64").reset_index(drop=True)
+    out = window_indicators(x, sma_n, rsi_n)
+    y = x.ewm(span=span, adjust=False, min_periods=0).mean()
+    seen = nn_before + x.notna().cumsum()
+    out["EMA_10"] = y.where(seen >= span)
+    out["_y"] = y
+    return out[["SMA_5", "EMA_10", "delta", "gain", "loss", "avg_gain_10", "avg_loss_10", "rs", "RSI_10", "_y"]]
+
+
+def ema_steps(seed: float, nulls_after_seed: int, tail: np.ndarray, span: int = 10) -> np.ndarray:
+    """EMA over ``tail`` continuing from the value ``seed`` (NaN: no value yet).
+
+    The same recurrence as pandas' ``ewm(adjust=False)`` with NULLs carried:
+    every row after the first observation decays the old weight, and an
+    observation is mixed in with weight ``a``, after which the old weight
+    resets to 1. ``nulls_after_seed`` NULL closes followed the seed's last
+    observation and have already decayed it.
+    """
+    a = 2.0 / (span + 1)
+    keep = 1.0 - a
+    y = seed
+    old_wt = keep ** nulls_after_seed if not np.isnan(seed) else 1.0
+    out = np.empty(len(tail))
+    for i, x in enumerate(tail):
+        if not np.isnan(y):
+            old_wt *= keep
+            if not np.isnan(x):
+                if y != x:
+                    y = (old_wt * y + a * x) / (old_wt + a)
+                old_wt = 1.0
+        elif not np.isnan(x):
+            y, old_wt = x, 1.0
+        out[i] = y
+    return out
+
+
+def _frame_mean(x: np.ndarray, i: int, n: int) -> float:
+    if i + 1 < n:
+        return np.nan
+    frame = x[i + 1 - n: i + 1]
+    return np.nan if np.isnan(frame).any() else float(frame.mean())
+
+
+def tail_values(x: np.ndarray, at: list[int], ema: np.ndarray, sma_n: int = 5, rsi_n: int = 10) -> list[list]:
+    """Indicator values at positions ``at`` of the ordered close series ``x``.
+
+    ``x`` must hold at least ``rsi_n`` rows before each position (or start the
+    series); ``ema`` gives the EMA at each position of ``x``.
+    """
+    delta = np.concatenate([[np.nan], np.diff(x)])
+    gain = np.where(np.isnan(delta), np.nan, np.where(delta > 0, delta, 0.0))
+    loss = np.where(np.isnan(delta), np.nan, np.where(delta < 0, -delta, 0.0))
+    rows = []
+    for i in at:
+        ag, al = _frame_mean(gain, i, rsi_n), _frame_mean(loss, i, rsi_n)
+        rs = ag / al if (not np.isnan(ag) and not np.isnan(al) and al != 0) else np.nan
+        rsi = 100.0 - 100.0 / (1.0 + rs) if not np.isnan(rs) else np.nan
+        rows.append([_frame_mean(x, i, sma_n), ema[i], delta[i], gain[i], loss[i], ag, al, rs, rsi])
+    return rows
+
+
 def label(sma: pd.Series, ema: pd.Series, rsi: pd.Series) -> np.ndarray:
     missing = sma.isna() | ema.isna() | rsi.isna()
     buy = (sma > ema) & (rsi < 70.0)
@@ -197,7 +260,11 @@ def make_state_function(bound_minutes: int | None = None, warmup_rows: int | Non
     return fn
 
 
-def _emit(full: pd.DataFrame, emitted: set, nn_dropped: int, last_signal):
+# Rows before a recomputed tail that SMA(5) and RSI(10) frames can reach.
+_CONTEXT_ROWS = 10
+
+
+def _emit(full: pd.DataFrame, emitted: set, nn_dropped: int, last_signal, span: int = 10):
     """Rows to emit for minutes first seen in this micro-batch, with their indicators."""
     live = full[~full["archive"].astype(bool) & (full["batch_id"] > np.iinfo("int64").min)]
     live = live[~live["t"].isin(emitted)]
@@ -207,19 +274,36 @@ def _emit(full: pd.DataFrame, emitted: set, nn_dropped: int, last_signal):
     live = live.assign(_first=live["t"].map(first_batch))
     visible = live[live["batch_id"] <= live["_first"]]
     picks = visible.groupby("t").tail(1)
-    picks = picks.assign(_pos=picks.index)
-    prefix_max = full["batch_id"].cummax()
-    exact = prefix_max.loc[picks["_pos"]].to_numpy() <= picks["_first"].to_numpy()
-
-    ind = pandas_indicators(full["close"], nn_dropped)
-    cols = list(ind.columns)
-    vals = ind.loc[picks["_pos"]].to_numpy(copy=True)
-    for b in sorted(set(picks.loc[~exact, "_first"])):
-        seen = full[full["batch_id"] <= b]
-        sub = pandas_indicators(seen["close"], nn_dropped)
-        sub.index = seen.index
-        rows = picks["_first"].to_numpy() == b
-        vals[rows] = sub.loc[picks.loc[rows, "_pos"]].to_numpy()
+    pos = picks.index.to_numpy()
+    first = picks["_first"].to_numpy()
+    batch = full["batch_id"].to_numpy()
+    exact = np.maximum.accumulate(batch)[pos] <= first
+
+    ind = pandas_indicators(full["close"], nn_dropped, span=span)
+    cols = [c for c in ind.columns if c != "_y"]
+    vals = ind[cols].to_numpy()[pos].copy()
+    if not exact.all():
+        close = full["close"].to_numpy(dtype="float64")
+        raw_y = ind["_y"].to_numpy()
+        notnull = ~np.isnan(close)
+        nn_prefix = np.concatenate([[0], np.cumsum(notnull)])
+        for b in np.unique(first[~exact]):
+            later = batch > b
+            p0 = int(np.argmax(later))
+            start = max(0, p0 - _CONTEXT_ROWS)
+            idx = np.arange(start, len(full))[~later[start:]]
+            x = close[idx]
+            ctx = int(np.sum(idx < p0))
+            obs_before = np.flatnonzero(notnull[:p0])
+            seed = raw_y[p0 - 1] if len(obs_before) else np.nan
+            nulls = (p0 - 1 - obs_before[-1]) if len(obs_before) else 0
+            y = ema_steps(seed, int(nulls), x[ctx:], span)
+            seen = nn_dropped + nn_prefix[p0] + np.cumsum(notnull[idx[ctx:]])
+            ema = np.concatenate([np.full(ctx, np.nan), np.where(seen >= span, y, np.nan)])
+            where = {p: i for i, p in enumerate(idx)}
+            ks = np.flatnonzero((first == b) & ~exact)
+            for k, row in zip(ks, tail_values(x, [where[pos[k]] for k in ks], ema)):
+                vals[k] = row
     out = picks.reset_index(drop=True)
     out[cols] = vals
     out["signal"] = label(out["SMA_5"], out["EMA_10"], out["RSI_10"])
