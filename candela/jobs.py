@@ -23,7 +23,7 @@ from candela.operators.series import HALO, NN_BEFORE, series_window
 from candela.plans import batch, ingest, quality, reports
 from candela.plans.batch import MESSAGE_ORDER
 from candela.schemas import SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
-from candela.session import ship_package, shared_dir
+from candela.session import checkpointed, ship_package, shared_dir
 from candela.sinks import jdbc, table, topic
 from candela.sources.archive import archive_candles
 from candela.sources.messages import message_candles, parse_candles
@@ -226,7 +226,7 @@ def run_incremental(spark: SparkSession, signals: DataFrame, keys_path: str, tab
     The new rows are staged once (a checkpoint in the shared folder), so the
     table append and the key append see the same rows.
     """
-    fresh = batch.new_rows(signals, spark.read.parquet(keys_path)).checkpoint()
+    fresh = checkpointed(batch.new_rows(signals, spark.read.parquet(keys_path)))
     table.append_rows(table.table_rows(fresh), table_path)
     sent_at = F.current_timestamp()
     (fresh.select(SYMBOL, TIME, F.lit(-1).cast("long").alias("batch_id"), sent_at.alias("sent_at"))
@@ -320,7 +320,7 @@ def topic_name_job(spark: SparkSession, d: str) -> DataFrame:
 
 def message_quarantine(spark: SparkSession, d: str) -> DataFrame:
     """Classify every record; invalid ones go to a quarantine table with raw value and reasons."""
-    classified = quality.classify_messages(_messages(spark, d)).checkpoint()
+    classified = checkpointed(quality.classify_messages(_messages(spark, d)))
     path = run_dir(spark, "message_quarantine") + "/quarantine"
     classified.filter(~F.col("valid")).select("topic", "partition", "offset", "key", "value", "timestamp",
                                               "reasons").write.parquet(path)
@@ -339,7 +339,7 @@ def response_outcome_summary(spark: SparkSession, d: str) -> DataFrame:
 
 def ingest_history_job(spark: SparkSession, d: str) -> DataFrame:
     """Newest candle per usable response, published to its symbol's topic; rejects kept queryable."""
-    parsed = _responses(spark, d).checkpoint()
+    parsed = checkpointed(_responses(spark, d))
     root = run_dir(spark, "ingest_history_job")
     ingest.response_status(parsed).filter(F.col("outcome") != ingest.OK).write.parquet(root + "/rejects")
     candles = ingest.newest_candles(parsed)
@@ -385,7 +385,7 @@ def backfill_requests(spark: SparkSession, d: str, start: int | None = None, end
 def signal_table_write(spark: SparkSession, d: str) -> DataFrame:
     """Write the signal table twice (the second write must change nothing) and read it back."""
     path = run_dir(spark, "signal_table_write") + "/signals"
-    signals = batch_signals(spark, d).checkpoint()
+    signals = checkpointed(batch_signals(spark, d))
     table.write_signal_table(signals, path)
     table.write_signal_table(signals, path)
     return table.read_signal_table(spark, path)
@@ -405,7 +405,7 @@ def signals_for_day(spark: SparkSession, d: str, day: str | None = None) -> Data
 def signal_topic_export(spark: SparkSession, d: str) -> DataFrame:
     """Publish every signal row as JSON to one topic; return what was published."""
     root = run_dir(spark, "signal_topic_export")
-    msgs = topic.signal_messages(batch_signals(spark, d), SIGNAL_TOPIC).checkpoint()
+    msgs = checkpointed(topic.signal_messages(batch_signals(spark, d), SIGNAL_TOPIC))
     topic.TopicSink(path=root + "/topics").publish(msgs)
     return msgs.select(SYMBOL, TIME, F.col("value").cast("string").alias("value"))
 

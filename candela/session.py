@@ -58,6 +58,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder named by ``spark.checkpoint.dir``."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per session).
 

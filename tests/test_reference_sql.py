@@ -85,3 +85,9 @@ def test_batch_signals_have_unique_keys_and_labels(spark, sf):
             assert 0 <= r.RSI_10 <= 100
         if r.gain is not None:
             assert abs(r.gain - r.loss - r.delta) < 1e-9 * max(1.0, abs(r.delta))
+
+
+def test_response_status(spark, sf):
+    from candela.plans import ingest
+    got = [r.asDict() for r in jobs.response_status(spark, sf).collect()]
+    _compare(got, _duck(sf, ingest.RESPONSE_STATUS_SQL), ["response_id"], ["symbol", "http_status", "outcome", "errmsg"])
