@@ -18,6 +18,78 @@ from candela.schemas import OHLCV, SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
 from candela.sources.archive import archive_candles
 from candela.sources.messages import message_candles, parse_candles, usable_candles
 
+# Reference SQL (DuckDB dialect) for batch_signals: an independent statement of the
+# whole run. Payload fields are typed by their JSON type (NaN / Infinity tokens read
+# as null); EMA(10) is the recurrence folded over each row's last 200 rows, where a
+# NULL close decays the old weight and the fold is seeded at the frame's first close.
+BATCH_SIGNALS_SQL = r"""
+WITH raw AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset" AS seq,
+         regexp_replace(regexp_replace(decode(value),
+           '([\[:,]\s*)(?:[-+]?Infinity|[-+]?NaN)(\s*[,\]}])', '\1null\2', 'g'),
+           '([\[:,]\s*)(?:[-+]?Infinity|[-+]?NaN)(\s*[,\]}])', '\1null\2', 'g') AS b
+  FROM candle_messages),
+obj AS (SELECT *, CASE WHEN json_valid(b) THEN CASE WHEN json_type(b) = 'OBJECT' THEN b END END AS jb FROM raw),
+typed AS (
+  SELECT topic, "partition", seq,
+    CASE WHEN json_type(jb, '$.stock_symbol') = 'VARCHAR' THEN json_extract_string(jb, '$.stock_symbol') END
+      AS stock_symbol,
+    CASE WHEN json_type(jb, '$.local_time') = 'VARCHAR'
+          AND regexp_full_match(json_extract_string(jb, '$.local_time'), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(json_extract_string(jb, '$.local_time'), '%Y-%m-%d %H:%M:%S') END AS local_time,
+    CASE WHEN json_type(jb, '$.open') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+         THEN CAST(json_extract(jb, '$.open') AS DOUBLE) END AS open,
+    CASE WHEN json_type(jb, '$.high') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+         THEN CAST(json_extract(jb, '$.high') AS DOUBLE) END AS high,
+    CASE WHEN json_type(jb, '$.low') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+         THEN CAST(json_extract(jb, '$.low') AS DOUBLE) END AS low,
+    CASE WHEN json_type(jb, '$.close') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+         THEN CAST(json_extract(jb, '$.close') AS DOUBLE) END AS close,
+    CASE WHEN json_type(jb, '$.volume') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+         THEN CAST(json_extract(jb, '$.volume') AS DOUBLE) END AS volume
+  FROM obj),
+candles AS (SELECT * FROM typed WHERE stock_symbol IS NOT NULL AND stock_symbol <> '' AND local_time IS NOT NULL),
+ind1 AS (
+  SELECT *,
+    CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS SMA_5,
+    close - lag(close) OVER w AS delta,
+    count(close) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seen,
+    list_reduce(list(struct_pack(x := close)) OVER (w ROWS BETWEEN 200 PRECEDING AND CURRENT ROW),
+      lambda acc, e: CASE
+        WHEN acc.y IS NULL THEN CASE WHEN e.x IS NULL THEN acc ELSE struct_pack(y := e.x, w := 1.0::DOUBLE) END
+        WHEN e.x IS NULL THEN struct_pack(y := acc.y, w := acc.w * (9.0 / 11.0))
+        ELSE struct_pack(y := (acc.w * (9.0 / 11.0) * acc.y + (2.0 / 11.0) * e.x) / (acc.w * (9.0 / 11.0) + 2.0 / 11.0),
+                         w := 1.0::DOUBLE) END,
+      struct_pack(y := NULL::DOUBLE, w := 1.0::DOUBLE)).y AS ema_y
+  FROM candles
+  WINDOW w AS (PARTITION BY stock_symbol ORDER BY local_time, seq, topic, "partition"),
+         w5 AS (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)),
+ind2 AS (
+  SELECT *, CASE WHEN seen >= 10 THEN ema_y END AS EMA_10,
+    CASE WHEN delta > 0 THEN delta WHEN delta IS NOT NULL THEN 0.0 END AS gain,
+    CASE WHEN delta < 0 THEN -delta WHEN delta IS NOT NULL THEN 0.0 END AS loss
+  FROM ind1),
+ind3 AS (
+  SELECT *,
+    CASE WHEN count(gain) OVER w10 = 10 THEN avg(gain) OVER w10 END AS avg_gain_10,
+    CASE WHEN count(loss) OVER w10 = 10 THEN avg(loss) OVER w10 END AS avg_loss_10
+  FROM ind2
+  WINDOW w10 AS (PARTITION BY stock_symbol ORDER BY local_time, seq, topic, "partition"
+                 ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)),
+ind4 AS (
+  SELECT *, CASE WHEN avg_loss_10 <> 0 THEN avg_gain_10 / avg_loss_10 END AS rs FROM ind3),
+ind5 AS (SELECT *, 100 - 100 / (1 + rs) AS RSI_10 FROM ind4),
+labelled AS (
+  SELECT *, CASE WHEN SMA_5 IS NULL OR EMA_10 IS NULL OR RSI_10 IS NULL THEN 'HOLD'
+                 WHEN SMA_5 > EMA_10 AND RSI_10 < 70 THEN 'BUY'
+                 WHEN SMA_5 < EMA_10 AND RSI_10 > 30 THEN 'SELL' ELSE 'HOLD' END AS signal,
+         row_number() OVER (PARTITION BY stock_symbol, local_time ORDER BY seq DESC, topic DESC, "partition" DESC) AS rk
+  FROM ind5)
+SELECT stock_symbol, local_time, seq, open, high, low, close, volume, SMA_5, EMA_10, delta, gain, loss,
+       avg_gain_10, avg_loss_10, rs, RSI_10, signal
+FROM labelled WHERE rk = 1
+"""
+
 # Series order inside one minute: arrival (offset), then the record's topic and
 # partition so that the order is total; landed copies share all three.
 MESSAGE_ORDER = [SEQ, "topic", "partition"]

@@ -167,3 +167,82 @@ def emitted_key_audit(emitted_keys: DataFrame, signals: DataFrame) -> DataFrame:
     out = per.join(keys, [SYMBOL, TIME], "left")
     return out.select(SYMBOL, TIME, "n_sends", "first_batch_id", "first_sent_at",
                       F.coalesce(F.col("_hit"), F.lit(False)).alias("in_messages"))
+
+
+# Reference SQL (DuckDB dialect) for the reports above. Each reads the signal rows
+# as a view named ``signals`` (see :func:`over_signals`).
+_SUMMARY_BODY = """
+SELECT stock_symbol, {period} AS {name},
+       arg_min(open, local_time) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, local_time) FILTER (WHERE close IS NOT NULL) AS close, sum(volume) AS volume,
+       CASE WHEN arg_min(close, local_time) FILTER (WHERE close IS NOT NULL) <> 0
+            THEN arg_max(close, local_time) FILTER (WHERE close IS NOT NULL)
+                 / arg_min(close, local_time) FILTER (WHERE close IS NOT NULL) - 1 END AS return,
+       count(*) AS n_candles, count(*) FILTER (WHERE signal = 'BUY') AS n_buy,
+       count(*) FILTER (WHERE signal = 'SELL') AS n_sell, count(*) FILTER (WHERE signal = 'HOLD') AS n_hold
+FROM signals GROUP BY ALL
+"""
+SYMBOL_SUMMARY_SQL = _SUMMARY_BODY.format(period="CAST(local_time AS DATE)", name="day")
+HOURLY_SYMBOL_SUMMARY_SQL = _SUMMARY_BODY.format(period="date_trunc('hour', local_time)", name="hour")
+RSI_EXTREMES_BY_DAY_SQL = """
+SELECT stock_symbol, CAST(local_time AS DATE) AS day, count(RSI_10) AS n_rsi,
+       count(*) FILTER (WHERE RSI_10 > 70) AS n_overbought, count(*) FILTER (WHERE RSI_10 < 30) AS n_oversold,
+       max(RSI_10) AS max_rsi, min(RSI_10) AS min_rsi
+FROM signals GROUP BY ALL
+"""
+SIGNAL_ALERTS_SQL = """
+SELECT stock_symbol, local_time, signal, close, RSI_10 FROM signals WHERE signal IN ('BUY', 'SELL')
+"""
+SIGNAL_CHANGE_ALERTS_SQL = """
+SELECT stock_symbol, local_time, signal, previous_signal, close FROM (
+  SELECT *, lag(signal) OVER (PARTITION BY stock_symbol ORDER BY local_time) AS previous_signal FROM signals)
+WHERE signal IN ('BUY', 'SELL') AND previous_signal IS DISTINCT FROM signal
+"""
+SIGNAL_COUNTS_BY_DAY_SQL = """
+SELECT CAST(local_time AS DATE) AS day, signal, count(*) AS n_rows, count(DISTINCT stock_symbol) AS n_symbols
+FROM signals GROUP BY ALL
+"""
+SIGNAL_DURATION_RUNS_SQL = """
+WITH c AS (SELECT *, CASE WHEN lag(signal) OVER w IS DISTINCT FROM signal THEN 1 ELSE 0 END AS chg
+           FROM signals WINDOW w AS (PARTITION BY stock_symbol ORDER BY local_time)),
+r AS (SELECT *, sum(chg) OVER (PARTITION BY stock_symbol ORDER BY local_time) AS run FROM c)
+SELECT stock_symbol, min(local_time) AS run_start, max(local_time) AS run_end, any_value(signal) AS signal,
+       count(*) AS n_rows
+FROM r GROUP BY stock_symbol, run
+"""
+SIGNAL_FORWARD_RETURNS_SQL = """
+SELECT stock_symbol, local_time, signal, close, fwd_close,
+       CASE WHEN close <> 0 THEN fwd_close / close - 1 END AS fwd_return
+FROM (SELECT *, lead(close, 5) OVER (PARTITION BY stock_symbol ORDER BY local_time) AS fwd_close FROM signals)
+WHERE signal IN ('BUY', 'SELL')
+"""
+MARKET_BREADTH_BY_MINUTE_SQL = """
+SELECT local_time, count(*) AS n_symbols, count(*) FILTER (WHERE signal = 'BUY') AS n_buy,
+       count(*) FILTER (WHERE signal = 'SELL') AS n_sell, count(*) FILTER (WHERE signal = 'HOLD') AS n_hold
+FROM signals GROUP BY local_time
+"""
+SYMBOL_VOLUME_SHARE_SQL = """
+SELECT day, stock_symbol, volume,
+       CASE WHEN sum(volume) OVER (PARTITION BY day) <> 0 THEN volume / sum(volume) OVER (PARTITION BY day) END AS share
+FROM (SELECT CAST(local_time AS DATE) AS day, stock_symbol, sum(volume) AS volume FROM signals GROUP BY ALL)
+"""
+LATEST_SNAPSHOT_SQL = """
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, row_number() OVER (PARTITION BY stock_symbol ORDER BY local_time DESC) AS rk FROM signals)
+WHERE rk = 1
+"""
+TOP_MOVERS_BY_DAY_SQL = """
+SELECT day, rank, stock_symbol, return FROM (
+  SELECT day, stock_symbol, return,
+         row_number() OVER (PARTITION BY day ORDER BY return DESC, stock_symbol ASC) AS rank
+  FROM (""" + SYMBOL_SUMMARY_SQL + """) WHERE return IS NOT NULL)
+WHERE rank <= 10
+"""
+
+
+def over_signals(signals_sql: str, report_sql: str) -> str:
+    """A report's SQL with the signal rows given by ``signals_sql`` as ``signals``."""
+    body = report_sql.strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH signals AS ({signals_sql}), {body[5:]}"
+    return f"WITH signals AS ({signals_sql}) {body}"

@@ -91,3 +91,38 @@ def test_response_status(spark, sf):
     from candela.plans import ingest
     got = [r.asDict() for r in jobs.response_status(spark, sf).collect()]
     _compare(got, _duck(sf, ingest.RESPONSE_STATUS_SQL), ["response_id"], ["symbol", "http_status", "outcome", "errmsg"])
+
+
+def test_batch_signals(spark, sf):
+    from candela.plans import batch
+    got = [r.asDict() for r in jobs.batch_signals(spark, sf).collect()]
+    cols = ["seq", "open", "high", "low", "close", "volume", "SMA_5", "EMA_10", "delta", "gain", "loss",
+            "avg_gain_10", "avg_loss_10", "rs", "RSI_10", "signal"]
+    _compare(got, _duck(sf, batch.BATCH_SIGNALS_SQL), ["stock_symbol", "local_time"], cols)
+
+
+REPORTS = {
+    "symbol_summary": (["stock_symbol", "day"], None),
+    "hourly_symbol_summary": (["stock_symbol", "hour"], None),
+    "rsi_extremes_by_day": (["stock_symbol", "day"], None),
+    "signal_alerts": (["stock_symbol", "local_time"], None),
+    "signal_change_alerts": (["stock_symbol", "local_time"], None),
+    "signal_counts_by_day": (["day", "signal"], None),
+    "signal_duration_runs": (["stock_symbol", "run_start"], None),
+    "signal_forward_returns": (["stock_symbol", "local_time"], None),
+    "market_breadth_by_minute": (["local_time"], None),
+    "symbol_volume_share": (["day", "stock_symbol"], None),
+    "latest_snapshot": (["stock_symbol"], None),
+    "top_movers_by_day": (["day", "rank"], None),
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_signal_reports(spark, sf, name):
+    from candela.plans import batch, reports
+    key, _ = REPORTS[name]
+    got_df = getattr(jobs, name)(spark, sf)
+    sql = reports.over_signals(batch.BATCH_SIGNALS_SQL, getattr(reports, name.upper() + "_SQL"))
+    got = [r.asDict() for r in got_df.collect()]
+    cols = [c for c in got_df.columns if c not in key]
+    _compare(got, _duck(sf, sql), key, cols)
