@@ -16,38 +16,14 @@ from candela.operators.series import RANK_IN_TIME, ROWS_IN_TIME
 from candela.operators.signals import trade_signal
 from candela.schemas import OHLCV, SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
 from candela.sources.archive import archive_candles
-from candela.sources.messages import message_candles, parse_candles, usable_candles
+from candela.sources.messages import PARSE_CANDLES_SQL, message_candles, parse_candles, usable_candles
 
 # Reference SQL (DuckDB dialect) for batch_signals: an independent statement of the
 # whole run. Payload fields are typed by their JSON type (NaN / Infinity tokens read
 # as null); EMA(10) is the recurrence folded over each row's last 200 rows, where a
 # NULL close decays the old weight and the fold is seeded at the frame's first close.
 BATCH_SIGNALS_SQL = r"""
-WITH raw AS (
-  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset" AS seq,
-         regexp_replace(regexp_replace(decode(value),
-           '([\[:,]\s*)(?:[-+]?Infinity|[-+]?NaN)(\s*[,\]}])', '\1null\2', 'g'),
-           '([\[:,]\s*)(?:[-+]?Infinity|[-+]?NaN)(\s*[,\]}])', '\1null\2', 'g') AS b
-  FROM candle_messages),
-obj AS (SELECT *, CASE WHEN json_valid(b) THEN CASE WHEN json_type(b) = 'OBJECT' THEN b END END AS jb FROM raw),
-typed AS (
-  SELECT topic, "partition", seq,
-    CASE WHEN json_type(jb, '$.stock_symbol') = 'VARCHAR' THEN json_extract_string(jb, '$.stock_symbol') END
-      AS stock_symbol,
-    CASE WHEN json_type(jb, '$.local_time') = 'VARCHAR'
-          AND regexp_full_match(json_extract_string(jb, '$.local_time'), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-         THEN try_strptime(json_extract_string(jb, '$.local_time'), '%Y-%m-%d %H:%M:%S') END AS local_time,
-    CASE WHEN json_type(jb, '$.open') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
-         THEN CAST(json_extract(jb, '$.open') AS DOUBLE) END AS open,
-    CASE WHEN json_type(jb, '$.high') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
-         THEN CAST(json_extract(jb, '$.high') AS DOUBLE) END AS high,
-    CASE WHEN json_type(jb, '$.low') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
-         THEN CAST(json_extract(jb, '$.low') AS DOUBLE) END AS low,
-    CASE WHEN json_type(jb, '$.close') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
-         THEN CAST(json_extract(jb, '$.close') AS DOUBLE) END AS close,
-    CASE WHEN json_type(jb, '$.volume') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
-         THEN CAST(json_extract(jb, '$.volume') AS DOUBLE) END AS volume
-  FROM obj),
+WITH typed AS (""" + PARSE_CANDLES_SQL + r"""),
 candles AS (SELECT * FROM typed WHERE stock_symbol IS NOT NULL AND stock_symbol <> '' AND local_time IS NOT NULL),
 ind1 AS (
   SELECT *,

@@ -35,6 +35,52 @@ SELECT seq, stock_symbol, local_time,
 FROM f
 """
 
+# Reference SQL (DuckDB dialect) for the message-based reports; each reads the
+# parsed candles as a view named ``parsed`` (see :func:`over_parsed`).
+_USABLE = "SELECT * FROM parsed WHERE stock_symbol IS NOT NULL AND stock_symbol <> '' AND local_time IS NOT NULL"
+REVISION_REPORT_SQL = f"""
+SELECT stock_symbol, local_time, count(*) AS n_rows, min(seq) AS first_seq, max(seq) AS last_seq,
+       arg_min_null(close, seq) AS first_close, arg_max_null(close, seq) AS last_close
+FROM ({_USABLE}) GROUP BY stock_symbol, local_time HAVING count(*) > 1
+"""
+GAP_REPORT_SQL = f"""
+SELECT stock_symbol, local_time AS gap_start, gap_end, datediff('minute', local_time, gap_end) - 1 AS missing_minutes
+FROM (SELECT stock_symbol, local_time, lead(local_time) OVER (PARTITION BY stock_symbol ORDER BY local_time) AS gap_end
+      FROM (SELECT DISTINCT stock_symbol, local_time FROM ({_USABLE})))
+WHERE gap_end > local_time + INTERVAL 1 MINUTE
+"""
+LATE_ARRIVAL_REPORT_SQL = f"""
+SELECT stock_symbol, seq, local_time, max_seen, datediff('minute', local_time, max_seen) AS lateness_minutes
+FROM (SELECT *, max(local_time) OVER (PARTITION BY stock_symbol ORDER BY seq
+                                      RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen
+      FROM ({_USABLE}))
+WHERE local_time < max_seen
+"""
+TOPIC_NAME_SQL = """
+SELECT stock_symbol, CASE WHEN stock_symbol IS NULL OR stock_symbol = '' THEN 'default_topic'
+                          ELSE lower(stock_symbol) || '_topic' END AS topic
+FROM (SELECT DISTINCT stock_symbol FROM parsed)
+"""
+SYMBOL_VARIANT_REPORT_SQL = """
+WITH unknown AS (
+  SELECT stock_symbol, count(*) AS n_rows FROM parsed
+  WHERE stock_symbol IS NOT NULL AND stock_symbol <> '' AND stock_symbol NOT IN (SELECT symbol FROM markets)
+  GROUP BY stock_symbol),
+norm AS (SELECT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS k, min(symbol) AS matched_symbol
+         FROM markets GROUP BY 1)
+SELECT stock_symbol, n_rows, matched_symbol
+FROM unknown LEFT JOIN norm ON upper(regexp_replace(stock_symbol, '^\s+|\s+$', '', 'g')) = norm.k
+"""
+
+
+def over_parsed(parsed_sql: str, report_sql: str) -> str:
+    """A report's SQL with the parsed candles given by ``parsed_sql`` as ``parsed``."""
+    body = report_sql.strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH parsed AS ({parsed_sql}), {body[5:]}"
+    return f"WITH parsed AS ({parsed_sql}) {body}"
+
+
 # Bucket width (in seq units) for the two-level running maximum of late_arrivals.
 SEQ_BUCKET = 1 << 16
 

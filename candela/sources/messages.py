@@ -16,6 +16,42 @@ from candela.schemas import OHLCV, SEQ, SYMBOL, TIME
 
 RECORD_ID = ["topic", "partition", "offset"]
 
+# Reference SQL (DuckDB dialect) for parse_candles, written independently of the
+# Spark parser: one row per distinct record, fields typed by their JSON type,
+# NaN / Infinity tokens read as null, anything but a JSON object giving NULLs.
+PARSE_CANDLES_SQL = r"""
+WITH raw AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset" AS seq,
+         regexp_replace(regexp_replace(decode(value),
+           '([\[:,]\s*)(?:[-+]?Infinity|[-+]?NaN)(\s*[,\]}])', '\1null\2', 'g'),
+           '([\[:,]\s*)(?:[-+]?Infinity|[-+]?NaN)(\s*[,\]}])', '\1null\2', 'g') AS b
+  FROM candle_messages),
+obj AS (SELECT *, CASE WHEN json_valid(b) THEN CASE WHEN json_type(b) = 'OBJECT' THEN b END END AS jb FROM raw)
+SELECT topic, "partition", seq,
+  CASE WHEN json_type(jb, '$.stock_symbol') = 'VARCHAR' THEN json_extract_string(jb, '$.stock_symbol') END
+    AS stock_symbol,
+  CASE WHEN json_type(jb, '$.local_time') = 'VARCHAR'
+        AND regexp_full_match(json_extract_string(jb, '$.local_time'), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+       THEN try_strptime(json_extract_string(jb, '$.local_time'), '%Y-%m-%d %H:%M:%S') END AS local_time,
+  CASE WHEN json_type(jb, '$.open') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+       THEN CAST(json_extract(jb, '$.open') AS DOUBLE) END AS open,
+  CASE WHEN json_type(jb, '$.high') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+       THEN CAST(json_extract(jb, '$.high') AS DOUBLE) END AS high,
+  CASE WHEN json_type(jb, '$.low') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+       THEN CAST(json_extract(jb, '$.low') AS DOUBLE) END AS low,
+  CASE WHEN json_type(jb, '$.close') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+       THEN CAST(json_extract(jb, '$.close') AS DOUBLE) END AS close,
+  CASE WHEN json_type(jb, '$.volume') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+       THEN CAST(json_extract(jb, '$.volume') AS DOUBLE) END AS volume
+FROM obj
+"""
+
+# Reference SQL (DuckDB dialect) for record_replay_dedup.
+RECORD_REPLAY_DEDUP_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp"
+FROM candle_messages
+"""
+
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Message records stored as a Parquet table (``key, value, topic, partition, offset, timestamp``)."""

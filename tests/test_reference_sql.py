@@ -126,3 +126,30 @@ def test_signal_reports(spark, sf, name):
     got = [r.asDict() for r in got_df.collect()]
     cols = [c for c in got_df.columns if c not in key]
     _compare(got, _duck(sf, sql), key, cols)
+
+
+def test_parse_candles(spark, sf):
+    from candela.sources.messages import PARSE_CANDLES_SQL
+    got = [r.asDict() for r in jobs.parse_candles_job(spark, sf).collect()]
+    _compare(got, _duck(sf, PARSE_CANDLES_SQL), ["topic", "partition", "seq"],
+             ["stock_symbol", "local_time", "open", "high", "low", "close", "volume"])
+
+
+QUALITY = {
+    "revision_report": ("revision_report", ["stock_symbol", "local_time"]),
+    "gap_report": ("gap_report", ["stock_symbol", "gap_start"]),
+    "late_arrival_report": ("late_arrival_report", ["stock_symbol", "seq"]),
+    "topic_name": ("topic_name_job", ["stock_symbol"]),
+    "symbol_variant_report": ("symbol_variant_report", ["stock_symbol"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(QUALITY))
+def test_message_reports(spark, sf, name):
+    from candela.plans import quality
+    from candela.sources.messages import PARSE_CANDLES_SQL
+    fn, key = QUALITY[name]
+    got_df = getattr(jobs, fn)(spark, sf)
+    got = [r.asDict() for r in got_df.collect()]
+    sql = quality.over_parsed(PARSE_CANDLES_SQL, getattr(quality, name.upper() + "_SQL"))
+    _compare(got, _duck(sf, sql), key, [c for c in got_df.columns if c not in key])
