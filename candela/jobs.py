@@ -26,10 +26,29 @@ from candela.schemas import SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
 from candela.session import checkpointed, ship_package, shared_dir
 from candela.sinks import jdbc, table, topic
 from candela.sources.archive import archive_candles
-from candela.sources.messages import message_candles, parse_candles
+from candela.sources.messages import PARSE_CANDLES_SQL, message_candles, parse_candles
 
 SIGNAL_TOPIC = "signals_topic"
 
+# Reference SQL (DuckDB dialect) for the archive indicator queries.
+INDICATORS_BY_SYMBOL_SQL = f"""
+SELECT stock_symbol, local_time, seq, open, high, low, close, volume, SMA_5, EMA_10, delta, gain, loss,
+       avg_gain_10, avg_loss_10, rs, RSI_10
+FROM ({batch.ARCHIVE_SIGNALS_SQL})
+"""
+TRADE_SIGNAL_SQL = f"SELECT stock_symbol, local_time, seq, SMA_5, EMA_10, RSI_10, signal FROM ({batch.ARCHIVE_SIGNALS_SQL})"
+EMA_SQL = f"SELECT stock_symbol, local_time, seq, close, EMA_10 AS ema FROM ({batch.ARCHIVE_SIGNALS_SQL})"
+INDICATOR_PARAMETER_GRID_SQL = "\nUNION ALL\n".join(
+    f"""SELECT stock_symbol, local_time, seq, {n} AS n, SMA_5 AS sma, EMA_10 AS ema, RSI_10 AS rsi
+FROM (WITH arch AS ({batch.ARCHIVE_CANDLES_SQL}) SELECT * FROM ({batch.indicator_sql("arch", "seq", n, n, n)}))"""
+    for n in (5, 10, 20))
+EMA_BOUNDED_LOOKBACK_SQL = f"""
+WITH typed AS ({PARSE_CANDLES_SQL}),
+candles AS (SELECT * FROM typed WHERE stock_symbol IS NOT NULL AND stock_symbol <> '' AND local_time IS NOT NULL),
+ind AS ({batch.indicator_sql("candles", 'seq, topic, "partition"')})
+SELECT stock_symbol, local_time, seq, EMA_10 AS ema_10 FROM ind
+"""
+
 # Reference SQL (DuckDB dialect) for sma with n = 5 over the cleaned archive.
 SMA_SQL = """
 WITH c AS (SELECT stock_symbol, local_time, seq, CASE WHEN isnan(close) THEN NULL ELSE close END AS close

@@ -18,54 +18,121 @@ from candela.schemas import OHLCV, SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
 from candela.sources.archive import archive_candles
 from candela.sources.messages import PARSE_CANDLES_SQL, message_candles, parse_candles, usable_candles
 
-# Reference SQL (DuckDB dialect) for batch_signals: an independent statement of the
-# whole run. Payload fields are typed by their JSON type (NaN / Infinity tokens read
-# as null); EMA(10) is the recurrence folded over each row's last 200 rows, where a
-# NULL close decays the old weight and the fold is seeded at the frame's first close.
-BATCH_SIGNALS_SQL = r"""
-WITH typed AS (""" + PARSE_CANDLES_SQL + r"""),
-candles AS (SELECT * FROM typed WHERE stock_symbol IS NOT NULL AND stock_symbol <> '' AND local_time IS NOT NULL),
-ind1 AS (
+def indicator_sql(source: str, order: str, sma_n: int = 5, span: int = 10, rsi_n: int = 10) -> str:
+    """Reference SQL (DuckDB dialect) adding the nine indicators and the signal to ``source``.
+
+    ``source`` names a relation with ``stock_symbol``, ``local_time`` and
+    ``close``; each symbol's series is ordered by ``local_time`` then ``order``.
+    EMA is the recurrence folded over each row's last 200 rows (NULL closes
+    decay the old weight; the fold is seeded at the frame's first close).
+    """
+    a, keep = 2.0 / (span + 1), 1.0 - 2.0 / (span + 1)
+    w = f"PARTITION BY stock_symbol ORDER BY local_time, {order}"
+    return f"""
+WITH i1 AS (
   SELECT *,
-    CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS SMA_5,
-    close - lag(close) OVER w AS delta,
-    count(close) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seen,
-    list_reduce(list(struct_pack(x := close)) OVER (w ROWS BETWEEN 200 PRECEDING AND CURRENT ROW),
+    CASE WHEN count(close) OVER ({w} ROWS BETWEEN {sma_n - 1} PRECEDING AND CURRENT ROW) = {sma_n}
+         THEN avg(close) OVER ({w} ROWS BETWEEN {sma_n - 1} PRECEDING AND CURRENT ROW) END AS SMA_5,
+    close - lag(close) OVER ({w}) AS delta,
+    count(close) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _seen,
+    list_reduce(list(struct_pack(x := close)) OVER ({w} ROWS BETWEEN 200 PRECEDING AND CURRENT ROW),
       lambda acc, e: CASE
         WHEN acc.y IS NULL THEN CASE WHEN e.x IS NULL THEN acc ELSE struct_pack(y := e.x, w := 1.0::DOUBLE) END
-        WHEN e.x IS NULL THEN struct_pack(y := acc.y, w := acc.w * (9.0 / 11.0))
-        ELSE struct_pack(y := (acc.w * (9.0 / 11.0) * acc.y + (2.0 / 11.0) * e.x) / (acc.w * (9.0 / 11.0) + 2.0 / 11.0),
+        WHEN e.x IS NULL THEN struct_pack(y := acc.y, w := acc.w * {keep!r})
+        ELSE struct_pack(y := (acc.w * {keep!r} * acc.y + {a!r} * e.x) / (acc.w * {keep!r} + {a!r}),
                          w := 1.0::DOUBLE) END,
-      struct_pack(y := NULL::DOUBLE, w := 1.0::DOUBLE)).y AS ema_y
-  FROM candles
-  WINDOW w AS (PARTITION BY stock_symbol ORDER BY local_time, seq, topic, "partition"),
-         w5 AS (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)),
-ind2 AS (
-  SELECT *, CASE WHEN seen >= 10 THEN ema_y END AS EMA_10,
+      struct_pack(y := NULL::DOUBLE, w := 1.0::DOUBLE)).y AS _ema_y
+  FROM {source}),
+i2 AS (
+  SELECT *, CASE WHEN _seen >= {span} THEN _ema_y END AS EMA_10,
     CASE WHEN delta > 0 THEN delta WHEN delta IS NOT NULL THEN 0.0 END AS gain,
     CASE WHEN delta < 0 THEN -delta WHEN delta IS NOT NULL THEN 0.0 END AS loss
-  FROM ind1),
-ind3 AS (
+  FROM i1),
+i3 AS (
   SELECT *,
-    CASE WHEN count(gain) OVER w10 = 10 THEN avg(gain) OVER w10 END AS avg_gain_10,
-    CASE WHEN count(loss) OVER w10 = 10 THEN avg(loss) OVER w10 END AS avg_loss_10
-  FROM ind2
-  WINDOW w10 AS (PARTITION BY stock_symbol ORDER BY local_time, seq, topic, "partition"
-                 ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)),
-ind4 AS (
-  SELECT *, CASE WHEN avg_loss_10 <> 0 THEN avg_gain_10 / avg_loss_10 END AS rs FROM ind3),
-ind5 AS (SELECT *, 100 - 100 / (1 + rs) AS RSI_10 FROM ind4),
-labelled AS (
-  SELECT *, CASE WHEN SMA_5 IS NULL OR EMA_10 IS NULL OR RSI_10 IS NULL THEN 'HOLD'
-                 WHEN SMA_5 > EMA_10 AND RSI_10 < 70 THEN 'BUY'
-                 WHEN SMA_5 < EMA_10 AND RSI_10 > 30 THEN 'SELL' ELSE 'HOLD' END AS signal,
-         row_number() OVER (PARTITION BY stock_symbol, local_time ORDER BY seq DESC, topic DESC, "partition" DESC) AS rk
-  FROM ind5)
-SELECT stock_symbol, local_time, seq, open, high, low, close, volume, SMA_5, EMA_10, delta, gain, loss,
-       avg_gain_10, avg_loss_10, rs, RSI_10, signal
-FROM labelled WHERE rk = 1
+    CASE WHEN count(gain) OVER ({w} ROWS BETWEEN {rsi_n - 1} PRECEDING AND CURRENT ROW) = {rsi_n}
+         THEN avg(gain) OVER ({w} ROWS BETWEEN {rsi_n - 1} PRECEDING AND CURRENT ROW) END AS avg_gain_10,
+    CASE WHEN count(loss) OVER ({w} ROWS BETWEEN {rsi_n - 1} PRECEDING AND CURRENT ROW) = {rsi_n}
+         THEN avg(loss) OVER ({w} ROWS BETWEEN {rsi_n - 1} PRECEDING AND CURRENT ROW) END AS avg_loss_10
+  FROM i2),
+i4 AS (SELECT *, CASE WHEN avg_loss_10 <> 0 THEN avg_gain_10 / avg_loss_10 END AS rs FROM i3),
+i5 AS (SELECT *, 100 - 100 / (1 + rs) AS RSI_10 FROM i4)
+SELECT * EXCLUDE (_seen, _ema_y),
+  CASE WHEN SMA_5 IS NULL OR EMA_10 IS NULL OR RSI_10 IS NULL THEN 'HOLD'
+       WHEN SMA_5 > EMA_10 AND RSI_10 < 70 THEN 'BUY'
+       WHEN SMA_5 < EMA_10 AND RSI_10 > 30 THEN 'SELL' ELSE 'HOLD' END AS signal
+FROM i5
+"""
+
+
+_SIGNAL_SELECT = ("stock_symbol, local_time, seq, open, high, low, close, volume, SMA_5, EMA_10, delta, gain, "
+                  "loss, avg_gain_10, avg_loss_10, rs, RSI_10, signal")
+_USABLE_SQL = "SELECT * FROM typed WHERE stock_symbol IS NOT NULL AND stock_symbol <> '' AND local_time IS NOT NULL"
+
+# Reference SQL (DuckDB dialect) for batch_signals: the whole run stated
+# independently of the Spark plan (parse, indicators over every revision, last
+# revision per minute).
+BATCH_SIGNALS_SQL = f"""
+WITH typed AS ({PARSE_CANDLES_SQL}),
+candles AS ({_USABLE_SQL}),
+ind AS ({indicator_sql("candles", 'seq, topic, "partition"')}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY stock_symbol, local_time
+                                        ORDER BY seq DESC, topic DESC, "partition" DESC) AS _rk FROM ind)
+SELECT {_SIGNAL_SELECT} FROM ranked WHERE _rk = 1
+"""
+
+# Reference SQL (DuckDB dialect) for dedup_first_signals: collapse to the last
+# revision per minute first, then the indicators over one row per minute.
+DEDUP_FIRST_SIGNALS_SQL = f"""
+WITH typed AS ({PARSE_CANDLES_SQL}),
+candles AS ({_USABLE_SQL}),
+latest AS (SELECT * EXCLUDE (_rk) FROM (
+  SELECT *, row_number() OVER (PARTITION BY stock_symbol, local_time
+                               ORDER BY seq DESC, topic DESC, "partition" DESC) AS _rk FROM candles) WHERE _rk = 1),
+ind AS ({indicator_sql("latest", 'seq, topic, "partition"')})
+SELECT {_SIGNAL_SELECT} FROM ind
+"""
+
+# Reference SQL (DuckDB dialect) for the cleaned candle archive.
+ARCHIVE_CANDLES_SQL = """
+SELECT stock_symbol, local_time, seq,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open, CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low, CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+FROM (SELECT DISTINCT ON (seq) * FROM minute_candles)
+WHERE stock_symbol IS NOT NULL AND local_time IS NOT NULL
+"""
+
+# Reference SQL (DuckDB dialect) for indicators (and signal) over the archive.
+ARCHIVE_SIGNALS_SQL = f"""
+WITH arch AS ({ARCHIVE_CANDLES_SQL})
+SELECT * FROM ({indicator_sql("arch", "seq")})
+"""
+
+# Reference SQL (DuckDB dialect) for archive_plus_live_signals.
+ARCHIVE_PLUS_LIVE_SIGNALS_SQL = f"""
+WITH typed AS ({PARSE_CANDLES_SQL}),
+candles AS ({_USABLE_SQL}),
+arch AS ({ARCHIVE_CANDLES_SQL}),
+series AS (
+  SELECT stock_symbol, local_time, 0 AS _src, seq, NULL::VARCHAR AS topic, NULL::INTEGER AS "partition",
+         open, high, low, close, volume FROM arch
+  UNION ALL
+  SELECT stock_symbol, local_time, 1 AS _src, seq, topic, "partition", open, high, low, close, volume FROM candles),
+ind AS ({indicator_sql("series", '_src, seq, topic, "partition"')}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY stock_symbol, local_time
+                                        ORDER BY _src DESC, seq DESC, topic DESC, "partition" DESC) AS _rk FROM ind)
+SELECT {_SIGNAL_SELECT}, CASE WHEN _src = 0 THEN 'archive' ELSE 'message' END AS source FROM ranked WHERE _rk = 1
+"""
+
+# Reference SQL (DuckDB dialect) for incremental_signal_run's output rows.
+INCREMENTAL_SIGNAL_RUN_SQL = f"""
+SELECT * FROM ({BATCH_SIGNALS_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM emitted_keys k
+                  WHERE k.stock_symbol = s.stock_symbol AND k.local_time = s.local_time)
 """
 
+
 # Series order inside one minute: arrival (offset), then the record's topic and
 # partition so that the order is total; landed copies share all three.
 MESSAGE_ORDER = [SEQ, "topic", "partition"]

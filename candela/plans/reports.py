@@ -240,6 +240,21 @@ WHERE rank <= 10
 """
 
 
+SYMBOL_LISTING_COVERAGE_SQL = """
+SELECT m.symbol, m.active, m.listed_at, count(s.stock_symbol) AS n_minutes,
+       min(s.local_time) AS first_time, max(s.local_time) AS last_time
+FROM markets m LEFT JOIN signals s ON s.stock_symbol = m.symbol
+GROUP BY m.symbol, m.active, m.listed_at
+"""
+EMITTED_KEY_AUDIT_SQL = """
+SELECT k.stock_symbol, k.local_time, count(DISTINCT k.batch_id) AS n_sends, min(k.batch_id) AS first_batch_id,
+       min(k.sent_at) AS first_sent_at,
+       EXISTS (SELECT 1 FROM signals s WHERE s.stock_symbol = k.stock_symbol AND s.local_time = k.local_time)
+         AS in_messages
+FROM emitted_keys k GROUP BY k.stock_symbol, k.local_time
+"""
+
+
 def over_signals(signals_sql: str, report_sql: str) -> str:
     """A report's SQL with the signal rows given by ``signals_sql`` as ``signals``."""
     body = report_sql.strip()

@@ -153,3 +153,37 @@ def test_message_reports(spark, sf, name):
     got = [r.asDict() for r in got_df.collect()]
     sql = quality.over_parsed(PARSE_CANDLES_SQL, getattr(quality, name.upper() + "_SQL"))
     _compare(got, _duck(sf, sql), key, [c for c in got_df.columns if c not in key])
+
+
+INDICATOR_QUERIES = {
+    "indicators_by_symbol": ("indicators_by_symbol_job", "INDICATORS_BY_SYMBOL_SQL", ["seq"]),
+    "trade_signal": ("trade_signal_job", "TRADE_SIGNAL_SQL", ["seq"]),
+    "ema": ("ema_job", "EMA_SQL", ["seq"]),
+    "indicator_parameter_grid": ("indicator_parameter_grid", "INDICATOR_PARAMETER_GRID_SQL", ["seq", "n"]),
+    "ema_bounded_lookback": ("ema_bounded_lookback", "EMA_BOUNDED_LOOKBACK_SQL", ["stock_symbol", "seq"]),
+    "dedup_first_signals": ("dedup_first_signals", "batch.DEDUP_FIRST_SIGNALS_SQL", ["stock_symbol", "local_time"]),
+    "archive_plus_live_signals": ("archive_plus_live_signals", "batch.ARCHIVE_PLUS_LIVE_SIGNALS_SQL",
+                                  ["stock_symbol", "local_time"]),
+    "incremental_signal_run": ("incremental_signal_run", "batch.INCREMENTAL_SIGNAL_RUN_SQL",
+                               ["stock_symbol", "local_time"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(INDICATOR_QUERIES))
+def test_indicator_queries(spark, sf, name):
+    from candela.plans import batch
+    fn, sql_name, key = INDICATOR_QUERIES[name]
+    sql = getattr(batch, sql_name[6:]) if sql_name.startswith("batch.") else getattr(jobs, sql_name)
+    got_df = getattr(jobs, fn)(spark, sf)
+    got = [r.asDict() for r in got_df.collect()]
+    _compare(got, _duck(sf, sql), key, [c for c in got_df.columns if c not in key])
+
+
+@pytest.mark.parametrize("name", ["symbol_listing_coverage", "emitted_key_audit"])
+def test_audits(spark, sf, name):
+    from candela.plans import batch, reports
+    got_df = getattr(jobs, name)(spark, sf)
+    key = ["symbol"] if name == "symbol_listing_coverage" else ["stock_symbol", "local_time"]
+    cols = [c for c in got_df.columns if c not in key and c not in ("listed_at", "first_sent_at")]
+    sql = reports.over_signals(batch.BATCH_SIGNALS_SQL, getattr(reports, name.upper() + "_SQL"))
+    _compare([r.asDict() for r in got_df.collect()], _duck(sf, sql), key, cols)
