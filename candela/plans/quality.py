@@ -73,6 +73,20 @@ FROM unknown LEFT JOIN norm ON upper(regexp_replace(stock_symbol, '^\s+|\s+$', '
 """
 
 
+WALL_CLOCK_COLLISION_REPORT_SQL = f"""
+WITH usable AS ({_USABLE}),
+instants AS (
+  SELECT unnest(generate_series(CAST(min(local_time) AS TIMESTAMPTZ) - INTERVAL 2 DAY,
+                                CAST(max(local_time) AS TIMESTAMPTZ) + INTERVAL 2 DAY, INTERVAL 1 MINUTE)) AS u
+  FROM usable),
+repeated AS (
+  SELECT CAST(timezone('Asia/Tehran', u) AS TIMESTAMP) AS wall FROM instants GROUP BY 1 HAVING count(*) > 1)
+SELECT stock_symbol, local_time, count(*) AS n_rows, min(seq) AS first_seq, max(seq) AS last_seq
+FROM usable WHERE date_trunc('minute', local_time) IN (SELECT wall FROM repeated)
+GROUP BY stock_symbol, local_time
+"""
+
+
 def over_parsed(parsed_sql: str, report_sql: str) -> str:
     """A report's SQL with the parsed candles given by ``parsed_sql`` as ``parsed``."""
     body = report_sql.strip()

@@ -187,3 +187,39 @@ def test_audits(spark, sf, name):
     cols = [c for c in got_df.columns if c not in key and c not in ("listed_at", "first_sent_at")]
     sql = reports.over_signals(batch.BATCH_SIGNALS_SQL, getattr(reports, name.upper() + "_SQL"))
     _compare([r.asDict() for r in got_df.collect()], _duck(sf, sql), key, cols)
+
+
+HISTORY = {
+    "epoch_to_local": ("EPOCH_TO_LOCAL_SQL", ["response_id"]),
+    "response_outcome_summary": ("RESPONSE_OUTCOME_SUMMARY_SQL", ["symbol", "outcome"]),
+    "ingest_history_job": ("INGEST_HISTORY_JOB_SQL", ["response_id"]),
+    "backfill_candles": ("BACKFILL_CANDLES_SQL", ["stock_symbol", "epoch_s"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(HISTORY))
+def test_history_queries(spark, sf, name):
+    from candela.plans import ingest
+    sql_name, key = HISTORY[name]
+    got_df = getattr(jobs, name)(spark, sf)
+    _compare([r.asDict() for r in got_df.collect()], _duck(sf, getattr(ingest, sql_name)), key,
+             [c for c in got_df.columns if c not in key])
+
+
+def test_candle_response_reconcile(spark, sf):
+    from candela.plans import batch, ingest
+    got_df = jobs.candle_response_reconcile(spark, sf)
+    key = ["stock_symbol", "local_time"]
+    _compare([r.asDict() for r in got_df.collect()], _duck(sf, ingest.candle_response_reconcile_sql(batch.BATCH_SIGNALS_SQL)),
+             key, [c for c in got_df.columns if c not in key])
+
+
+def test_wall_clock_collision_report(spark, sf):
+    from candela.plans import quality
+    from candela.sources.messages import PARSE_CANDLES_SQL
+    got_df = jobs.wall_clock_collision_report(spark, sf)
+    key = ["stock_symbol", "local_time"]
+    sql = quality.over_parsed(PARSE_CANDLES_SQL, quality.WALL_CLOCK_COLLISION_REPORT_SQL)
+    got = [r.asDict() for r in got_df.collect()]
+    assert got
+    _compare(got, _duck(sf, sql), key, [c for c in got_df.columns if c not in key])
