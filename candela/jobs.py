@@ -49,6 +49,21 @@ ind AS ({batch.indicator_sql("candles", 'seq, topic, "partition"')})
 SELECT stock_symbol, local_time, seq, EMA_10 AS ema_10 FROM ind
 """
 
+# Reference SQL (DuckDB dialect) for the signal table and its exports.
+SIGNAL_TABLE_WRITE_SQL = f"""
+SELECT *, CASE WHEN stock_symbol = '' THEN 'default_topic' ELSE lower(stock_symbol) || '_topic' END AS topic,
+       CAST(local_time AS DATE) AS day
+FROM ({batch.BATCH_SIGNALS_SQL})
+"""
+SIGNALS_FOR_DAY_SQL = f"""
+SELECT * FROM ({SIGNAL_TABLE_WRITE_SQL}) WHERE day = (SELECT min(CAST(local_time AS DATE)) FROM ({batch.BATCH_SIGNALS_SQL}))
+"""
+SIGNAL_JDBC_EXPORT_SQL = f"""
+SELECT stock_symbol, local_time, open, high, low, close, volume, SMA_5, EMA_10, delta, gain, loss, avg_gain_10,
+       avg_loss_10, rs, RSI_10, signal
+FROM ({batch.BATCH_SIGNALS_SQL})
+"""
+
 # Reference SQL (DuckDB dialect) for sma with n = 5 over the cleaned archive.
 SMA_SQL = """
 WITH c AS (SELECT stock_symbol, local_time, seq, CASE WHEN isnan(close) THEN NULL ELSE close END AS close

@@ -87,6 +87,50 @@ GROUP BY stock_symbol, local_time
 """
 
 
+def _reasons_sql(key_missing: str) -> str:
+    fin = " AND ".join(f"{c} IS NOT NULL AND isfinite({c})" for c in ("open", "high", "low", "close"))
+    bad_price = " OR ".join(f"NOT coalesce({c} > 0 AND isfinite({c}), false)" for c in ("open", "high", "low", "close"))
+    return f"""list_filter([
+      CASE WHEN {key_missing} THEN 'missing_key' END,
+      CASE WHEN {bad_price} THEN 'bad_price' END,
+      CASE WHEN ({fin}) AND (low > least(open, close) OR high < greatest(open, close)) THEN 'bad_range' END,
+      CASE WHEN volume IS NULL OR isnan(volume) OR volume < 0 THEN 'bad_volume' END], lambda x: x IS NOT NULL)"""
+
+
+VALIDATE_CANDLES_FULL_SQL = f"""
+SELECT seq, stock_symbol, local_time, len(reasons) = 0 AS valid, reasons
+FROM (SELECT *, {_reasons_sql("stock_symbol IS NULL OR local_time IS NULL")} AS reasons
+      FROM (SELECT DISTINCT ON (seq) * FROM minute_candles))
+"""
+
+# The message text with NaN / Infinity tokens read as null (twice: the pattern
+# consumes the separator a neighbouring token needs).
+_CLEAN_VALUE_SQL = r"""regexp_replace(regexp_replace(decode(value),
+          '([\[:,]\s*)(?:[-+]?Infinity|[-+]?NaN)(\s*[,\]}])', '\1null\2', 'g'),
+          '([\[:,]\s*)(?:[-+]?Infinity|[-+]?NaN)(\s*[,\]}])', '\1null\2', 'g')"""
+
+# Over ``parsed`` (the parsed candles, one per record) and ``records`` (validity).
+MESSAGE_QUARANTINE_SQL = f"""
+WITH records AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
+         CASE WHEN json_valid(b) THEN json_type(b) = 'OBJECT' ELSE false END AS is_object
+  FROM (SELECT *, {_CLEAN_VALUE_SQL} AS b FROM candle_messages)),
+checked AS (
+  SELECT r.topic, r."partition", r."offset",
+         CASE WHEN NOT r.is_object THEN ['unparseable']
+              ELSE {_reasons_sql("p.stock_symbol IS NULL OR p.stock_symbol = '' OR p.local_time IS NULL")} END
+           AS reasons
+  FROM records r JOIN parsed p ON p.topic = r.topic AND p."partition" = r."partition" AND p.seq = r."offset")
+SELECT topic, "partition", "offset", len(reasons) = 0 AS valid, reasons FROM checked
+"""
+
+LAND_CANDLE_MESSAGES_SQL = f"""
+SELECT topic, "partition", seq, stock_symbol, local_time, open, high, low, close, volume,
+       CAST(local_time AS DATE) AS day
+FROM ({_USABLE})
+"""
+
+
 def over_parsed(parsed_sql: str, report_sql: str) -> str:
     """A report's SQL with the parsed candles given by ``parsed_sql`` as ``parsed``."""
     body = report_sql.strip()

@@ -223,3 +223,25 @@ def test_wall_clock_collision_report(spark, sf):
     got = [r.asDict() for r in got_df.collect()]
     assert got
     _compare(got, _duck(sf, sql), key, [c for c in got_df.columns if c not in key])
+
+
+OUTPUTS = {
+    "validate_candles": ("validate_candles_job", ["seq"]),
+    "message_quarantine": ("message_quarantine", ["topic", "partition", "offset"]),
+    "stream_validation_quarantine": ("stream_validation_quarantine", ["topic", "partition", "offset"]),
+    "land_candle_messages": ("land_candle_messages", ["topic", "partition", "seq"]),
+    "signal_table_write": ("signal_table_write", ["stock_symbol", "local_time"]),
+    "signals_for_day": ("signals_for_day", ["stock_symbol", "local_time"]),
+    "signal_jdbc_export": ("signal_jdbc_export", ["stock_symbol", "local_time"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(OUTPUTS))
+def test_written_outputs(spark, sf, name):
+    from candela import stream_jobs
+    from _oracle_sql import oracle_for
+    fn, key = OUTPUTS[name]
+    job = getattr(jobs, fn, None) or getattr(stream_jobs, fn)
+    got_df = job(spark, sf)
+    got = [r.asDict() for r in got_df.collect()]
+    _compare(got, _duck(sf, oracle_for(name)), key, [c for c in got_df.columns if c not in key])
