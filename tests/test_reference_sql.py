@@ -245,3 +245,20 @@ def test_written_outputs(spark, sf, name):
     got_df = job(spark, sf)
     got = [r.asDict() for r in got_df.collect()]
     _compare(got, _duck(sf, oracle_for(name)), key, [c for c in got_df.columns if c not in key])
+
+
+def test_signal_topic_export_round_trip(spark, sf):
+    import json as js
+    msgs = {(r.stock_symbol, r.local_time): r.value for r in jobs.signal_topic_export(spark, sf).collect()}
+    rows = {(r.stock_symbol, r.local_time): r for r in jobs.batch_signals(spark, sf).collect()}
+    assert msgs.keys() == rows.keys()
+    fields = ["open", "high", "low", "close", "volume", "SMA_5", "EMA_10", "delta", "gain", "loss",
+              "avg_gain_10", "avg_loss_10", "rs", "RSI_10"]
+    for k, text in msgs.items():
+        doc = js.loads(text)
+        row = rows[k]
+        assert set(doc) == {"stock_symbol", "local_time", "signal"} | set(fields)
+        assert doc["stock_symbol"] == row.stock_symbol and doc["signal"] == row.signal
+        assert doc["local_time"] == row.local_time.strftime("%Y-%m-%d %H:%M:%S")
+        for f in fields:
+            assert _same(doc[f], getattr(row, f)), (k, f)
