@@ -262,3 +262,44 @@ def test_signal_topic_export_round_trip(spark, sf):
         assert doc["local_time"] == row.local_time.strftime("%Y-%m-%d %H:%M:%S")
         for f in fields:
             assert _same(doc[f], getattr(row, f)), (k, f)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001"])
+def test_stream_signal_job_matches_batch_replay(spark, data_dir, scale):
+    """Each emitted row equals a from-scratch computation over the rows visible at its batch."""
+    import numpy as np
+    import pandas as pd
+
+    from candela import stream_jobs
+    from candela.sources.messages import PARSE_CANDLES_SQL
+    from candela.streaming.state import label, pandas_indicators
+
+    sf = os.path.join(data_dir, scale)
+    sql = f"""
+    WITH p AS ({PARSE_CANDLES_SQL}),
+    b AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset" AS seq,
+                 CAST(floor(epoch_us("timestamp") / 60000000) AS BIGINT) AS batch_id FROM candle_messages)
+    SELECT p.*, b.batch_id FROM p JOIN b USING (topic, "partition", seq)
+    WHERE p.stock_symbol IS NOT NULL AND p.stock_symbol <> '' AND p.local_time IS NOT NULL
+    """
+    cand = pd.DataFrame(_duck(sf, sql))
+    expected = {}
+    for sym, rows in cand.groupby("stock_symbol"):
+        first = rows.groupby("local_time")["batch_id"].min()
+        for b in sorted(first.unique()):
+            seen = rows[rows["batch_id"] <= b].sort_values(["local_time", "seq", "topic", "partition"])
+            seen = seen.reset_index(drop=True)
+            ind = pd.concat([seen, pandas_indicators(seen["close"], 0)], axis=1)
+            ind["signal"] = label(ind["SMA_5"], ind["EMA_10"], ind["RSI_10"])
+            last = ind.groupby("local_time").tail(1)
+            for t in first[first == b].index:
+                r = last[last["local_time"] == t].iloc[0]
+                expected[(sym, t.to_pydatetime())] = dict(r, batch_id=int(b))
+    got = {(r.stock_symbol, r.local_time): r.asDict() for r in stream_jobs.stream_signal_job(spark, sf).collect()}
+    assert got.keys() == expected.keys()
+    cols = ["seq", "close", "SMA_5", "EMA_10", "delta", "avg_gain_10", "avg_loss_10", "RSI_10", "batch_id", "signal"]
+    for k, g in got.items():
+        for c in cols:
+            e = expected[k][c]
+            e = None if isinstance(e, float) and np.isnan(e) else e
+            assert _same(g[c], e.item() if hasattr(e, "item") else e), (k, c, g[c], e)
