@@ -61,7 +61,7 @@ SELECT stock_symbol, CASE WHEN stock_symbol IS NULL OR stock_symbol = '' THEN 'd
                           ELSE lower(stock_symbol) || '_topic' END AS topic
 FROM (SELECT DISTINCT stock_symbol FROM parsed)
 """
-SYMBOL_VARIANT_REPORT_SQL = """
+SYMBOL_VARIANT_REPORT_SQL = r"""
 WITH unknown AS (
   SELECT stock_symbol, count(*) AS n_rows FROM parsed
   WHERE stock_symbol IS NOT NULL AND stock_symbol <> '' AND stock_symbol NOT IN (SELECT symbol FROM markets)

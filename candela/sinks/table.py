@@ -48,14 +48,3 @@ def read_signal_table(spark: SparkSession, path: str, day: dt.date | str | None
     if day is not None:
         df = df.filter(F.col("day") == F.lit(day).cast("date"))
     return df
-
-
-def read_signal_day(spark: SparkSession, path: str, day: dt.date | str) -> DataFrame:
-    """One day's rows; an empty result when the table or the day has none."""
-    try:
-        return read_signal_table(spark, path, day)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            schema = "stock_symbol string, local_time timestamp_ntz"
-            return spark.createDataFrame([], schema)
-        raise
