@@ -303,3 +303,16 @@ def test_stream_signal_job_matches_batch_replay(spark, data_dir, scale):
             e = expected[k][c]
             e = None if isinstance(e, float) and np.isnan(e) else e
             assert _same(g[c], e.item() if hasattr(e, "item") else e), (k, c, g[c], e)
+
+
+def test_incremental_rerun_appends_nothing(spark, data_dir, scratch):
+    from candela.sinks import table
+    sf = os.path.join(data_dir, "sf0.001")
+    keys_path, table_path = scratch + "/emitted", scratch + "/signals"
+    jobs.read_table(spark, sf, "emitted_keys").write.parquet(keys_path)
+    signals = jobs.batch_signals(spark, sf)
+    first = jobs.run_incremental(spark, signals, keys_path, table_path).count()
+    second = jobs.run_incremental(spark, signals, keys_path, table_path).count()
+    assert first > 0 and second == 0
+    stored = table.read_signal_table(spark, table_path)
+    assert stored.count() == first == stored.select("stock_symbol", "local_time").distinct().count()
