@@ -316,3 +316,17 @@ def test_incremental_rerun_appends_nothing(spark, data_dir, scratch):
     assert first > 0 and second == 0
     stored = table.read_signal_table(spark, table_path)
     assert stored.count() == first == stored.select("stock_symbol", "local_time").distinct().count()
+
+
+def test_day_read_prunes_partitions(spark, data_dir, scratch):
+    from candela.sinks import table
+    sf = os.path.join(data_dir, "sf0.001")
+    path = scratch + "/signals"
+    signals = jobs.batch_signals(spark, sf)
+    table.write_signal_table(signals, path)
+    table.write_signal_table(signals, path)
+    stored = table.read_signal_table(spark, path)
+    assert stored.count() == stored.select("stock_symbol", "local_time").distinct().count() == signals.count()
+    day = stored.agg({"day": "min"}).first()[0]
+    plan = table.read_signal_table(spark, path, day)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "day" in plan.split("PartitionFilters")[1][:200]
