@@ -13,7 +13,10 @@ The jobs run on any SparkSession, but they rely on a few settings:
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -46,18 +49,39 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints and tables written only to cut lineage go below it.
-    Raises when it is unset: a job must not fall back to a machine-local
-    folder, which other executors cannot see.
+    A session with a ``local`` master, whose tasks all run in one process, gets a
+    fresh temporary folder when the setting is missing. Anywhere else a missing
+    setting is an error, because executors cannot see each other's folders.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for "
-                           "checkpoints and staged tables")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for "
+                               "checkpoints and staged tables")
+        path = tempfile.mkdtemp(prefix="candela-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    Cuts the lineage: what follows reads the files, also after an executor is
+    lost, and reads only the columns it needs. The schema is kept, so an empty
+    result reads back as an empty table. Spark's process removes the folder when
+    it ends.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/candela/staged/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df):
     """``df.checkpoint()`` into the shared folder named by ``spark.checkpoint.dir``."""
     sc = df.sparkSession.sparkContext
