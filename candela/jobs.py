@@ -23,7 +23,7 @@ from candela.operators.series import HALO, NN_BEFORE, series_window
 from candela.plans import batch, ingest, quality, reports
 from candela.plans.batch import MESSAGE_ORDER
 from candela.schemas import SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
-from candela.session import checkpointed, ship_package, shared_dir
+from candela.session import apply_runtime_conf, checkpointed, ship_package, shared_dir
 from candela.sinks import jdbc, table, topic
 from candela.sources.archive import archive_candles
 from candela.sources.messages import PARSE_CANDLES_SQL, message_candles, parse_candles
@@ -115,6 +115,8 @@ FROM b GROUP BY stock_symbol, bucket
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One of the input tables; sets what the jobs expect of the session."""
+    apply_runtime_conf(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

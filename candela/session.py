@@ -66,17 +66,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, **options) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back.
 
     Cuts the lineage: what follows reads the files, also after an executor is
     lost, and reads only the columns it needs. The schema is kept, so an empty
-    result reads back as an empty table. Spark's process removes the folder when
-    it ends.
+    result reads back as an empty table. ``options`` are those of the writer. Spark's
+    process removes the folder when it ends.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/candela/staged/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
