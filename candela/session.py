@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -28,6 +30,10 @@ RECOMMENDED_CONF = {
 }
 
 
+#: The folders that this process made for staged tables.
+_staged: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def build_session(master: str | None = None, app_name: str = "candela",
                   extra_conf: dict | None = None) -> SparkSession:
     """Create (or get) a session with the settings above."""
@@ -66,6 +72,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table that a job wrote; empty where the job had nothing to write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def staged(df: DataFrame, name: str, **options) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back.
 
@@ -79,7 +95,18 @@ def staged(df: DataFrame, name: str, **options) -> DataFrame:
     df.write.options(**options).parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _staged[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table from :func:`staged` before Spark's process ends.
+
+    Only for tables that nothing will read again, not even a result that isn't computed yet.
+    """
+    folder = _staged.pop(table)
+    folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def checkpointed(df):
@@ -97,6 +124,8 @@ def ship_package(spark: SparkSession) -> None:
     ``candela`` on the executors. Clusters usually install it or pass it
     with ``--py-files``; otherwise this zips the installed package and adds it
     with ``addPyFile``, which Spark copies to every executor.
+
+    Also limits the rows that Spark hands to Python at once: a row can hold a long text.
     """
     import os
     import tempfile
@@ -104,6 +133,7 @@ def ship_package(spark: SparkSession) -> None:
 
     import candela
 
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     if spark.conf.get("candela.package.shipped", "false") == "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(candela.__file__))
