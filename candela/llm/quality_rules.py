@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from candela.llm.columns import free_name
 from candela.llm.kneser_ney import BITS, KneserNey
 from candela.llm.textscan import NON_SPACE, Slice, owners, mixed, shingles, slices, span_hashes, spans, words
-from candela.session import ship_package, staged
+from candela.session import discard, ship_package, staged
 
 ORDER = 4
 MIN_WORDS = 50
@@ -133,14 +134,11 @@ def text_metrics(part: Slice, model: KneserNey) -> dict[str, np.ndarray]:
     }
 
 
-def measured(docs: DataFrame, carry: list[str], text: str = "text", name: str = "metrics") -> DataFrame:
+def measured(docs: DataFrame, model: Broadcast, carry: list[str], text: str = "text", name: str = "metrics") -> DataFrame:
     """The ``carry`` columns of each document and a struct ``name`` of its measures (``METRICS``).
 
     Null texts count as empty. ``log_perplexity`` is null for texts under four bytes.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    model = spark.sparkContext.broadcast(language_model(docs, text))
     schema = T.StructType([docs.schema[c] for c in carry] + [T.StructField(name, METRICS)])
     kinds = to_arrow_schema(T.StructType([T.StructField(name, METRICS)])).field(0).type
 
@@ -165,14 +163,16 @@ def judged(docs: DataFrame, carry: list[str], text: str = "text", lang: str = "l
     """
     name = free_name(docs.columns, "quality")
     kept_columns = list(dict.fromkeys([*carry, lang]))
-    scored = staged(measured(docs, kept_columns, text, name), "quality")
+    ship_package(docs.sparkSession)
+    model = docs.sparkSession.sparkContext.broadcast(language_model(docs, text))
+    wide = text in carry  # then the texts are measured again, rather than stored with their measures
+    scored = staged(measured(docs, model, [lang] if wide else kept_columns, text, name), "quality")
     m = F.col(name)
     failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED_PERCENT * m.n_words)
     key = free_name(docs.columns, "language")
-    scored = scored.withColumn(key, F.concat(F.lit("="), F.col(f"`{lang}`")))
-    scored = scored.withColumn(key, F.coalesce(F.col(key), F.lit("")))
+    language = F.coalesce(F.concat(F.lit("="), F.col(f"`{lang}`")), F.lit(""))
     low, high = free_name(docs.columns, "band_low"), free_name(docs.columns, "band_high")
-    quartiles = (scored.filter(~failed).groupBy(key)
+    quartiles = (scored.filter(~failed).groupBy(language.alias(key))
                  .agg(F.percentile_approx(m.log_perplexity, [0.25, 0.75], 10000).alias("q")))
     margin = F.greatest(BAND_WIDTH * (F.col("q")[1] - F.col("q")[0]), F.lit(LEAST_MARGIN))
     # Staged, so that Spark knows how small the table is when it chooses the join.
@@ -180,7 +180,10 @@ def judged(docs: DataFrame, carry: list[str], text: str = "text", lang: str = "l
                    .coalesce(1), "bands")
     inside = F.coalesce(m.log_perplexity.between(F.col(low), F.col(high)), F.lit(False))
     verdict = m.withField("base_failed", failed).withField("kept", ~failed & inside)
-    return scored.join(bands, key, "left").select(*[F.col(f"`{c}`") for c in carry], verdict.alias(name))
+    if wide:
+        discard(scored)
+        scored = measured(docs, model, kept_columns, text, name)
+    return scored.withColumn(key, language).join(bands, key, "left").select(*[F.col(f"`{c}`") for c in carry], verdict.alias(name))
 
 
 def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:

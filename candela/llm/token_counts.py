@@ -27,7 +27,7 @@ from candela.llm.textscan import NON_SPACE, slices, span_hashes, spans
 from candela.session import ship_package
 
 #: Texts of so many bytes share a trie.
-TRIE_BYTES = 4 << 20
+TRIE_BYTES = 2 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
