@@ -8,10 +8,10 @@ coordinate with the probability of their weighted Jaccard similarity, and the wo
 a document is about its length plus t log t for t coordinates.
 
 Equal texts are one class from the start, and only one of them goes on. Coordinates
-are joined in bands. In each bucket all documents are compared with the smallest one,
-exactly, by their shingles; those unlike it are compared among themselves in the next
-round, until none are left. So a bucket costs a comparison for each document, not for
-each pair. Classes are the connected components of the documents found alike.
+are joined in bands. In each bucket all documents are compared with one of them,
+exactly, by their shingles, and those unlike it with their neighbours in the order of the
+distance from it. So a bucket costs two or three comparisons for each document, not one for
+each pair; a pair that one bucket doesn't compare has the other bands to be found in. Classes are the connected components of the documents found alike.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.llm.columns import free_name
@@ -92,7 +92,7 @@ def _text_units(part) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text", 1 << 18):
+    for part in slices(batches, "text"):
         units, bounds = _text_units(part)
         full = np.diff(bounds) > 0
         keys = band_keys(dart_signatures(units, bounds))[full]
@@ -108,12 +108,35 @@ def _weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "units": list_column((units >> np.uint64(32)).astype(np.uint32).view(np.int32), bounds, pa.int32())})
 
 
-def similar(pairs: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
-    """Those of the pairs ``a, b`` whose weighted Jaccard similarity is high enough."""
+def distances(pairs: DataFrame, units: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with their ``distance``: 1 less their weighted Jaccard similarity."""
     both = (pairs.join(units.select(F.col("id").alias("b"), F.col("units").alias("of_b")), "b")
             .join(units.select(F.col("id").alias("a"), F.col("units").alias("of_a")), "a"))
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.filter(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return both.select("a", "b", (1 - common / (F.size("of_a") + F.size("of_b") - common)).alias("distance"))
+
+
+def bucket_links(entries: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` between similar documents of the same buckets; ``entries`` has ``id, band``.
+
+    The members of a bucket are first compared with its hub: the document that meets
+    most others in all buckets, such as the original of many changed copies. Those unlike the
+    hub are then compared with their neighbours in the order of the distance from it, since
+    documents that are alike are about as far from any third one.
+    """
+    far = 1 - similarity + 1e-9
+    sizes = entries.groupBy("band").agg(F.count("*").alias("n"))
+    meetings = entries.join(sizes, "band").groupBy("id").agg(F.sum("n").alias("met"))
+    entries = staged(entries.join(meetings, "id"), "entries")
+    hubs = entries.groupBy("band").agg(F.max(F.struct("met", "id"))["id"].alias("hub"))
+    entries = staged(entries.join(hubs, "band").filter("id <> hub").select("id", "band", "hub"), "hub_entries")
+    by_hub = staged(distances(entries.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), units), "hub_distances")
+    placed = entries.join(by_hub.select(F.col("a").alias("hub"), F.col("b").alias("id"), "distance"), ["hub", "id"])
+    following = F.lead(F.struct("id", "distance")).over(Window.partitionBy("band").orderBy("distance", "id"))
+    neighbours = (placed.withColumn("next", following).filter(F.greatest("distance", "next.distance") > far)
+                  .select(F.least("id", "next.id").alias("a"), F.greatest("id", "next.id").alias("b")).distinct())
+    beside = distances(neighbours.filter("a is not null and a <> b"), units)
+    return by_hub.unionByName(beside).filter(F.col("distance") <= far).select("a", "b")
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id",
@@ -136,21 +159,9 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, doc_id: s
     members = entries.select("id").distinct()
     units = staged(texts.join(members, "id", "left_semi")
                    .mapInArrow(_weighed, f"id {kind}, units array<int>"), "shingles")
-    links = None
-    while True:
-        hubs = entries.groupBy("band").agg(F.min("id").alias("hub"))
-        open_ = entries.join(hubs, "band").filter("id <> hub")
-        pairs = staged(open_.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-        if pairs.isEmpty():
-            break
-        alike = staged(similar(pairs, units, similarity), "alike")
-        links = alike if links is None else links.unionByName(alike)
-        entries = staged(open_.join(alike.select(F.col("a").alias("hub"), F.col("b").alias("id")), ["hub", "id"], "left_anti")
-                         .select("id", "band"), "unlike")
-    classes = firsts.select("copy_of", "first")
-    if links is not None:
-        roots = connected_components(links).withColumnRenamed("node", "first")
-        classes = classes.join(roots, "first", "left").withColumn("first", F.coalesce("root", "first"))
+    roots = connected_components(bucket_links(entries, units, similarity)).withColumnRenamed("node", "first")
+    classes = (firsts.select("copy_of", "first").join(roots, "first", "left")
+               .withColumn("first", F.coalesce("root", "first")))
     return signed.select("id", "copy_of").join(classes, "copy_of").select(
         F.col("id").alias("doc_id"), F.col("first").alias("class_id"))
 
