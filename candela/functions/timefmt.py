@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 DEFAULT_ZONE = "Asia/Tehran"
 WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_WALL_CLOCK_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_WALL_CLOCK_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 _EPOCH_WALL = "1970-01-01 00:00:00"
 
 

@@ -433,7 +433,7 @@ def signals_for_day(spark: SparkSession, d: str, day: str | None = None) -> Data
     signals = batch_signals(spark, d)
     table.write_signal_table(signals, path)
     if day is None:
-        first = spark.read.parquet(path).agg(F.min("day")).first()[0]
+        first = table.read_signal_table(spark, path).agg(F.min("day")).first()[0]
         day = first.isoformat() if first else "1970-01-01"
     return table.read_signal_table(spark, path, day)
 

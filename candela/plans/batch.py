@@ -157,7 +157,7 @@ def stage(df: DataFrame, path: str | None) -> DataFrame:
     if not path:
         return df
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def message_signal_rows(messages: DataFrame, chunk_rows: int | None = None,

@@ -20,6 +20,10 @@ INDICATOR_COLUMNS = ["SMA_5", "EMA_10", "delta", "gain", "loss",
 # Rows of the batch signal job: candle fields, seq, indicators and the label.
 SIGNAL_COLUMNS = CANDLE_COLUMNS + INDICATOR_COLUMNS + ["signal"]
 
+SIGNAL_SCHEMA = T.StructType([
+    T.StructField(SYMBOL, T.StringType()), T.StructField(TIME, T.TimestampNTZType()), T.StructField(SEQ, T.LongType()),
+    *[T.StructField(c, T.DoubleType()) for c in OHLCV + INDICATOR_COLUMNS], T.StructField("signal", T.StringType())])
+
 # The 17 published fields of a signal message (no seq).
 SIGNAL_MESSAGE_FIELDS = [SYMBOL, TIME] + OHLCV + INDICATOR_COLUMNS + ["signal"]
 
@@ -55,3 +59,6 @@ RESPONSE_SCHEMA = T.StructType([
 
 # A signal row as stored in the day-partitioned signal table.
 SIGNAL_TABLE_COLUMNS = SIGNAL_COLUMNS + ["topic", "day"]
+SIGNAL_TABLE_SCHEMA = T.StructType([*SIGNAL_SCHEMA, T.StructField("topic", T.StringType()), T.StructField("day", T.DateType())])
+# What the signal stream stores: the micro-batch and signal before it, too.
+EMITTED_SCHEMA = T.StructType([*SIGNAL_SCHEMA, T.StructField("batch_id", T.LongType())])

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.routing import topic_name
-from candela.schemas import SIGNAL_COLUMNS, SYMBOL, TIME
+from candela.schemas import SIGNAL_COLUMNS, SYMBOL, TIME, SIGNAL_TABLE_SCHEMA
+from candela.session import read_written
 from candela.sources.archive import nan_to_null
 
 DOUBLE_COLUMNS = ["open", "high", "low", "close", "volume", "SMA_5", "EMA_10", "delta", "gain", "loss",
@@ -44,7 +45,7 @@ def write_signal_table(signals: DataFrame, path: str) -> None:
 
 def read_signal_table(spark: SparkSession, path: str, day: dt.date | str | None = None) -> DataFrame:
     """Read the table back; with ``day``, only that day's partition is scanned."""
-    df = spark.read.parquet(path)
+    df = read_written(spark, path, SIGNAL_TABLE_SCHEMA)
     if day is not None:
         df = df.filter(F.col("day") == F.lit(day).cast("date"))
     return df

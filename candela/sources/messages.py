@@ -69,13 +69,22 @@ def dedup_records(messages: DataFrame) -> DataFrame:
 # alone, the NaN token gives NaN (turned into NULL). Only a value that comes
 # out infinite is looked at again, to tell a number from a string such as
 # "Infinity".
-PAYLOAD_SCHEMA = ("stock_symbol variant, local_time variant, open double, high double, low double, "
-                  "close double, volume double")
-# Validity check schema: ``_corrupt`` receives the raw text of records that are
-# not a JSON object; every field is a variant so no type mismatch voids a record.
-_CHECK_SCHEMA = ("stock_symbol variant, local_time variant, open variant, high variant, low variant, "
-                 "close variant, volume variant, _corrupt string")
-_CHECK_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+PAYLOAD_SCHEMA = ("array<struct<stock_symbol:variant, local_time:variant, open:double, high:double, low:double, "
+                  "close:double, volume:double>>")
+# For the validity check, every field is a variant, so that no type mismatch voids a record.
+_CHECK_SCHEMA = PAYLOAD_SCHEMA.replace("double", "variant")
+
+
+def _only_object(value: Column, schema: str) -> Column:
+    """The value's JSON object, or NULL if it isn't one or anything else stands beside it.
+
+    It is read as the only element of an array: the reader ignores what follows a
+    complete value, but not inside an array.
+    """
+    text = F.trim(value.cast("string"), F.lit(" \t\r\n"))
+    text = F.when(text.startswith("{") & text.endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
+    parsed = F.from_json(text, schema, {"allowSingleQuotes": "false"})
+    return F.transform(F.array(parsed), lambda a: F.when(F.size(a) == 1, a[0]))[0]
 
 
 def parsed_payload(value: Column) -> Column:
@@ -84,7 +93,7 @@ def parsed_payload(value: Column) -> Column:
     Text that is not a JSON object (invalid, truncated, ``null``, an array)
     parses to NULL in every field.
     """
-    return F.from_json(value.cast("string"), PAYLOAD_SCHEMA)
+    return _only_object(value, PAYLOAD_SCHEMA)
 
 
 def payload_is_object(value: Column) -> Column:
@@ -93,8 +102,7 @@ def payload_is_object(value: Column) -> Column:
     This parses the value a second time; use it only where the distinction
     between "not JSON" and "an object with missing fields" matters.
     """
-    checked = F.from_json(value.cast("string"), _CHECK_SCHEMA, _CHECK_OPTIONS)
-    return checked.isNotNull() & checked["_corrupt"].isNull()
+    return _only_object(value, _CHECK_SCHEMA).isNotNull()
 
 
 def _json_string(v: Column) -> Column:

@@ -24,9 +24,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from candela.schemas import MESSAGE_SCHEMA, OHLCV, SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
-from candela.session import ship_package
+from candela.schemas import EMITTED_SCHEMA, MESSAGE_SCHEMA, OHLCV, SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
+from candela.session import read_written, ship_package
 from candela.sinks import table as table_sink
 from candela.sinks import topic as topic_sink
 from candela.sources.archive import nan_to_null
@@ -51,6 +52,10 @@ def wall_micros(col: str = TIME):
     return seconds * 1_000_000
 
 
+#: Topics of candle messages: all that end in ``_topic``, but for the one the signals go to.
+CANDLE_TOPICS = r"(?!signals_topic$).*_topic"
+
+
 # --- sources -----------------------------------------------------------------------------------
 
 def read_message_stream(spark: SparkSession, source_dir: str | None = None,
@@ -62,7 +67,7 @@ def read_message_stream(spark: SparkSession, source_dir: str | None = None,
     """
     if kafka_servers:
         return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
-                .option("subscribePattern", topics or ".*_topic").option("startingOffsets", "earliest")
+                .option("subscribePattern", topics or CANDLE_TOPICS).option("startingOffsets", "earliest")
                 .load().select("key", "value", "topic", "partition", "offset", "timestamp"))
     return spark.readStream.schema(MESSAGE_SCHEMA).parquet(source_dir)
 
@@ -156,7 +161,7 @@ def run_signal_stream(spark: SparkSession, inputs: DataFrame, sinks: SignalSinks
 
 def read_emitted(spark: SparkSession, table_path: str) -> DataFrame:
     """The signal table written by the stream: every emitted row with its batch id."""
-    return spark.read.parquet(table_path).select(*SIGNAL_COLUMNS, "batch_id")
+    return read_written(spark, table_path, EMITTED_SCHEMA)
 
 
 # --- per-batch table updates -------------------------------------------------------------------
@@ -180,8 +185,8 @@ def _write_version(df: DataFrame, path: str, epoch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path))
 
 
-def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    versions = spark.read.parquet(path)
+def read_latest_version(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    versions = read_written(spark, path, schema)
     last = versions.agg(F.max("version")).first()[0]
     return versions.filter(F.col("version") == last).drop("version")
 
@@ -216,6 +221,9 @@ def alert_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+SUMMARY_SCHEMA = (f"{SYMBOL} string, hour timestamp_ntz, open double, _open_t timestamp_ntz, high double, low double, "
+                  "close double, _close_t timestamp_ntz, volume double, _first_close double, "
+                  "_first_close_t timestamp_ntz, n_candles long, n_buy long, n_sell long, n_hold long, version long")
 _PARTIALS = ["open", "_open_t", "high", "low", "close", "_close_t", "volume", "_first_close", "_first_close_t",
              "n_candles", "n_buy", "n_sell", "n_hold"]
 
