@@ -161,7 +161,7 @@ def run_signal_stream(spark: SparkSession, inputs: DataFrame, sinks: SignalSinks
 
 def read_emitted(spark: SparkSession, table_path: str) -> DataFrame:
     """The signal table written by the stream: every emitted row with its batch id."""
-    return read_written(spark, table_path, EMITTED_SCHEMA)
+    return read_written(spark, table_path, EMITTED_SCHEMA).select(*SIGNAL_COLUMNS, "batch_id")
 
 
 # --- per-batch table updates -------------------------------------------------------------------
