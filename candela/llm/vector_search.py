@@ -21,6 +21,9 @@ from candela.session import ship_package, staged
 CANDIDATES_PER_BLOCK = 20_000
 QUERIES_PER_BLOCK = 1_000
 CELLS = 256
+#: So many queries of a block are handled at once, and so many components of exact vectors.
+QUERIES_AT_ONCE = 100
+COMPONENTS_AT_ONCE = 4_000_000
 
 
 def scaled(vector: Column, factor: int = 256) -> Column:
@@ -43,9 +46,40 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
+def first_copies(vectors: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Which candidates can be among the k best: of equal vectors, only those with the k + 1 smallest ids.
+
+    Ties go to the smaller id, and one id may be the query's own.
+    """
+    same = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
+    order = np.lexsort((ids, same))
+    begins = np.append(True, np.diff(same[order]) != 0)
+    nth_id = np.cumsum(begins | np.append(True, np.diff(ids[order]) != 0))
+    return np.sort(order[nth_id - np.maximum.accumulate(np.where(begins, nth_id, 0)) <= k])
+
+
+def exact_scores(queries: np.ndarray, vectors: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """The inner products of each query with the candidates in its row of ``near``."""
+    step = max(1, COMPONENTS_AT_ONCE // (near.shape[1] * max(1, vectors.shape[1])))
+    return np.concatenate([np.einsum("qd,qnd->qn", queries[i:i + step], vectors[near[i:i + step]])
+                           for i in range(0, len(queries), step)])
+
+
 def block_top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
               k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best candidates of a block for each query: query numbers, candidate numbers, scores."""
+    kept = first_copies(vectors, ids, k)
+    found = []
+    for i in range(0, len(queries), QUERIES_AT_ONCE):
+        asked = slice(i, i + QUERIES_AT_ONCE)
+        q, v, scores = _certain_top(queries[asked], query_ids[asked], vectors[kept], ids[kept], k)
+        found.append((q + i, kept[v], scores))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _certain_top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
+                 k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Reads exact vectors in the order of their bounds until the k best are certain."""
     low = vectors.min(axis=0)
     width = np.maximum((vectors.max(axis=0) - low) // CELLS + 1, 1)
     cells = ((vectors - low) // width).astype(np.uint8)
@@ -62,7 +96,7 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, i
             near, rest = parted[:, :read], bounds[open_, parted[:, read]]
         else:
             near, rest = np.tile(np.arange(len(ids)), (len(open_), 1)), np.full(len(open_), -np.inf)
-        scores = np.einsum("qd,qnd->qn", queries[open_], vectors[near])
+        scores = exact_scores(queries[open_], vectors, near)
         real = np.isfinite(bounds[open_[:, None], near])
         order = np.lexsort((ids[near], -scores, ~real))[:, :k]
         best, real = np.take_along_axis(scores, order, 1), np.take_along_axis(real, order, 1)

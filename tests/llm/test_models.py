@@ -49,3 +49,16 @@ def test_nearest_vectors_match_all_products(spark, count):
         best = sorted(((-int(exact[q] @ v), i) for i, v in exact.items() if i != q))[:5]
         expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
+def test_top_of_a_block_with_many_equal_vectors_and_ids():
+    rng = np.random.default_rng(1)
+    vectors = rng.integers(-3, 4, (3000, 6))
+    vectors[rng.random(3000) < 0.4] = 3
+    ids = rng.integers(0, 2500, 3000)
+    queries, query_ids = vectors[:250], ids[:250]
+    q, v, scores = vector_search.block_top(queries, query_ids, vectors, ids, 5)
+    for i in range(len(queries)):
+        products = vectors @ queries[i]
+        wanted = sorted((-products[j], ids[j]) for j in range(3000) if ids[j] != query_ids[i])[:5]
+        assert [(-s, ids[j]) for s, j in zip(scores[q == i], v[q == i])] == wanted
