@@ -15,10 +15,11 @@ log space inside each chunk: with ``w_j`` the weight of row j and
 
     y_t = exp(L_t) * sum_{i<=t} w_i * x_i * exp(-L_i)
 
-The chunk size is capped so that ``exp(-L)`` stays far from overflow. A chunk
-other than the first is seeded at the start of its halo, which holds enough
-rows that the seed's remaining weight is below ``1e-17`` (``(1 - a) ** halo``);
-NULL closes inside a halo weaken that bound, since they do not decay the seed.
+``L`` counts from the chunk's first own row, and the chunk size is capped, so
+that ``exp(-L)`` stays far from overflow. A chunk other than the first is seeded
+at the start of its halo, which holds enough non-NULL closes that the seed's
+remaining weight is below ``1e-17``, however many NULL closes lie between. (Only
+a run of that many NULL closes among the revisions of one minute can weaken this.)
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from candela.operators.series import (CHUNK, DEFAULT_CHUNK_ROWS, HALO, NN_BEFORE
 # exp() of the log-space running sum must stay well below the double range (about e^709).
 _EXP_BUDGET = 600.0
 EMA_SEED_TOLERANCE = 1e-17
+# One step keeps at least e^-40 of the value before it, which no double can tell from nothing.
+_LEAST_LOG_KEEP = -40.0
 
 
 def ema_alpha(span: int) -> float:
@@ -127,8 +130,11 @@ def add_ema(df: DataFrame, x: str, span: int, w: Window, out: str, seen: Column)
               .when(k == 0, F.lit(a)).otherwise(F.lit(a) / (q + F.lit(a))))
     log_keep = (F.when(xc.isNull() | first, F.lit(0.0)).when(k == 0, F.lit(math.log(r)))
                 .otherwise((k + 1) * F.lit(math.log(r)) - F.log(q + F.lit(a))))
-    df = df.withColumns({tmp + "w": weight, tmp + "lk": log_keep})
+    df = df.withColumns({tmp + "w": weight, tmp + "lk": F.greatest(log_keep, F.lit(_LEAST_LOG_KEEP))})
     df = df.withColumn(tmp + "L", F.sum(tmp + "lk").over(upto))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    at_start = F.coalesce(F.min(F.when(F.col(HALO), F.col(tmp + "L"))).over(whole), F.lit(0.0))
+    df = df.withColumn(tmp + "L", F.col(tmp + "L") - at_start)
     lvl = F.col(tmp + "L")
     df = df.withColumn(tmp + "u", F.when(xc.isNotNull(), F.col(tmp + "w") * xc * F.exp(-lvl)))
     df = df.withColumn(tmp + "S", F.sum(tmp + "u").over(upto))
@@ -146,14 +152,13 @@ def plan_chunks(sma_ns: list[int], ema_spans: list[int], rsi_ns: list[int],
     is capped so the EMA's log-space sums cannot overflow.
     """
     halo = max([n - 1 for n in sma_ns] + list(rsi_ns) + [ema_lookback(s) for s in ema_spans] + [0])
-    size = min([chunk_rows] + [_max_partition_rows(s) - halo for s in ema_spans])
-    return max(size, halo, 1), halo
+    return min([chunk_rows] + [_max_partition_rows(s) for s in ema_spans]), halo
 
 
 def chunked_series(candles: DataFrame, key: str, time: str, within: list[str], value: str,
                    halo_rows: int, chunk_rows: int, copies_share: list[str] | None = None) -> DataFrame:
     """Locate and chunk a candle frame for the indicator windows."""
-    located = locate(candles, key, time, within, value=value, copies_share=copies_share)
+    located = locate(candles, key, time, within, value=value, copies_share=copies_share, lookback=halo_rows)
     return chunk(located, chunk_rows, halo_rows)
 
 

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from candela.operators.indicators import add_indicators, indicators_by_symbol, plan_chunks
@@ -61,8 +62,22 @@ def test_null_close_ema(spark):
             ("A", "2024-01-01 10:02:00", 2, 21.0)]
     out = indicators_by_symbol(frame(spark, rows), "stock_symbol", "local_time", ["seq"], ema_span=1)
     assert [r.EMA_10 for r in out.orderBy("seq").collect()] == [10.0, 10.0, 21.0]
-    got = ema([10.0, None, 21.0], 10)
-    assert abs(got[2] - 1272 / 103) < 1e-12 if got[2] is not None else True
+
+
+@pytest.mark.parametrize("span, chunk_rows", [(10, 2048), (10, 250), (1, 250), (2, 2048), (5, 100), (100, 2048)])
+def test_ema_across_long_runs_of_null_closes(spark, span, chunk_rows):
+    # Made-up prices: 220 NULL closes across row 2,048, a run over several chunks, and a stretch with few closes.
+    rnd = random.Random(4)
+    xs = [100 + rnd.gauss(0, 5) for _ in range(5000)]
+    xs[1900:2120] = [None] * 220
+    xs[2500:3400] = [None] * 900
+    xs[3600:4600] = [x if i % 60 == 0 else None for i, x in enumerate(xs[3600:4600])]
+    rows = [("A", f"2024-01-0{1 + i // 1440} {i % 1440 // 60:02d}:{i % 60:02d}:00", i, x) for i, x in enumerate(xs)]
+    out = indicators_by_symbol(frame(spark, rows), "stock_symbol", "local_time", ["seq"], ema_span=span,
+                               chunk_rows=chunk_rows)
+    got = [r.EMA_10 for r in out.orderBy("seq").select("EMA_10").collect()]
+    wrong = [i for i, (a, b) in enumerate(zip(got, ema(xs, span), strict=True)) if not close_enough(a, b)]
+    assert not wrong
 
 
 def _random_series(seed, n, null_rate=0.03, dup_rate=0.2):
