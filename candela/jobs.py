@@ -260,12 +260,16 @@ def run_incremental(spark: SparkSession, signals: DataFrame, keys_path: str, tab
     """One incremental run against an emitted-key table; returns the appended rows.
 
     The new rows are staged once (a checkpoint in the shared folder), so the
-    table append and the key append see the same rows.
+    table append and the key append see the same rows. Rows whose keys are
+    missing, because a run stopped between its two appends, count as emitted,
+    and their keys are added now.
     """
-    fresh = checkpointed(batch.new_rows(signals, spark.read.parquet(keys_path)))
+    keys = spark.read.parquet(keys_path).select(SYMBOL, TIME)
+    unrecorded = checkpointed(batch.new_rows(table.read_signal_table(spark, table_path).select(SYMBOL, TIME), keys))
+    fresh = checkpointed(batch.new_rows(signals, keys.unionByName(unrecorded)))
     table.append_rows(table.table_rows(fresh), table_path)
     sent_at = F.current_timestamp()
-    (fresh.select(SYMBOL, TIME, F.lit(-1).cast("long").alias("batch_id"), sent_at.alias("sent_at"))
+    (fresh.select(SYMBOL, TIME).unionByName(unrecorded).select(SYMBOL, TIME, F.lit(-1).cast("long").alias("batch_id"), sent_at.alias("sent_at"))
      .write.mode("append").parquet(keys_path))
     return fresh
 

@@ -290,7 +290,7 @@ def resample_candles(archive: DataFrame, width_minutes: int = 5) -> DataFrame:
     Buckets start at multiples of the width counted from midnight (wall
     clock). Within a bucket only each minute's last revision counts.
     """
-    latest = latest_per_key(archive_candles(archive))
+    latest = latest_per_key(archive_candles(archive, dedup=False))
     t = F.col(TIME)
     minute_of_day = F.hour(t) * 60 + F.minute(t)
     start = minute_of_day - (minute_of_day % width_minutes)

@@ -29,14 +29,19 @@ def table_rows(signals: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return rows.withColumns({"topic": topic_name(F.col(SYMBOL)), "day": F.to_date(F.col(TIME))})
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Rows of a day together, so that it gets few files; adaptive execution splits busy days."""
+    return rows.hint("rebalance", "day")
+
+
 def write_days(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write rows, replacing exactly the partitions present in ``rows``."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_day(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*(partition_by or ["day"])).parquet(path))
 
 
 def append_rows(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    rows.write.mode("append").partitionBy(*(partition_by or ["day"])).parquet(path)
+    _by_day(rows).write.mode("append").partitionBy(*(partition_by or ["day"])).parquet(path)
 
 
 def write_signal_table(signals: DataFrame, path: str) -> None:

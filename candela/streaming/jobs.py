@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from candela.schemas import EMITTED_SCHEMA, MESSAGE_SCHEMA, OHLCV, SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
 from candela.session import read_written, ship_package
@@ -59,17 +60,22 @@ CANDLE_TOPICS = r"(?!signals_topic$).*_topic"
 # --- sources -----------------------------------------------------------------------------------
 
 def read_message_stream(spark: SparkSession, source_dir: str | None = None,
-                        kafka_servers: str | None = None, topics: str | None = None) -> DataFrame:
+                        kafka_servers: str | None = None, topics: str | None = None,
+                        most_per_batch: int | None = None) -> DataFrame:
     """Message records as a stream, from the earliest offset.
 
     With Kafka servers, every topic matching ``topics`` (a subscribe pattern)
     is read as one stream; otherwise Parquet record files in ``source_dir``.
+    ``most_per_batch`` limits a micro-batch to so many records, or files.
     """
+    reader = spark.readStream
+    if most_per_batch:
+        reader = reader.option("maxOffsetsPerTrigger" if kafka_servers else "maxFilesPerTrigger", most_per_batch)
     if kafka_servers:
-        return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
+        return (reader.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
                 .option("subscribePattern", topics or CANDLE_TOPICS).option("startingOffsets", "earliest")
                 .load().select("key", "value", "topic", "partition", "offset", "timestamp"))
-    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(source_dir)
+    return reader.schema(MESSAGE_SCHEMA).parquet(source_dir)
 
 
 def append_replay_slice(messages: DataFrame, source_dir: str, first_minute: int | None = None,
@@ -151,12 +157,21 @@ class SignalSinks:
             batch.unpersist()
 
 
+def start_signal_stream(inputs: DataFrame, sinks: SignalSinks, checkpoint: str, bound_minutes: int | None = None,
+                        every: str | None = None) -> StreamingQuery:
+    """Start the signal stream: with ``every`` (such as ``"1 minute"``) it goes on until stopped.
+
+    Without it, the query ends after everything available now.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (signal_stream(inputs, bound_minutes).writeStream.foreachBatch(sinks)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
 def run_signal_stream(spark: SparkSession, inputs: DataFrame, sinks: SignalSinks, checkpoint: str,
                       bound_minutes: int | None = None) -> None:
     """Run the signal stream over everything available now, then stop."""
-    q = (signal_stream(inputs, bound_minutes).writeStream.foreachBatch(sinks)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    start_signal_stream(inputs, sinks, checkpoint, bound_minutes).awaitTermination()
 
 
 def read_emitted(spark: SparkSession, table_path: str) -> DataFrame:

@@ -329,17 +329,14 @@ def _as_output(symbol: str, df: pd.DataFrame, kind: str) -> pd.DataFrame:
     out = pd.DataFrame({"kind": kind, "stock_symbol": symbol,
                         "local_time": pd.to_datetime(df["t"].astype("int64"), unit="us"),
                         "seq": df["seq"].astype("int64")})
-    for name, _ in OUTPUT_FIELDS[4:]:
+    for name, kind_of in OUTPUT_FIELDS[4:]:
         if name in df.columns and name not in out.columns:
             out[name] = df[name].to_numpy()
         elif name not in out.columns:
-            out[name] = None
+            out[name] = pd.Series(np.nan if isinstance(kind_of, T.DoubleType) else None, index=out.index,
+                                  dtype="float64" if isinstance(kind_of, T.DoubleType) else "object")
     return out[[n for n, _ in OUTPUT_FIELDS]]
 
 
 def _signal_rows(symbol: str, df: pd.DataFrame) -> pd.DataFrame:
     return _as_output(symbol, df, "signal")
-
-
-def _late_rows(symbol: str, df: pd.DataFrame, b) -> pd.DataFrame:
-    return _as_output(symbol, df.assign(batch_id=int(b)), "too_late")

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from candela import jobs, stream_jobs
-from candela.plans import ingest
+from candela.plans import batch, ingest
 from candela.schemas import ARCHIVE_SCHEMA, MESSAGE_SCHEMA, RESPONSE_SCHEMA
+from candela.sinks import table
 from candela.sources.messages import parse_candles
 from candela.streaming import jobs as sj
 
@@ -82,3 +83,28 @@ def test_streams_keep_late_records_and_drop_late_copies(spark, scratch):
     assert sorted(map(tuple, classified)) == [(0, 1), (0, 2), (0, 3), (0, 4), (1, 1), (1, 2)]
     quarantined = spark.read.parquet(scratch + "/quarantine").select("offset", F.col("value").cast("string")).collect()
     assert list(map(tuple, quarantined)) == [(3, "no JSON")]
+
+
+def test_incremental_run_after_a_stop_between_its_appends(spark, scratch):
+    signals = batch.batch_signals(spark.createDataFrame([record(GOOD % i, i, i) for i in range(6)], MESSAGE_SCHEMA))
+    keys_path, table_path = scratch + "/keys", scratch + "/signals"
+    spark.createDataFrame([], "stock_symbol string, local_time timestamp_ntz, batch_id long, sent_at timestamp").write.parquet(keys_path)
+    # The stopped run got as far as the table, with four of the rows.
+    table.append_rows(table.table_rows(signals.filter(F.minute("local_time") < 4)), table_path)
+    assert jobs.run_incremental(spark, signals, keys_path, table_path).count() == 2
+    assert jobs.run_incremental(spark, signals, keys_path, table_path).count() == 0
+    assert table.read_signal_table(spark, table_path).count() == spark.read.parquet(keys_path).count() == 6
+
+
+def test_continuous_stream_in_small_batches(spark, scratch):
+    for i in range(3):
+        spark.createDataFrame([record(GOOD % i, i, i)], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(scratch + "/live")
+    inputs = sj.state_input(sj.read_message_stream(spark, scratch + "/live", most_per_batch=1))
+    query = sj.start_signal_stream(inputs, sj.SignalSinks(scratch + "/live_signals"), scratch + "/live_state", every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    emitted = sj.read_emitted(spark, scratch + "/live_signals").collect()
+    assert len(emitted) == 3 and len({r.batch_id for r in emitted}) == 3
