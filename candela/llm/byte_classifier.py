@@ -114,7 +114,11 @@ def fitted(labelled: DataFrame, seed: int = 0, sample_docs: int = SAMPLE_DOCS) -
 
     Rows without a label are left out. Without any rows, the network is an untrained one.
     """
-    sample = (labelled.filter("label is not null").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(sample_docs)
+    labelled = labelled.filter("label is not null")
+    # Tasks send on little more than the sample, however many of them there are.
+    draws, draw = 1 << 40, F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40))
+    low_enough = draws * (1.2 * sample_docs + 100) / max(1, labelled.count())
+    sample = (labelled.filter(draw < F.lit(float(low_enough))).orderBy(draw, "doc_id").limit(sample_docs)
               .select(F.coalesce("text", F.lit("")).alias("text"), "label").toPandas())
     network = ByteNetwork(seed)
     return network.fit([t.encode() for t in sample["text"]], sample["label"].to_numpy(np.float32), seed=seed) if len(sample) else network
