@@ -320,6 +320,11 @@ def symbol_volume_share(spark: SparkSession, d: str) -> DataFrame:
     return reports.symbol_volume_share(batch_signals(spark, d))
 
 
+def strategy_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """Positions traded by the signals over archive and messages."""
+    return reports.strategy_backtest(archive_plus_live_signals(spark, d))
+
+
 def latest_snapshot(spark: SparkSession, d: str) -> DataFrame:
     return reports.latest_snapshot(batch_signals(spark, d))
 
@@ -409,6 +414,13 @@ def lookback_requests(spark: SparkSession, d: str, now: int | None = None) -> Da
     return ingest.lookback_requests(markets, now)
 
 
+def gap_refetch_plan(spark: SparkSession, d: str, slice_s: int = 3600) -> DataFrame:
+    """History requests for the minutes that neither messages nor logged responses have."""
+    known = (message_candles(_messages(spark, d)).select(SYMBOL, TIME)
+             .unionByName(backfill_candles(spark, d).select(SYMBOL, TIME)))
+    return ingest.gap_requests(quality.gap_report(known), read_table(spark, d, "markets"), slice_s)
+
+
 def backfill_requests(spark: SparkSession, d: str, start: int | None = None, end: int | None = None,
                       slice_s: int = 3600) -> DataFrame:
     """Slices covering a range for every active market (default: the last 24 hours)."""

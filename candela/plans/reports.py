@@ -121,6 +121,22 @@ def signal_forward_returns(signals: DataFrame, h: int = 5) -> DataFrame:
             .select(SYMBOL, TIME, "signal", "close", "fwd_close", ret.alias("fwd_return")))
 
 
+def strategy_backtest(signals: DataFrame) -> DataFrame:
+    """The positions from buying at a symbol's first BUY and selling at the next SELL, with their returns.
+
+    Only rows with a finite close above 0 can trade. Further BUY rows don't add to a
+    position; one that is still open has no exit and no return. No fees, no short positions.
+    """
+    w = _by_symbol_in_time()
+    tradable = (F.col("close") > 0) & (F.col("close") < float("inf")) & F.col("signal").isin(BUY, SELL)
+    turns = (signals.filter(tradable).withColumn("_before", F.lag("signal").over(w))
+             .filter(~F.col("signal").eqNullSafe(F.col("_before"))))
+    out = turns.withColumns({"exit_time": F.lead(TIME).over(w), "exit_price": F.lead("close").over(w)})
+    return out.filter(F.col("signal") == BUY).select(
+        SYMBOL, F.col(TIME).alias("entry_time"), F.col("close").alias("entry_price"), "exit_time", "exit_price",
+        (F.col("exit_price") / F.col("close") - 1).alias("trade_return"))
+
+
 def market_breadth_by_minute(signals: DataFrame) -> DataFrame:
     return (signals.groupBy(TIME)
             .agg(F.count(F.lit(1)).alias("n_symbols"), *_signal_counts()))

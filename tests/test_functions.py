@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from candela.functions.routing import topic_name
 from candela.functions.timefmt import epoch_to_local_text, is_repeated_wall_clock, parse_wall_clock
-from candela.plans import ingest, quality
+from candela.plans import ingest, reports, quality
 from candela.schemas import MESSAGE_SCHEMA, RESPONSE_SCHEMA
 from candela.sources.messages import parse_candles
 
@@ -98,3 +98,27 @@ def test_backfill_requests_cover_range(spark):
     assert got == [(100, 3699), (3700, 7299)]
     look = ingest.lookback_requests(markets, 1000).collect()
     assert [(r.symbol, r.resolution, r.from_ts, r.to_ts) for r in look] == [("A", "1", 880, 1000)]
+
+
+def test_strategy_backtest_trades_each_turn_once(spark):
+    # Made-up signals; rows without a usable close can't trade.
+    series = [("SELL", 9.0), ("BUY", None), ("BUY", 10.0), ("HOLD", 3.0), ("BUY", 11.0), ("SELL", 0.0), ("SELL", float("nan")),
+              ("SELL", 12.0), ("SELL", 5.0), ("BUY", float("inf")), ("BUY", 4.0)]
+    rows = [("A", i, *x) for i, x in enumerate(series)] + [("B", 0, "SELL", 1.0)]
+    signals = spark.createDataFrame(rows, "stock_symbol string, m int, signal string, close double").withColumn(
+        "local_time", F.expr("timestamp_ntz'2022-09-01 10:00:00' + make_interval(0, 0, 0, 0, 0, m)"))
+    got = [(r.stock_symbol, r.entry_time.minute, r.entry_price, r.exit_time and r.exit_time.minute, r.exit_price)
+           for r in reports.strategy_backtest(signals).orderBy("entry_time").collect()]
+    assert got == [("A", 2, 10.0, 7, 12.0), ("A", 10, 4.0, None, None)]
+
+
+def test_gap_requests_are_cut_into_slices(spark):
+    gaps = spark.sql("""SELECT * FROM VALUES
+        ('AB', timestamp_ntz'2022-09-01 10:00:00', timestamp_ntz'2022-09-01 11:10:00'),
+        ('AB', timestamp_ntz'2022-09-21 22:58:00', timestamp_ntz'2022-09-21 23:00:00'),
+        ('OFF', timestamp_ntz'2022-09-01 10:00:00', timestamp_ntz'2022-09-01 11:00:00') AS t(stock_symbol, gap_start, gap_end)""")
+    markets = spark.createDataFrame([("AB", True), ("OFF", False)], "symbol string, active boolean")
+    got = [(r.from_ts, r.to_ts) for r in ingest.gap_requests(gaps, markets).orderBy("from_ts").collect()]
+    first = 1662010200  # 10:00 in Tehran, 05:30 UTC
+    second = 1663784880  # 22:58 in Tehran, 18:28 UTC; 23:00 comes twice that night
+    assert got == [(first + 60, first + 3659), (first + 3660, first + 4199), (second + 60, second + 119)]
