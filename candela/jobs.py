@@ -23,7 +23,7 @@ from candela.operators.series import HALO, NN_BEFORE, series_window
 from candela.plans import batch, ingest, quality, reports
 from candela.plans.batch import MESSAGE_ORDER
 from candela.schemas import SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
-from candela.session import apply_runtime_conf, checkpointed, ship_package, shared_dir
+from candela.session import apply_runtime_conf, checkpointed, read_written, shared_dir, ship_package, staged
 from candela.sinks import jdbc, table, topic
 from candela.sources.archive import archive_candles
 from candela.sources.messages import PARSE_CANDLES_SQL, message_candles, parse_candles
@@ -325,6 +325,42 @@ def strategy_backtest(spark: SparkSession, d: str) -> DataFrame:
     return reports.strategy_backtest(archive_plus_live_signals(spark, d))
 
 
+def strategy_parameter_search(spark: SparkSession, d: str, sma_ns: tuple[int, ...] = (5, 10, 20),
+                              spans: tuple[int, ...] = (10, 20, 50), rsi_ns: tuple[int, ...] = (10, 14, 20)) -> DataFrame:
+    """The indicator lengths whose signals would have earned most, per symbol."""
+    candles = batch.archive_then_live(_archive(spark, d), _messages(spark, d), run_dir(spark, "candles") + "/candles")
+    rows = batch.signals_by_lengths(candles, batch.BOTH_ORDER, list(sma_ns), list(spans), list(rsi_ns))
+    return reports.strategy_growth(staged(rows, "signals_by_lengths"))
+
+
+def full_history_rebuild(spark: SparkSession, d: str) -> DataFrame:
+    """The signal table from every source, with one valid candle per symbol and minute.
+
+    Rejected candidates are kept beside the table, with their source and reasons.
+    """
+    root = run_dir(spark, "full_history_rebuild")
+    return rebuild_history(_archive(spark, d), _messages(spark, d), ingest.backfill_candles(_responses(spark, d)),
+                           root + "/signals", root + "/rejected")
+
+
+def rebuild_history(archive: DataFrame, messages: DataFrame, backfill: DataFrame, table_path: str,
+                    rejected_path: str) -> DataFrame:
+    """Replace the signal table at ``table_path`` by signals over the best candles of all sources."""
+    candidates = staged(batch.candle_candidates(archive, messages, backfill), "candidates")
+    candidates.filter(F.size("reasons") > 0).drop("rank").write.mode("overwrite").parquet(rejected_path)
+    kept = staged(batch.rebuilt_history(candidates), "kept_candles")
+    rows = batch.with_signal(indicators_by_symbol(kept, SYMBOL, TIME, [SEQ]))
+    rows = rows.select(*[c for c in SIGNAL_COLUMNS if c != SEQ], "source", F.to_date(TIME).alias("day"))
+    rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(table_path)
+    return read_written(archive.sparkSession, table_path, rows.schema)
+
+
+def send_delay_by_hour(spark: SparkSession, d: str) -> DataFrame:
+    """How many symbol-minutes were sent in each hour, and their delay since the broker had them."""
+    candles = parse_candles(_messages(spark, d), dedup=False, carry=("timestamp",))
+    return reports.send_delay_by_hour(read_table(spark, d, "emitted_keys"), candles)
+
+
 def latest_snapshot(spark: SparkSession, d: str) -> DataFrame:
     return reports.latest_snapshot(batch_signals(spark, d))
 
@@ -340,7 +376,7 @@ def emitted_key_audit(spark: SparkSession, d: str) -> DataFrame:
 # --- data quality over messages ----------------------------------------------------------------
 
 def gap_report(spark: SparkSession, d: str) -> DataFrame:
-    return quality.gap_report(quality.distinct_candles(_messages(spark, d)))
+    return quality.gap_report(message_candles(_messages(spark, d)))
 
 
 def revision_report(spark: SparkSession, d: str) -> DataFrame:
@@ -348,11 +384,12 @@ def revision_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, d: str) -> DataFrame:
-    return quality.late_arrivals(quality.distinct_candles(_messages(spark, d)))
+    candles = message_candles(_messages(spark, d)).select("topic", "partition", SYMBOL, SEQ, TIME)
+    return quality.late_arrivals(staged(candles, "arrivals"))
 
 
 def wall_clock_collision_report(spark: SparkSession, d: str) -> DataFrame:
-    return quality.wall_clock_collisions(quality.distinct_candles(_messages(spark, d)))
+    return quality.wall_clock_collisions(message_candles(_messages(spark, d)))
 
 
 def symbol_variant_report(spark: SparkSession, d: str) -> DataFrame:

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.operators.indicators import indicators_by_symbol
-from candela.operators.series import RANK_IN_TIME, ROWS_IN_TIME
+from candela.operators.indicators import (add_ema, chunked_series, full_frame_mean, gain_of, indicators_by_symbol,
+                                          loss_of, plan_chunks, price_delta, relative_strength, rsi_of)
+from candela.operators.series import HALO, NN_BEFORE, RANK_IN_TIME, ROWS_IN_TIME, series_window
 from candela.operators.signals import trade_signal
+from candela.plans.ingest import BACKFILL_CANDLES_SQL
+from candela.plans.quality import reasons_sql, rule_reasons
 from candela.schemas import OHLCV, SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
 from candela.sources.archive import archive_candles
 from candela.sources.messages import PARSE_CANDLES_SQL, message_candles, parse_candles, usable_candles
@@ -110,7 +113,8 @@ SELECT * FROM ({indicator_sql("arch", "seq")})
 """
 
 # Reference SQL (DuckDB dialect) for archive_plus_live_signals.
-ARCHIVE_PLUS_LIVE_SIGNALS_SQL = f"""
+def archive_plus_live_sql(sma_n: int = 5, span: int = 10, rsi_n: int = 10) -> str:
+    return f"""
 WITH typed AS ({PARSE_CANDLES_SQL}),
 candles AS ({_USABLE_SQL}),
 arch AS ({ARCHIVE_CANDLES_SQL}),
@@ -119,12 +123,44 @@ series AS (
          open, high, low, close, volume FROM arch
   UNION ALL
   SELECT stock_symbol, local_time, 1 AS _src, seq, topic, "partition", open, high, low, close, volume FROM candles),
-ind AS ({indicator_sql("series", '_src, seq, topic, "partition"')}),
+ind AS ({indicator_sql("series", '_src, seq, topic, "partition"', sma_n, span, rsi_n)}),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY stock_symbol, local_time
                                         ORDER BY _src DESC, seq DESC, topic DESC, "partition" DESC) AS _rk FROM ind)
 SELECT {_SIGNAL_SELECT}, CASE WHEN _src = 0 THEN 'archive' ELSE 'message' END AS source FROM ranked WHERE _rk = 1
 """
 
+
+ARCHIVE_PLUS_LIVE_SIGNALS_SQL = archive_plus_live_sql()
+
+# Reference SQL (DuckDB dialect) for full_history_rebuild.
+FULL_HISTORY_REBUILD_SQL = f"""
+WITH typed AS ({PARSE_CANDLES_SQL}),
+candidates AS (
+  SELECT 1 AS rank, 'archive' AS source, stock_symbol, local_time, seq, open, high, low, close, volume FROM minute_candles
+  UNION ALL SELECT 2, 'message', stock_symbol, local_time, seq, open, high, low, close, volume FROM typed
+  UNION ALL SELECT 3, 'api', stock_symbol, local_time, epoch_s, open, high, low, close, volume FROM ({BACKFILL_CANDLES_SQL})),
+kept AS (
+  SELECT DISTINCT ON (stock_symbol, local_time) * FROM candidates
+  WHERE len({reasons_sql("coalesce(stock_symbol, '') = '' OR local_time IS NULL")}) = 0
+  ORDER BY stock_symbol, local_time, rank, seq DESC)
+SELECT * EXCLUDE (rank, seq), CAST(local_time AS DATE) AS day FROM ({indicator_sql("kept", "seq")})
+"""
+
+
+def strategy_growth_sql(sma_n: int, span: int, rsi_n: int) -> str:
+    """Reference SQL (DuckDB dialect) for one combination of strategy_parameter_search: symbols that trade."""
+    return f"""
+WITH trades AS (
+  SELECT stock_symbol, local_time, close, signal, lag(signal) OVER w AS before, lag(close) OVER w AS entry
+  FROM (SELECT *, lag(signal) OVER (PARTITION BY stock_symbol ORDER BY local_time) AS last_signal
+        FROM ({archive_plus_live_sql(sma_n, span, rsi_n)}) WHERE signal <> 'HOLD' AND close > 0 AND isfinite(close))
+  WHERE last_signal IS DISTINCT FROM signal
+  WINDOW w AS (PARTITION BY stock_symbol ORDER BY local_time))
+SELECT stock_symbol, count(*) AS n_trades, product(close / entry) AS growth
+FROM trades WHERE signal = 'SELL' AND before = 'BUY' GROUP BY stock_symbol
+"""
+
+
 # Reference SQL (DuckDB dialect) for incremental_signal_run's output rows.
 INCREMENTAL_SIGNAL_RUN_SQL = f"""
 SELECT * FROM ({BATCH_SIGNALS_SQL}) s
@@ -207,6 +243,45 @@ def archive_signal_rows(archive: DataFrame, chunk_rows: int | None = None) -> Da
     return with_signal(ind)
 
 
+#: Series order inside one minute over archive and messages.
+BOTH_ORDER = ["_src"] + MESSAGE_ORDER
+
+
+def archive_then_live(archive: DataFrame, messages: DataFrame, stage_path: str | None = None) -> DataFrame:
+    """Archive and message candles together, to be ordered by :data:`BOTH_ORDER`."""
+    arch = (archive_candles(archive, dedup=False)
+            .withColumns({"_src": F.lit(0), "topic": F.lit(None).cast("string"),
+                          "partition": F.lit(None).cast("int")}))
+    live = stage(message_candles(messages), stage_path).withColumn("_src", F.lit(1))
+    cols = [SYMBOL, TIME, *BOTH_ORDER, *OHLCV]
+    return arch.select(*cols).unionByName(live.select(*cols))
+
+
+def signals_by_lengths(candles: DataFrame, order: list[str], sma_ns: list[int], spans: list[int],
+                       rsi_ns: list[int]) -> DataFrame:
+    """The signals of every combination of indicator lengths, from one pass over the series.
+
+    One row per (symbol, minute), its last: ``stock_symbol, local_time, close`` and
+    ``signals``, an array of ``s, e, r, signal``.
+    """
+    size, halo = plan_chunks(sma_ns, spans, rsi_ns)
+    rows = chunked_series(candles, SYMBOL, TIME, order, "close", halo, size, copies_share=order)
+    close, w = F.col("close"), series_window(SYMBOL)
+    seen = F.col(NN_BEFORE) + close.isNotNull().cast("int")
+    rows = rows.withColumn("_delta", price_delta(close, w))
+    rows = rows.withColumns({"_gain": gain_of(F.col("_delta")), "_loss": loss_of(F.col("_delta"))})
+    rows = rows.withColumns({f"_sma{n}": full_frame_mean(close, n, w) for n in sma_ns}
+                            | {f"_rsi{n}": rsi_of(relative_strength(full_frame_mean(F.col("_gain"), n, w),
+                                                                    full_frame_mean(F.col("_loss"), n, w)))
+                               for n in rsi_ns})
+    for n in spans:
+        rows = add_ema(rows, "close", n, w, f"_ema{n}", seen)
+    signals = [F.struct(F.lit(s).alias("s"), F.lit(e).alias("e"), F.lit(r).alias("r"),
+                        trade_signal(F.col(f"_sma{s}"), F.col(f"_ema{e}"), F.col(f"_rsi{r}")).alias("signal"))
+               for s in sma_ns for e in spans for r in rsi_ns]
+    return last_per_time(rows.filter(~F.col(HALO))).select(SYMBOL, TIME, "close", F.array(*signals).alias("signals"))
+
+
 def archive_plus_live_signals(archive: DataFrame, messages: DataFrame,
                               chunk_rows: int | None = None, stage_path: str | None = None) -> DataFrame:
     """Signals over each symbol's archive rows followed by its message candles.
@@ -215,20 +290,38 @@ def archive_plus_live_signals(archive: DataFrame, messages: DataFrame,
     order. One row per (symbol, minute) over both sources: the last row of
     that minute in series order, tagged with its source.
     """
-    arch = (archive_candles(archive, dedup=False)
-            .withColumns({"_src": F.lit(0), "topic": F.lit(None).cast("string"),
-                          "partition": F.lit(None).cast("int")}))
-    live = stage(message_candles(messages), stage_path).withColumn("_src", F.lit(1))
-    cols = [SYMBOL, TIME, "_src", SEQ, "topic", "partition"] + OHLCV
-    both = arch.select(*cols).unionByName(live.select(*cols))
-    order = ["_src", SEQ, "topic", "partition"]
+    both = archive_then_live(archive, messages, stage_path)
     kw = {"chunk_rows": chunk_rows} if chunk_rows else {}
-    ind = with_signal(indicators_by_symbol(both, SYMBOL, TIME, order, copies_share=order, **kw))
+    ind = with_signal(indicators_by_symbol(both, SYMBOL, TIME, BOTH_ORDER, copies_share=BOTH_ORDER, **kw))
     out = last_per_time(ind).withColumn(
         "source", F.when(F.col("_src") == 0, F.lit("archive")).otherwise(F.lit("message")))
     return out.select(*SIGNAL_COLUMNS, "source")
 
 
+def candle_candidates(archive: DataFrame, messages: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Candles of all three sources with their ``source``, its ``rank``, and the ``reasons`` against them.
+
+    ``backfill`` is the candle table of the logged responses; its ``seq`` is the epoch second.
+    """
+    sources = [archive.select(SYMBOL, TIME, SEQ, *OHLCV, F.lit("archive").alias("source"), F.lit(3).alias("rank")),
+               parse_candles(messages, dedup=False).select(SYMBOL, TIME, SEQ, *OHLCV, F.lit("message").alias("source"),
+                                                           F.lit(2).alias("rank")),
+               backfill.select(SYMBOL, TIME, F.col("epoch_s").alias(SEQ), *OHLCV, F.lit("api").alias("source"),
+                               F.lit(1).alias("rank"))]
+    missing = F.coalesce(F.col(SYMBOL), F.lit("")).eqNullSafe("") | F.col(TIME).isNull()
+    rules = F.array_compact(F.array(*rule_reasons(missing, *[F.col(c) for c in OHLCV])))
+    return sources[0].unionByName(sources[1]).unionByName(sources[2]).withColumn("reasons", rules)
+
+
+def rebuilt_history(candidates: DataFrame) -> DataFrame:
+    """The best valid candle of each symbol and minute: from the archive, else a message, else a response.
+
+    Of one source, the latest counts. The choice is merged map-side before the shuffle.
+    """
+    best = F.max(F.struct("rank", SEQ, *OHLCV, "source")).alias("best")
+    return candidates.filter(F.size("reasons") == 0).groupBy(SYMBOL, TIME).agg(best).select(SYMBOL, TIME, "best.*")
+
+
 def new_rows(signals: DataFrame, emitted_keys: DataFrame) -> DataFrame:
     """Signal rows whose (symbol, minute) is not among the emitted keys (exact match)."""
     keys = emitted_keys.select(SYMBOL, TIME)

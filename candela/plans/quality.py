@@ -9,7 +9,7 @@ from candela.functions.routing import topic_name
 from candela.functions.timefmt import DEFAULT_ZONE, is_repeated_wall_clock
 from candela.schemas import OHLCV, SEQ, SYMBOL, TIME
 from candela.sources.archive import archive_candles
-from candela.sources.messages import (RECORD_ID, dedup_records, parse_candles, parsed_payload,
+from candela.sources.messages import (RECORD_ID, parse_candles, parsed_payload,
                                       payload_fields, payload_is_object, usable_candles, one_row)
 
 # Reference SQL (DuckDB dialect) for latest_per_key: the greatest-seq archive row per key.
@@ -87,7 +87,7 @@ GROUP BY stock_symbol, local_time
 """
 
 
-def _reasons_sql(key_missing: str) -> str:
+def reasons_sql(key_missing: str) -> str:
     fin = " AND ".join(f"{c} IS NOT NULL AND isfinite({c})" for c in ("open", "high", "low", "close"))
     bad_price = " OR ".join(f"NOT coalesce({c} > 0 AND isfinite({c}), false)" for c in ("open", "high", "low", "close"))
     return f"""list_filter([
@@ -99,7 +99,7 @@ def _reasons_sql(key_missing: str) -> str:
 
 VALIDATE_CANDLES_FULL_SQL = f"""
 SELECT seq, stock_symbol, local_time, len(reasons) = 0 AS valid, reasons
-FROM (SELECT *, {_reasons_sql("stock_symbol IS NULL OR local_time IS NULL")} AS reasons
+FROM (SELECT *, {reasons_sql("stock_symbol IS NULL OR local_time IS NULL")} AS reasons
       FROM (SELECT DISTINCT ON (seq) * FROM minute_candles))
 """
 
@@ -118,7 +118,7 @@ WITH records AS (
 checked AS (
   SELECT r.topic, r."partition", r."offset",
          CASE WHEN NOT r.is_object THEN ['unparseable']
-              ELSE {_reasons_sql("p.stock_symbol IS NULL OR p.stock_symbol = '' OR p.local_time IS NULL")} END
+              ELSE {reasons_sql("p.stock_symbol IS NULL OR p.stock_symbol = '' OR p.local_time IS NULL")} END
            AS reasons
   FROM records r JOIN parsed p ON p.topic = r.topic AND p."partition" = r."partition" AND p.seq = r."offset")
 SELECT topic, "partition", "offset", len(reasons) = 0 AS valid, reasons FROM checked
@@ -188,9 +188,10 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
     ``unparseable`` alone when the value is NULL, not valid JSON or not a JSON
     object; otherwise the price rules over the parsed fields, with an empty
-    symbol counted as missing.
+    symbol counted as missing. Only invalid records keep their raw key and value, so
+    that the payloads of the others aren't shuffled.
     """
-    rows = dedup_records(messages).withColumn("_payload", parsed_payload(F.col("value")))
+    rows = messages.withColumn("_payload", parsed_payload(F.col("value")))
     parsed = rows.select(*RECORD_ID, "key", "value", "timestamp",
                          payload_is_object(F.col("value")).alias("_obj"),
                          one_row(payload_fields(F.col("_payload"), F.col("value"))))
@@ -198,8 +199,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     missing = sym.isNull() | (sym == "") | F.col(TIME).isNull()
     rules = F.array_compact(F.array(*rule_reasons(missing, *[F.col(c) for c in OHLCV])))
     reasons = F.when(~F.col("_obj"), F.array(F.lit("unparseable"))).otherwise(rules)
-    return (parsed.withColumn("reasons", reasons)
-            .withColumn("valid", F.size("reasons") == 0).drop("_obj"))
+    classified = parsed.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0).drop("_obj")
+    raw = {c: F.when(~F.col("valid"), F.col(c)) for c in ("key", "value")}
+    return classified.withColumns(raw).dropDuplicates(RECORD_ID)
 
 
 def message_quarantine(classified: DataFrame) -> DataFrame:
@@ -226,13 +228,14 @@ def revision_report(candles: DataFrame) -> DataFrame:
 
 
 def late_arrivals(candles: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
-    """Rows that arrived after a newer minute of the same symbol.
+    """Rows that arrived after a newer minute of the same symbol, each record once.
 
     ``max_seen`` is the greatest time among the symbol's rows with a smaller
     seq: a running maximum in seq order, computed in two levels so a busy
     symbol is not one task. Rows are bucketed by seq; each bucket's maximum
     and the running maximum over earlier buckets (one row per bucket) are
-    joined back, and the rest is a running maximum within the bucket.
+    joined back, and the rest is a running maximum within the bucket. Copies of a
+    record don't change it, so only those among the late rows are dropped.
     """
     bucket = F.floor(F.col(SEQ) / seq_bucket)
     rows = candles.withColumn("_b", bucket)
@@ -242,7 +245,8 @@ def late_arrivals(candles: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame
     within = Window.partitionBy(SYMBOL, "_b").orderBy(SEQ).rangeBetween(Window.unboundedPreceding, -1)
     out = rows.join(prior, [SYMBOL, "_b"]).withColumn("_within", F.max(TIME).over(within))
     max_seen = F.greatest(F.col("_prior"), F.col("_within"))
-    out = out.withColumn("max_seen", max_seen).filter(F.col(TIME) < F.col("max_seen"))
+    out = (out.withColumn("max_seen", max_seen).filter(F.col(TIME) < F.col("max_seen"))
+           .dropDuplicates(["topic", "partition", SEQ]))
     return out.select(SYMBOL, SEQ, TIME, "max_seen",
                       F.timestamp_diff("MINUTE", F.col(TIME), F.col("max_seen")).cast("long")
                       .alias("lateness_minutes"))
@@ -250,7 +254,7 @@ def late_arrivals(candles: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame
 
 def wall_clock_collisions(candles: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Symbol-minutes whose wall-clock time occurs twice in ``zone``."""
-    hit = candles.filter(is_repeated_wall_clock(F.col(TIME), zone))
+    hit = candles.filter(is_repeated_wall_clock(F.col(TIME), zone)).dropDuplicates(["topic", "partition", SEQ])
     return (hit.groupBy(SYMBOL, TIME)
             .agg(F.count(F.lit(1)).alias("n_rows"), F.min(SEQ).alias("first_seq"), F.max(SEQ).alias("last_seq")))
 

@@ -83,8 +83,8 @@ def signal_alerts(signals: DataFrame) -> DataFrame:
             .select(SYMBOL, TIME, "signal", "close", "RSI_10"))
 
 
-def _by_symbol_in_time() -> Window:
-    return Window.partitionBy(SYMBOL).orderBy(TIME)
+def _by_symbol_in_time(also: tuple[str, ...] = ()) -> Window:
+    return Window.partitionBy(SYMBOL, *also).orderBy(TIME)
 
 
 def signal_change_alerts(signals: DataFrame) -> DataFrame:
@@ -121,22 +121,66 @@ def signal_forward_returns(signals: DataFrame, h: int = 5) -> DataFrame:
             .select(SYMBOL, TIME, "signal", "close", "fwd_close", ret.alias("fwd_return")))
 
 
-def strategy_backtest(signals: DataFrame) -> DataFrame:
+def strategy_backtest(signals: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """The positions from buying at a symbol's first BUY and selling at the next SELL, with their returns.
 
     Only rows with a finite close above 0 can trade. Further BUY rows don't add to a
     position; one that is still open has no exit and no return. No fees, no short positions.
+    ``also`` names columns that tell apart several strategies for a symbol.
     """
-    w = _by_symbol_in_time()
+    w = _by_symbol_in_time(also)
     tradable = (F.col("close") > 0) & (F.col("close") < float("inf")) & F.col("signal").isin(BUY, SELL)
     turns = (signals.filter(tradable).withColumn("_before", F.lag("signal").over(w))
              .filter(~F.col("signal").eqNullSafe(F.col("_before"))))
     out = turns.withColumns({"exit_time": F.lead(TIME).over(w), "exit_price": F.lead("close").over(w)})
     return out.filter(F.col("signal") == BUY).select(
-        SYMBOL, F.col(TIME).alias("entry_time"), F.col("close").alias("entry_price"), "exit_time", "exit_price",
+        SYMBOL, *also, F.col(TIME).alias("entry_time"), F.col("close").alias("entry_price"), "exit_time", "exit_price",
         (F.col("exit_price") / F.col("close") - 1).alias("trade_return"))
 
 
+def strategy_growth(rows: DataFrame) -> DataFrame:
+    """What each combination of indicator lengths would have earned for each symbol, and which is best.
+
+    ``rows`` has the ``signals`` of all combinations for each symbol and minute. Growth is the
+    product of exit by entry price over the closed positions, 1 without any.
+    """
+    lengths = ("s", "e", "r")
+    each = rows.select(SYMBOL, TIME, "close", F.inline("signals"))
+    closed = (strategy_backtest(each, lengths).filter("exit_price is not null").groupBy(SYMBOL, *lengths)
+              .agg(F.count("*").alias("n_trades"), F.product(F.col("exit_price") / F.col("entry_price")).alias("growth")))
+    all_of_them = (rows.groupBy(SYMBOL).agg(F.first("signals").alias("signals"))
+                   .select(SYMBOL, F.inline("signals")).drop("signal"))
+    out = all_of_them.join(closed, [SYMBOL, *lengths], "left").na.fill({"n_trades": 0, "growth": 1.0})
+    greatest = F.max("growth").over(Window.partitionBy(SYMBOL))
+    return out.withColumn("best", F.col("growth") >= greatest * (1 - 1e-9))
+
+
+def send_delay_by_hour(emitted_keys: DataFrame, candles: DataFrame) -> DataFrame:
+    """Symbol-minutes first sent in each UTC hour, and how long they took from the broker.
+
+    ``candles`` are parsed messages with their broker ``timestamp``; the first one of a
+    symbol-minute counts. A quantile is the least delay that at least that share of the
+    hour's delays doesn't exceed, found from counts of equal delays.
+    """
+    sent = emitted_keys.groupBy(SYMBOL, TIME).agg(F.min("sent_at").alias("sent")).filter("sent is not null")
+    received = candles.groupBy(SYMBOL, TIME).agg(F.min("timestamp").alias("received"))
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("sent") / 3_600_000_000) * 3600)
+    delays = (sent.join(received, [SYMBOL, TIME], "left")
+              .select(hour.alias("hour"), (F.unix_micros("sent") - F.unix_micros("received")).alias("delay"))
+              .groupBy("hour", "delay").agg(F.count("*").alias("n")))
+    by_hour = Window.partitionBy("hour")
+    known = F.when(F.col("delay").isNotNull(), F.col("n"))
+    upto = F.sum(known).over(by_hour.orderBy("delay").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = delays.withColumns({"upto": upto, "all": F.sum(known).over(by_hour)})
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("all") * percent, F.col("delay"))) / 1e6
+
+    return ranked.groupBy("hour").agg(
+        F.sum("n").alias("n_keys"), F.coalesce(F.sum(F.when(F.col("delay").isNull(), F.col("n"))), F.lit(0)).alias("n_unmatched"),
+        quantile(50).alias("p50_s"), quantile(95).alias("p95_s"), (F.max("delay") / 1e6).alias("max_s"))
+
+
 def market_breadth_by_minute(signals: DataFrame) -> DataFrame:
     return (signals.groupBy(TIME)
             .agg(F.count(F.lit(1)).alias("n_symbols"), *_signal_counts()))
@@ -187,6 +231,16 @@ def emitted_key_audit(emitted_keys: DataFrame, signals: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the reports above. Each reads the signal rows
 # as a view named ``signals`` (see :func:`over_signals`).
+SEND_DELAY_BY_HOUR_SQL = """
+WITH sent AS (SELECT stock_symbol, local_time, min(sent_at) AS sent FROM emitted_keys GROUP BY ALL),
+received AS (SELECT stock_symbol, local_time, min("timestamp") AS received
+             FROM parsed JOIN candle_messages m USING (topic, "partition") WHERE m."offset" = seq GROUP BY ALL),
+delays AS (SELECT epoch_us(sent) // 3600000000 AS h, (epoch_us(sent) - epoch_us(received)) / 1e6 AS delay
+           FROM sent LEFT JOIN received USING (stock_symbol, local_time))
+SELECT make_timestamp(h * 3600000000) AS hour, count(*) AS n_keys, count(*) FILTER (WHERE delay IS NULL) AS n_unmatched,
+       quantile_disc(delay, 0.5) AS p50_s, quantile_disc(delay, 0.95) AS p95_s, max(delay) AS max_s
+FROM delays GROUP BY h
+"""
 _SUMMARY_BODY = """
 SELECT stock_symbol, {period} AS {name},
        arg_min(open, local_time) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,

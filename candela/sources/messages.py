@@ -142,17 +142,19 @@ def payload_fields(parsed: Column, value: Column) -> list[Column]:
     return fields
 
 
-def parse_candles(messages: DataFrame, dedup: bool = True) -> DataFrame:
+def parse_candles(messages: DataFrame, dedup: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed candle rows that keep topic, partition and arrival order.
 
     One row per distinct record (when ``dedup``), with ``seq`` = offset.
-    Rows are kept whatever is NULL; see :func:`payload_fields`.
+    Rows are kept whatever is NULL; see :func:`payload_fields`. ``carry`` names
+    further columns of the messages to keep. Copies are dropped after the parse, so
+    that typed fields are shuffled and not payloads.
     """
-    src = dedup_records(messages) if dedup else messages
-    with_payload = src.select("topic", "partition", F.col("offset").alias(SEQ), "value",
-                              parsed_payload(F.col("value")).alias("_payload"))
-    return with_payload.select("topic", "partition", SEQ,
-                               one_row(payload_fields(F.col("_payload"), F.col("value"))))
+    with_payload = messages.select("topic", "partition", F.col("offset").alias(SEQ), "value", *carry,
+                                   parsed_payload(F.col("value")).alias("_payload"))
+    parsed = with_payload.select("topic", "partition", SEQ, *carry,
+                                 one_row(payload_fields(F.col("_payload"), F.col("value"))))
+    return parsed.dropDuplicates(["topic", "partition", SEQ]) if dedup else parsed
 
 
 def one_row(fields: list[Column]) -> Column:

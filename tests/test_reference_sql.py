@@ -330,3 +330,37 @@ def test_day_read_prunes_partitions(spark, data_dir, scratch):
     day = stored.agg({"day": "min"}).first()[0]
     plan = table.read_signal_table(spark, path, day)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "day" in plan.split("PartitionFilters")[1][:200]
+
+
+def test_full_history_rebuild(spark, sf):
+    from candela.plans import batch
+    got = jobs.full_history_rebuild(spark, sf)
+    key = ["stock_symbol", "local_time"]
+    _compare([r.asDict() for r in got.collect()], _duck(sf, batch.FULL_HISTORY_REBUILD_SQL), key,
+             [c for c in got.columns if c not in key])
+
+
+def test_send_delay_by_hour(spark, sf):
+    from candela.plans import reports
+    from candela.sources.messages import PARSE_CANDLES_SQL
+    got = jobs.send_delay_by_hour(spark, sf)
+    _compare([r.asDict() for r in got.collect()],
+             _duck(sf, quality.over_parsed(PARSE_CANDLES_SQL, reports.SEND_DELAY_BY_HOUR_SQL)), ["hour"],
+             ["n_keys", "n_unmatched", "p50_s", "p95_s", "max_s"])
+
+
+def test_strategy_parameter_search(spark, sf):
+    from candela.plans import batch
+    rows = [r.asDict() for r in jobs.strategy_parameter_search(spark, sf).collect()]
+    by_symbol = {}
+    for r in rows:
+        by_symbol.setdefault(r["stock_symbol"], []).append(r)
+    for own in by_symbol.values():
+        assert len(own) == 27
+        greatest = max(r["growth"] for r in own)
+        assert all(r["best"] == math.isclose(r["growth"], greatest, rel_tol=1e-9) for r in own)
+    for lengths in ((5, 10, 10), (20, 10, 14)):
+        some = [r for r in rows if (r["s"], r["e"], r["r"]) == lengths]
+        assert all(r["growth"] == 1 for r in some if not r["n_trades"])
+        _compare([r for r in some if r["n_trades"]], _duck(sf, batch.strategy_growth_sql(*lengths)), ["stock_symbol"],
+                 ["n_trades", "growth"])

@@ -33,7 +33,8 @@ def empty_tables(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     jobs.batch_signal_job, jobs.dedup_first_signals, jobs.signal_table_write, jobs.signals_for_day,
-    jobs.incremental_signal_run, jobs.backfill_candles, stream_jobs.stream_signal_job, stream_jobs.land_candle_messages,
+    jobs.incremental_signal_run, jobs.backfill_candles, jobs.strategy_parameter_search, jobs.full_history_rebuild,
+    jobs.send_delay_by_hour, stream_jobs.stream_signal_job, stream_jobs.land_candle_messages,
     stream_jobs.stream_validation_quarantine, stream_jobs.stream_latest_snapshot, stream_jobs.stream_signal_alerts,
     stream_jobs.stream_symbol_summary], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, empty_tables, job):
