@@ -509,7 +509,7 @@ def signal_jdbc_export(spark: SparkSession, d: str, url: str | None = None,
     rows = table.table_rows(batch_signals(spark, d)).select(
         *[c for c in SIGNAL_COLUMNS if c != SEQ])
     jdbc.append_atomic(rows, url, table_name)
-    return jdbc.read_table(spark, url, table_name)
+    return jdbc.read_table(spark, url, table_name, split_on=TIME)
 
 
 

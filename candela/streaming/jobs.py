@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candela.schemas import EMITTED_SCHEMA, MESSAGE_SCHEMA, OHLCV, SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
 from candela.session import read_written, ship_package
+from candela.sinks import jdbc
 from candela.sinks import table as table_sink
 from candela.sinks import topic as topic_sink
 from candela.sources.archive import nan_to_null
@@ -130,8 +131,6 @@ class SignalSinks:
     topic_name: str = "signals_topic"
     late_path: str | None = None
     extra: list[Callable[[DataFrame, int], None]] = field(default_factory=list)
-    # Epoch in which to stop after the table write (used to exercise recovery).
-    fail_on_epoch: int | None = None
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
@@ -144,9 +143,6 @@ class SignalSinks:
             rows = table_sink.table_rows(signals, extra=["batch_id", "previous_signal"]).withColumn(
                 "epoch", F.lit(epoch_id).cast("long"))
             table_sink.write_days(rows, self.table_path, ["day", "epoch"])
-            if self.fail_on_epoch == epoch_id:
-                # Stop after the table write of this epoch has landed, as a crash would.
-                raise RuntimeError(f"sink stopped in epoch {epoch_id}")
             if self.late_path:
                 late = batch.filter(F.col("kind") == "too_late").select(SYMBOL, TIME, SEQ, "batch_id")
                 late.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").option(
@@ -236,6 +232,20 @@ def alert_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def jdbc_appender(url: str, table: str, properties: dict | None = None) -> Callable[[DataFrame, int], None]:
+    """Append each batch's rows to a relational table, in one transaction; a batch that runs again adds only what is missing.
+
+    The table must exist (:func:`candela.sinks.jdbc.create_table`).
+    """
+    columns = [c for c in SIGNAL_COLUMNS if c != SEQ]
+
+    def write(signals: DataFrame, epoch_id: int) -> None:
+        rows = table_sink.table_rows(signals).select(*columns)
+        jdbc.append_atomic(jdbc.missing_rows(rows, url, table, SYMBOL, TIME, properties), url, table, properties)
+
+    return write
+
+
 SUMMARY_SCHEMA = (f"{SYMBOL} string, hour timestamp_ntz, open double, _open_t timestamp_ntz, high double, low double, "
                   "close double, _close_t timestamp_ntz, volume double, _first_close double, "
                   "_first_close_t timestamp_ntz, n_candles long, n_buy long, n_sell long, n_hold long, version long")

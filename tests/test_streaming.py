@@ -1,8 +1,11 @@
 import datetime as dt
 import json
+import math
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from candela import stream_jobs
 from candela.schemas import MESSAGE_SCHEMA
 from candela.sinks.topic import TopicSink
 from candela.streaming import jobs as sj
@@ -138,3 +141,27 @@ def test_single_pass_emission_matches_replaying_every_batch():
         for a, e in ((r.EMA_10, ema), (r.RSI_10, rsi), (r.SMA_5, sma)):
             assert (np.isnan(a) and np.isnan(e)) or abs(a - e) <= 1e-9 * max(1.0, abs(e)), (t, a, e)
         assert r.signal == sig
+
+
+def _assert_same_rows(got, expected, columns):
+    got, expected = ({(r.stock_symbol, r.local_time): r for r in rows} for rows in (got, expected))
+    assert got.keys() == expected.keys()
+    for key, row in got.items():
+        for c in columns:
+            a, b = row[c], expected[key][c]
+            assert a == b or math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9), (key, c, a, b)
+
+
+def test_stream_outputs_agree_with_emitted_rows(spark, data_dir):
+    """Restarts, the relational table and the snapshot all hold the rows that one run emits, each once."""
+    tables = data_dir + "/sf0.001"
+    emitted = stream_jobs.stream_signal_job(spark, tables).collect()
+    newest = {}
+    for r in sorted(emitted, key=lambda r: r.local_time):
+        newest[r.stock_symbol] = r
+    for job, expected, width in ((stream_jobs.stream_restart_recovery, emitted, 19), (stream_jobs.stream_signal_jdbc, emitted, 17),
+                                 (stream_jobs.stream_latest_snapshot, newest.values(), 19)):
+        got = job(spark, tables)
+        rows = got.collect()
+        assert len(got.columns) == width and len(rows) == len(expected)
+        _assert_same_rows(rows, expected, got.columns)
