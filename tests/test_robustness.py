@@ -36,7 +36,7 @@ def empty_tables(spark, tmp_path_factory):
     jobs.incremental_signal_run, jobs.backfill_candles, jobs.strategy_parameter_search, jobs.full_history_rebuild,
     jobs.send_delay_by_hour, stream_jobs.stream_signal_job, stream_jobs.land_candle_messages,
     stream_jobs.stream_validation_quarantine, stream_jobs.stream_latest_snapshot, stream_jobs.stream_signal_alerts,
-    stream_jobs.stream_symbol_summary], ids=lambda job: job.__name__)
+    stream_jobs.stream_symbol_summary, stream_jobs.stream_signal_jdbc], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, empty_tables, job):
     result = job(spark, empty_tables)
     assert result.count() == 0 and len(result.columns) > 4
