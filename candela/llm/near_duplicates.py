@@ -11,7 +11,9 @@ Equal texts are one class from the start, and only one of them goes on. Coordina
 are joined in bands. In each bucket all documents are compared with one of them,
 exactly, by their shingles, and those unlike it with their neighbours in the order of the
 distance from it. So a bucket costs two or three comparisons for each document, not one for
-each pair; a pair that one bucket doesn't compare has the other bands to be found in. Classes are the connected components of the documents found alike.
+each pair. Documents that share a bucket and still are in different classes are then joined
+on their rarest shingles, of which similar documents must have one in common. Classes are
+the connected components of the documents found alike.
 """
 
 from __future__ import annotations
@@ -122,7 +124,8 @@ def bucket_links(entries: DataFrame, units: DataFrame, similarity: float) -> Dat
     The members of a bucket are first compared with its hub: the document that meets
     most others in all buckets, such as the original of many changed copies. Those unlike the
     hub are then compared with their neighbours in the order of the distance from it, since
-    documents that are alike are about as far from any third one.
+    documents that are alike are about as far from any third one. That leaves few
+    documents that share a bucket but no class; :func:`remaining_links` finds all links between them.
     """
     far = 1 - similarity + 1e-9
     sizes = entries.groupBy("band").agg(F.count("*").alias("n"))
@@ -136,7 +139,36 @@ def bucket_links(entries: DataFrame, units: DataFrame, similarity: float) -> Dat
     neighbours = (placed.withColumn("next", following).filter(F.greatest("distance", "next.distance") > far)
                   .select(F.least("id", "next.id").alias("a"), F.greatest("id", "next.id").alias("b")).distinct())
     beside = distances(neighbours.filter("a is not null and a <> b"), units)
-    return by_hub.unionByName(beside).filter(F.col("distance") <= far).select("a", "b")
+    links = staged(by_hub.unionByName(beside).filter(F.col("distance") <= far).select("a", "b"), "near_links")
+    members = entries.select("id", "band").union(entries.select("hub", "band").distinct())
+    return links.unionByName(remaining_links(members, links, units, similarity))
+
+
+def remaining_links(members: DataFrame, links: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` between similar documents that share a bucket (``id, band``) but that ``links`` don't connect.
+
+    Two sets of n and m shingles with the similarity s have at least s * n in common. So in
+    any order of all shingles, each has one of the common ones among its first
+    n - s * n + 1. With the rarest first, few documents meet that aren't alike.
+    """
+    roots = connected_components(links).select(F.col("node").alias("id"), "root")
+    classed = members.join(roots, "id", "left").select("id", "band", F.coalesce("root", "id").alias("class"))
+    mixed_bands = classed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low <> high")
+    left = staged(classed.join(mixed_bands.select("band"), "band").select("id", "class").distinct(), "unlinked")
+    shingle = (units.dropDuplicates(["id"]).join(left, "id")
+               .select("id", "class", F.size("units").alias("n"), F.explode("units").alias("unit")))
+    counts = shingle.groupBy("unit").agg(F.count("*").alias("seen"))
+    rarest = F.row_number().over(Window.partitionBy("id").orderBy("seen", "unit"))
+    first = staged(shingle.join(counts, "unit").withColumn("nth", rarest)
+                   .filter(F.col("nth") <= F.col("n") - F.ceil(F.col("n") * similarity - 1e-6) + 1)
+                   .filter("seen > 1").select("unit", "class", "id", "n"), "rare_shingles")
+    # Classes meet, not documents, so that a large class isn't joined with itself.
+    others = first.groupBy("unit", F.col("class").alias("other")).agg(F.collect_set(F.struct("id", "n")).alias("of_other"))
+    pairs = (first.join(others, "unit").filter("class < other")
+             .select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.explode("of_other").alias("b"))
+             .filter(F.least("n_a", "b.n") >= F.greatest("n_a", "b.n") * similarity - 1e-6)
+             .select("a", F.col("b.id").alias("b")).distinct())
+    return distances(pairs, units).filter(F.col("distance") <= 1 - similarity + 1e-9).select("a", "b")
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id",
