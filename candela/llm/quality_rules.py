@@ -33,10 +33,12 @@ from candela.session import discard, ship_package, staged
 ORDER = 4
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Half the width of a language's band, in quartile distances beyond its quartiles.
-BAND_WIDTH = 5.0
+#: How far a language's band reaches below and above its quartiles, in quartile distances. On labelled documents,
+#: a narrower band rejects about as many more good ones as bad ones.
+BAND_BELOW = 2.5
+BAND_ABOVE = 2.25
 #: The least distance of the band's ends from the quartiles, in log perplexity.
-LEAST_MARGIN = 0.1
+LEAST_MARGIN = 0.05
 
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -174,9 +176,9 @@ def judged(docs: DataFrame, carry: list[str], text: str = "text", lang: str = "l
     low, high = free_name(docs.columns, "band_low"), free_name(docs.columns, "band_high")
     quartiles = (scored.filter(~failed).groupBy(language.alias(key))
                  .agg(F.percentile_approx(m.log_perplexity, [0.25, 0.75], 10000).alias("q")))
-    margin = F.greatest(BAND_WIDTH * (F.col("q")[1] - F.col("q")[0]), F.lit(LEAST_MARGIN))
+    below, above = (F.greatest(width * (F.col("q")[1] - F.col("q")[0]), F.lit(LEAST_MARGIN)) for width in (BAND_BELOW, BAND_ABOVE))
     # Staged, so that Spark knows how small the table is when it chooses the join.
-    bands = staged(quartiles.select(key, (F.col("q")[0] - margin).alias(low), (F.col("q")[1] + margin).alias(high))
+    bands = staged(quartiles.select(key, (F.col("q")[0] - below).alias(low), (F.col("q")[1] + above).alias(high))
                    .coalesce(1), "bands")
     inside = F.coalesce(m.log_perplexity.between(F.col(low), F.col(high)), F.lit(False))
     verdict = m.withField("base_failed", failed).withField("kept", ~failed & inside)
