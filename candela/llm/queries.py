@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.jobs import read_table
-from candela.llm import (byte_classifier, license_scan, mixing, near_duplicates, packing, quality_rules,
-                         repeated_passages, sharding, token_counts, vector_search)
+from candela.llm import (byte_classifier, centroid_clustering, dataset_manifest, fingerprint_index, license_scan, mixing,
+                         near_duplicates, packing, quality_rules, repeated_passages, sharding, token_counts, vector_search)
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +87,31 @@ def quality_scores(spark: SparkSession, tables_dir: str, threshold: float = 0.7)
     found = byte_classifier.scored(docs.select("doc_id", "text"), byte_classifier.fitted(labelled), ["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "score",
                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str, clusters: int = 16, rounds: int = 3) -> DataFrame:
+    """The cluster of each vector, its squared distance from the centroid, and how tight the clusters are."""
+    return centroid_clustering.clustered(read_table(spark, tables_dir, "embeddings"), clusters, rounds).withColumnRenamed("id", "vec_id")
+
+
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document, and the smallest id that a chain of similar ones leads to."""
+    found = fingerprint_index.similar_components(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The digests that prove each document's part in the dataset, tried on texts of which a fifth were altered.
+
+    An altered text has its capital letters A to Z lower-cased; the proof must fail just where that changes it.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = dataset_manifest.leaf_digest(*[F.col(c) for c in fields[:-1]], F.translate("text", capitals, capitals.lower()))
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = dataset_manifest.manifest(docs.withColumn("altered", F.when(chosen, altered)), fields, carry=["altered"])
+    root = dataset_manifest.folded(F.coalesce("row.altered", "leaf"), F.col("path"))
+    return found.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root",
+                        dataset_manifest.proof_digest(F.col("path")).alias("proof_sha256"), root.alias("folded_root")
+                        ).withColumn("verified", F.col("folded_root") == F.col("root"))
