@@ -145,29 +145,36 @@ def bucket_links(entries: DataFrame, units: DataFrame, similarity: float) -> Dat
 
 
 def remaining_links(members: DataFrame, links: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` between similar documents that share a bucket (``id, band``) but that ``links`` don't connect.
-
-    Two sets of n and m shingles with the similarity s have at least s * n in common. So in
-    any order of all shingles, each has one of the common ones among its first
-    n - s * n + 1. With the rarest first, few documents meet that aren't alike.
-    """
+    """Links ``a, b`` between similar documents that share a bucket (``id, band``) but that ``links`` don't connect."""
     roots = connected_components(links).select(F.col("node").alias("id"), "root")
     classed = members.join(roots, "id", "left").select("id", "band", F.coalesce("root", "id").alias("class"))
     mixed_bands = classed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low <> high")
     left = staged(classed.join(mixed_bands.select("band"), "band").select("id", "class").distinct(), "unlinked")
-    shingle = (units.dropDuplicates(["id"]).join(left, "id")
+    return links_between(left, units, similarity)
+
+
+def links_between(classed: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
+    """All links ``a, b`` between similar documents of different classes; ``classed`` has ``id, class``.
+
+    Two documents of n and m shingles with the similarity s have at least s / (1 + s) * (n + m) in common. So
+    in any order of all shingles, their first common one has enough others behind it in both. That leaves
+    the first 1 - s of the longer document to look at and still less of the shorter one. With the
+    rarest shingles first, a document that differs from a shared template by too many shingles of its own meets no other there.
+    """
+    shingle = (units.dropDuplicates(["id"]).join(classed, "id")
                .select("id", "class", F.size("units").alias("n"), F.explode("units").alias("unit")))
     counts = shingle.groupBy("unit").agg(F.count("*").alias("seen"))
     rarest = F.row_number().over(Window.partitionBy("id").orderBy("seen", "unit"))
-    first = staged(shingle.join(counts, "unit").withColumn("nth", rarest)
-                   .filter(F.col("nth") <= F.col("n") - F.ceil(F.col("n") * similarity - 1e-6) + 1)
-                   .filter("seen > 1").select("unit", "class", "id", "n"), "rare_shingles")
-    # Classes meet, not documents, so that a large class isn't joined with itself.
-    others = first.groupBy("unit", F.col("class").alias("other")).agg(F.collect_set(F.struct("id", "n")).alias("of_other"))
-    pairs = (first.join(others, "unit").filter("class < other")
-             .select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.explode("of_other").alias("b"))
-             .filter(F.least("n_a", "b.n") >= F.greatest("n_a", "b.n") * similarity - 1e-6)
-             .select("a", F.col("b.id").alias("b")).distinct())
+    first = staged(shingle.join(counts, "unit").withColumn("behind", F.col("n") - rarest + 1)
+                   .filter(F.col("behind") >= F.col("n") * similarity - 1e-6)
+                   .filter("seen > 1").select("unit", "class", "id", "n", "behind"), "rare_shingles")
+    share = similarity / (1 + similarity)
+    longer = first.select("unit", *[F.col(c).alias(f"{c}_b") for c in ("class", "id", "n", "behind")])
+    alike = ((F.col("class") != F.col("class_b")) & (F.struct("n", "id") < F.struct("n_b", "id_b"))
+             & (F.least("behind", "behind_b") >= share * (F.col("n") + F.col("n_b")) - 1e-6))
+    shorter = first.filter(F.col("behind") >= 2 * share * F.col("n") - 1e-6)
+    pairs = shorter.join(longer, (shorter["unit"] == longer["unit"]) & alike).select(
+        F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
     return distances(pairs, units).filter(F.col("distance") <= 1 - similarity + 1e-9).select("a", "b")
 
 
