@@ -136,23 +136,23 @@ def text_metrics(part: Slice, model: KneserNey) -> dict[str, np.ndarray]:
     }
 
 
-def measured(docs: DataFrame, model: Broadcast, carry: list[str], text: str = "text", name: str = "metrics") -> DataFrame:
-    """The ``carry`` columns of each document and a struct ``name`` of its measures (``METRICS``).
+def measures(model: Broadcast):
+    """A column function: the measures (``METRICS``) of each text. Only the text goes to Python, and only they come back.
 
     Null texts count as empty. ``log_perplexity`` is null for texts under four bytes.
     """
-    schema = T.StructType([docs.schema[c] for c in carry] + [T.StructField(name, METRICS)])
-    kinds = to_arrow_schema(T.StructType([T.StructField(name, METRICS)])).field(0).type
+    kinds = to_arrow_schema(T.StructType([T.StructField("m", METRICS)])).field(0).type
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text):
-            found = text_metrics(part, model.value)
-            measures = pa.StructArray.from_arrays(
-                [pa.array(found[f.name], f.type, from_pandas=True) for f in kinds], fields=list(kinds))
-            yield pa.RecordBatch.from_arrays([part.rows.column(part.rows.schema.get_field_index(c)) for c in carry]
-                                             + [measures], names=[*carry, name])
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            found = [text_metrics(part, model.value) for part in slices([pa.record_batch({"text": column})], "text")]
+            yield pa.concat_arrays([pa.StructArray.from_arrays(
+                [pa.array(own[f.name], f.type, from_pandas=True) for f in kinds], fields=list(kinds)) for own in found]
+                or [pa.array([], kinds)])
 
-    return docs.select(*dict.fromkeys([*carry, text])).mapInArrow(run, schema)
+    run.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    # Not evaluated again for each use of a measure.
+    return F.arrow_udf(run, METRICS).asNondeterministic()
 
 
 def judged(docs: DataFrame, carry: list[str], text: str = "text", lang: str = "lang") -> DataFrame:
@@ -164,11 +164,11 @@ def judged(docs: DataFrame, carry: list[str], text: str = "text", lang: str = "l
     that share an id are judged one by one; an empty table gives an empty result.
     """
     name = free_name(docs.columns, "quality")
-    kept_columns = list(dict.fromkeys([*carry, lang]))
+    kept_columns = [F.col(f"`{c}`") for c in dict.fromkeys([*carry, lang])]
     ship_package(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(language_model(docs, text))
+    measure = measures(docs.sparkSession.sparkContext.broadcast(language_model(docs, text)))(F.col(f"`{text}`")).alias(name)
     wide = text in carry  # then the texts are measured again, rather than stored with their measures
-    scored = staged(measured(docs, model, [lang] if wide else kept_columns, text, name), "quality")
+    scored = staged(docs.select(*([F.col(f"`{lang}`")] if wide else kept_columns), measure), "quality")
     m = F.col(name)
     failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED_PERCENT * m.n_words)
     key = free_name(docs.columns, "language")
@@ -184,7 +184,7 @@ def judged(docs: DataFrame, carry: list[str], text: str = "text", lang: str = "l
     verdict = m.withField("base_failed", failed).withField("kept", ~failed & inside)
     if wide:
         discard(scored)
-        scored = measured(docs, model, kept_columns, text, name)
+        scored = docs.select(*kept_columns, measure)
     return scored.withColumn(key, language).join(bands, key, "left").select(*[F.col(f"`{c}`") for c in carry], verdict.alias(name))
 
 
