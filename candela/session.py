@@ -125,7 +125,7 @@ def ship_package(spark: SparkSession) -> None:
     with ``--py-files``; otherwise this zips the installed package and adds it
     with ``addPyFile``, which Spark copies to every executor.
 
-    Also limits the rows that Spark hands to Python at once: a row can hold a long text.
+    Also limits the rows and bytes that Spark hands to Python at once: a row can hold a long text.
     """
     import os
     import tempfile
@@ -134,6 +134,7 @@ def ship_package(spark: SparkSession) -> None:
     import candela
 
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
     if spark.conf.get("candela.package.shipped", "false") == "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(candela.__file__))
