@@ -440,15 +440,15 @@ def candle_response_reconcile(spark: SparkSession, d: str) -> DataFrame:
     return ingest.reconcile_closes(ingest.backfill_candles(_responses(spark, d)), batch_signals(spark, d))
 
 
-def epoch_to_local(spark: SparkSession, d: str) -> DataFrame:
-    return ingest.response_local_times(read_table(spark, d, "history_responses"))
+def epoch_to_local(spark: SparkSession, d: str, zone: str = ingest.DEFAULT_ZONE) -> DataFrame:
+    return ingest.response_local_times(read_table(spark, d, "history_responses"), zone)
 
 
-def lookback_requests(spark: SparkSession, d: str, now: int | None = None) -> DataFrame:
+def lookback_requests(spark: SparkSession, d: str, now: int | None = None, lookback: int = 120) -> DataFrame:
     markets = read_table(spark, d, "markets")
     if now is None:
         now = int(dt.datetime.now(dt.timezone.utc).timestamp())
-    return ingest.lookback_requests(markets, now)
+    return ingest.lookback_requests(markets, now, lookback)
 
 
 def gap_refetch_plan(spark: SparkSession, d: str, slice_s: int = 3600) -> DataFrame:

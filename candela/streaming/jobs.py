@@ -12,13 +12,14 @@ raises and fails the batch.
 
 Logical batches are broker-time minutes. A micro-batch may hold several of
 them; results do not depend on how micro-batches are cut as long as a
-broker minute is not split across two of them (replays written by
-:func:`append_replay_slice` never split one; a Kafka source should use
-trigger intervals aligned to minutes).
+broker minute is not split across two of them. Replays written by
+:func:`append_replay_slice` never split one; for a source that can,
+:mod:`candela.streaming.service` hands over whole minutes.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -54,19 +55,23 @@ def wall_micros(col: str = TIME):
     return seconds * 1_000_000
 
 
-#: Topics of candle messages: all that end in ``_topic``, but for the one the signals go to.
-CANDLE_TOPICS = r"(?!signals_topic$).*_topic"
+SIGNAL_TOPIC = "signals_topic"
+
+
+def candle_topics(signal_topic: str = SIGNAL_TOPIC) -> str:
+    """A pattern for the topics of candle messages: all that end in ``_topic``, but for the one the signals go to."""
+    return rf"(?!{re.escape(signal_topic)}$).*_topic"
 
 
 # --- sources -----------------------------------------------------------------------------------
 
 def read_message_stream(spark: SparkSession, source_dir: str | None = None,
                         kafka_servers: str | None = None, topics: str | None = None,
-                        most_per_batch: int | None = None) -> DataFrame:
+                        most_per_batch: int | None = None, signal_topic: str = SIGNAL_TOPIC) -> DataFrame:
     """Message records as a stream, from the earliest offset.
 
-    With Kafka servers, every topic matching ``topics`` (a subscribe pattern)
-    is read as one stream; otherwise Parquet record files in ``source_dir``.
+    With Kafka servers, every topic matching ``topics`` (a subscribe pattern; by default all candle
+    topics but ``signal_topic``) is read as one stream; otherwise Parquet record files in ``source_dir``.
     ``most_per_batch`` limits a micro-batch to so many records, or files.
     """
     reader = spark.readStream
@@ -74,7 +79,7 @@ def read_message_stream(spark: SparkSession, source_dir: str | None = None,
         reader = reader.option("maxOffsetsPerTrigger" if kafka_servers else "maxFilesPerTrigger", most_per_batch)
     if kafka_servers:
         return (reader.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
-                .option("subscribePattern", topics or CANDLE_TOPICS).option("startingOffsets", "earliest")
+                .option("subscribePattern", topics or candle_topics(signal_topic)).option("startingOffsets", "earliest")
                 .load().select("key", "value", "topic", "partition", "offset", "timestamp"))
     return reader.schema(MESSAGE_SCHEMA).parquet(source_dir)
 
@@ -128,7 +133,7 @@ class SignalSinks:
     """Where each micro-batch goes. Paths are folders in the shared file system."""
     table_path: str
     topic: topic_sink.TopicSink | None = None
-    topic_name: str = "signals_topic"
+    topic_name: str = SIGNAL_TOPIC
     late_path: str | None = None
     extra: list[Callable[[DataFrame, int], None]] = field(default_factory=list)
 
@@ -160,8 +165,13 @@ def start_signal_stream(inputs: DataFrame, sinks: SignalSinks, checkpoint: str,
     Without it, the query ends after everything available now.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (signal_stream(inputs, bound_minutes).writeStream.foreachBatch(sinks)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    return write_signals(signal_stream(inputs, bound_minutes), sinks, checkpoint, trigger)
+
+
+def write_signals(emitted: DataFrame, sinks: SignalSinks, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write the rows of :func:`signal_stream` to the sinks; without a trigger, those available now."""
+    return (emitted.writeStream.foreachBatch(sinks).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def run_signal_stream(spark: SparkSession, inputs: DataFrame, sinks: SignalSinks, checkpoint: str,

@@ -63,6 +63,7 @@ OUTPUT_FIELDS = [
     ("gain", T.DoubleType()), ("loss", T.DoubleType()), ("avg_gain_10", T.DoubleType()),
     ("avg_loss_10", T.DoubleType()), ("rs", T.DoubleType()), ("RSI_10", T.DoubleType()),
     ("signal", T.StringType()), ("batch_id", T.LongType()), ("previous_signal", T.StringType()),
+    ("record", T.StringType()),  # the topic of the row's record
 ]
 OUTPUT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in OUTPUT_FIELDS])
 
@@ -339,4 +340,4 @@ def _as_output(symbol: str, df: pd.DataFrame, kind: str) -> pd.DataFrame:
 
 
 def _signal_rows(symbol: str, df: pd.DataFrame) -> pd.DataFrame:
-    return _as_output(symbol, df, "signal")
+    return _as_output(symbol, df.assign(record=df["topic"]), "signal")

@@ -42,6 +42,31 @@ def rsi(xs, n):
     return delta, ag, al, rs, r
 
 
+def signal(sma_value, ema_value, rsi_value):
+    if None in (sma_value, ema_value, rsi_value):
+        return "HOLD"
+    if sma_value > ema_value and rsi_value < 70:
+        return "BUY"
+    return "SELL" if sma_value < ema_value and rsi_value > 30 else "HOLD"
+
+
+def emitted(rows):
+    """What a stream emits for one symbol's ``(time, order, close, batch)`` rows: time -> (batch, order, SMA, EMA, RSI, signal).
+
+    After each batch everything seen so far is computed anew, and each new time gets its last row.
+    """
+    out = {}
+    for batch in sorted({r[3] for r in rows}):
+        seen = sorted(r for r in rows if r[3] <= batch)
+        closes = [r[2] for r in seen]
+        columns = sma(closes, 5), ema(closes, 10), rsi(closes, 10)[4]
+        last = {r[0]: i for i, r in enumerate(seen)}
+        for t in {r[0] for r in rows if r[3] == batch} - out.keys():
+            values = [c[last[t]] for c in columns]
+            out[t] = (batch, seen[last[t]][1], *values, signal(*values))
+    return out
+
+
 def close_enough(a, b, rel=1e-9):
     if a is None or b is None:
         return a is None and b is None

@@ -94,8 +94,9 @@ def test_response_outcomes_and_newest_candle(spark):
 
 def test_backfill_requests_cover_range(spark):
     markets = spark.createDataFrame([("A", True), ("B", False)], "symbol string, active boolean")
-    got = [(r.from_ts, r.to_ts) for r in ingest.backfill_requests(markets, 100, 7300, 3600).orderBy("from_ts").collect()]
-    assert got == [(100, 3699), (3700, 7299)]
+    for end, last in ((7300, [(7300, 7300)]), (7299, []), (8000, [(7300, 8000)])):
+        got = [(r.from_ts, r.to_ts) for r in ingest.backfill_requests(markets, 100, end, 3600).orderBy("from_ts").collect()]
+        assert got == [(100, 3699), (3700, 7299), *last]
     look = ingest.lookback_requests(markets, 1000).collect()
     assert [(r.symbol, r.resolution, r.from_ts, r.to_ts) for r in look] == [("A", "1", 880, 1000)]
 

@@ -75,29 +75,6 @@ def test_late_candle_beyond_bound_is_rejected(spark, scratch):
     assert late.filter(F.col("local_time") == dt.datetime(2024, 1, 1, 10, 30)).count() == 0
 
 
-def _brute_force(rows, span=10):
-    """Emit per logical batch by recomputing over everything visible at that batch."""
-    import numpy as np
-    import pandas as pd
-
-    from candela.streaming.state import label, pandas_indicators
-
-    df = pd.DataFrame(rows, columns=["t", "seq", "close", "batch_id"])
-    out, emitted = {}, set()
-    for b in sorted(df["batch_id"].unique()):
-        seen = df[df["batch_id"] <= b].sort_values(["t", "seq"], kind="stable").reset_index(drop=True)
-        ind = pandas_indicators(seen["close"], 0, span=span)
-        ind["signal"] = label(ind["SMA_5"], ind["EMA_10"], ind["RSI_10"])
-        new = set(df[df["batch_id"] == b]["t"]) - emitted
-        last = seen.groupby("t").tail(1)
-        for i in last.index:
-            t = int(seen.at[i, "t"])
-            if t in new:
-                out[t] = (int(b), ind.at[i, "EMA_10"], ind.at[i, "RSI_10"], ind.at[i, "SMA_5"], ind.at[i, "signal"])
-        emitted |= new
-    return out
-
-
 def test_single_pass_emission_matches_replaying_every_batch():
     import random
 
@@ -105,6 +82,7 @@ def test_single_pass_emission_matches_replaying_every_batch():
     import pandas as pd
 
     from candela.streaming.state import make_state_function
+    from bruteforce import emitted
 
     class State:
         exists = False
@@ -126,7 +104,7 @@ def test_single_pass_emission_matches_replaying_every_batch():
                 t = (minute - (rnd.choice([2, 5, 9]) if rnd.random() < 0.05 else 0)) * 60_000_000
                 rows.append((t, seq, close, b))
                 seq += 1
-    expected = _brute_force(rows)
+    expected = emitted(rows)
     pdf = pd.DataFrame(rows, columns=["t", "seq", "close", "batch_id"])
     pdf = pdf.assign(stock_symbol="S", topic="s_topic", partition=0, open=pdf["close"], high=pdf["close"],
                      low=pdf["close"], volume=1.0, archive=False)
@@ -136,10 +114,10 @@ def test_single_pass_emission_matches_replaying_every_batch():
     assert len(got) == len(expected)
     for r in got.itertuples():
         t = int(pd.Timestamp(r.local_time).value // 1000)
-        b, ema, rsi, sma, sig = expected[t]
-        assert r.batch_id == b
+        b, order, sma, ema, rsi, sig = expected[t]
+        assert (r.batch_id, r.seq) == (b, order)
         for a, e in ((r.EMA_10, ema), (r.RSI_10, rsi), (r.SMA_5, sma)):
-            assert (np.isnan(a) and np.isnan(e)) or abs(a - e) <= 1e-9 * max(1.0, abs(e)), (t, a, e)
+            assert (np.isnan(a) and e is None) or abs(a - e) <= 1e-9 * max(1.0, abs(e)), (t, a, e)
         assert r.signal == sig
 
 
