@@ -22,7 +22,7 @@ from candela.operators.indicators import (IndicatorNames, add_ema, chunked_serie
 from candela.operators.series import HALO, NN_BEFORE, series_window
 from candela.plans import batch, ingest, quality, reports
 from candela.plans.batch import MESSAGE_ORDER
-from candela.schemas import SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
+from candela.schemas import OHLCV, SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
 from candela.session import apply_runtime_conf, checkpointed, read_written, shared_dir, ship_package, staged
 from candela.sinks import jdbc, table, topic
 from candela.sources.archive import archive_candles
@@ -401,11 +401,12 @@ def topic_name_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, d: str) -> DataFrame:
-    """Classify every record; invalid ones go to a quarantine table with raw value and reasons."""
-    classified = checkpointed(quality.classify_messages(_messages(spark, d)))
-    path = run_dir(spark, "message_quarantine") + "/quarantine"
+    """Classify every record; invalid ones go to a quarantine table with raw value and reasons, valid candles to a table of theirs."""
+    classified = staged(quality.classify_messages(_messages(spark, d)), "classified_messages")
+    root = run_dir(spark, "message_quarantine")
     classified.filter(~F.col("valid")).select("topic", "partition", "offset", "key", "value", "timestamp",
-                                              "reasons").write.parquet(path)
+                                              "reasons").write.parquet(root + "/quarantine")
+    classified.filter("valid").select("topic", "partition", F.col("offset").alias(SEQ), SYMBOL, TIME, *OHLCV).write.parquet(root + "/candles")
     return quality.message_quarantine(classified)
 
 

@@ -193,7 +193,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """
     rows = messages.withColumn("_payload", parsed_payload(F.col("value")))
     parsed = rows.select(*RECORD_ID, "key", "value", "timestamp",
-                         payload_is_object(F.col("value")).alias("_obj"),
+                         (F.col("_payload").isNotNull() | payload_is_object(F.col("value"))).alias("_obj"),
                          one_row(payload_fields(F.col("_payload"), F.col("value"))))
     sym = F.col(SYMBOL)
     missing = sym.isNull() | (sym == "") | F.col(TIME).isNull()

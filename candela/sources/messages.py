@@ -99,8 +99,8 @@ def parsed_payload(value: Column) -> Column:
 def payload_is_object(value: Column) -> Column:
     """True when the value is a complete JSON object (false for NULL values).
 
-    This parses the value a second time; use it only where the distinction
-    between "not JSON" and "an object with missing fields" matters.
+    This parses the value a second time. A payload that :func:`parsed_payload` could read is an
+    object anyway, so only the few others need it.
     """
     return _only_object(value, _CHECK_SCHEMA).isNotNull()
 

@@ -11,10 +11,10 @@ seen in ``b`` is emitted once, as its last revision so far, with
 
 With a lateness ``bound`` (minutes), a candle more than ``bound`` minutes
 behind the symbol's newest minute from earlier batches is rejected and
-reported; history older than the bound (less a warm-up tail long enough for
-every indicator frame and for the EMA seed to fade below 1e-17) is dropped,
-and the count of non-NULL closes it held is kept, so the EMA's warm-up rule
-stays exact. Without a bound nothing is rejected or dropped.
+reported; history older than the bound (less a tail long enough for every
+indicator frame) is dropped. What the EMA needs of it is kept: its value at the
+cut, how many NULL closes have followed the last price, and the count of prices.
+So indicators stay exact. Without a bound nothing is rejected or dropped.
 
 Indicators here are the vectorised pandas forms of the batch definitions
 (SMA, EMA with ``adjust=False`` and NULL closes carried, RSI with plain
@@ -29,8 +29,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
-from candela.operators.indicators import ema_lookback
-
 MINUTE_US = 60_000_000
 
 ROW_FIELDS = ["t", "seq", "topic", "partition", "open", "high", "low", "close", "volume", "archive"]
@@ -50,6 +48,8 @@ STATE_SCHEMA = T.StructType([
     T.StructField("nn_dropped", T.LongType()),
     T.StructField("max_t", T.LongType()),
     T.StructField("last_signal", T.StringType()),
+    T.StructField("ema", T.DoubleType()),
+    T.StructField("ema_nulls", T.LongType()),
 ])
 
 OUTPUT_FIELDS = [
@@ -89,16 +89,29 @@ def window_indicators(x: pd.Series, sma_n: int = 5, rsi_n: int = 10) -> pd.DataF
     return out
 
 
+#: After so many NULL closes, the weight of the EMA before them is zero in double precision (for spans up to 100).
+_MOST_NULLS = 40_000
+
+
+def seeded_ema(x: pd.Series, span: int, seed: float = np.nan, nulls: int = 0) -> np.ndarray:
+    """The EMA of ``x`` that goes on from ``seed``, after which ``nulls`` NULL closes came; NaN: from the start."""
+    if np.isnan(seed):
+        return x.ewm(span=span, adjust=False, min_periods=0).mean().to_numpy()
+    before = np.full(1 + min(int(nulls), _MOST_NULLS), np.nan)
+    before[0] = seed
+    return pd.Series(np.concatenate([before, x.to_numpy()])).ewm(span=span, adjust=False, min_periods=0).mean().to_numpy()[len(before):]
+
+
 def pandas_indicators(close: pd.Series, nn_before: int, sma_n: int = 5, span: int = 10,
-                      rsi_n: int = 10) -> pd.DataFrame:
+                      rsi_n: int = 10, seed: float = np.nan, nulls: int = 0) -> pd.DataFrame:
     """The nine indicator columns for one ordered series (NaN where undefined).
 
-    Also returns ``_y``, the EMA before its warm-up mask, from which a later
+    ``seed`` and ``nulls`` continue an EMA (:func:`seeded_ema`). Also returns ``_y``, the EMA before its warm-up mask, from which a later
     recomputation of the series tail continues.
     """
     x = close.astype("float64").reset_index(drop=True)
     out = window_indicators(x, sma_n, rsi_n)
-    y = x.ewm(span=span, adjust=False, min_periods=0).mean()
+    y = pd.Series(seeded_ema(x, span, seed, nulls))
     seen = nn_before + x.notna().cumsum()
     out["EMA_10"] = y.where(seen >= span)
     out["_y"] = y
@@ -165,7 +178,8 @@ def label(sma: pd.Series, ema: pd.Series, rsi: pd.Series) -> np.ndarray:
 
 
 def _empty_state() -> dict:
-    return {f: [] for f in ROW_FIELDS} | {"emitted": [], "nn_dropped": 0, "max_t": None, "last_signal": None}
+    return {f: [] for f in ROW_FIELDS} | {"emitted": [], "nn_dropped": 0, "max_t": None, "last_signal": None,
+                                              "ema": None, "ema_nulls": 0}
 
 
 def _state_frame(st: dict) -> pd.DataFrame:
@@ -188,7 +202,7 @@ def make_state_function(bound_minutes: int | None = None, warmup_rows: int | Non
 
     ``bound_minutes`` bounds lateness and state as described above;
     ``warmup_rows`` is the history kept before the bound (default: enough
-    for the EMA seed to fade below 1e-17).
+    for the frames of SMA and RSI).
 
     All logical batches of a micro-batch are handled with one sort and one
     indicator pass over the whole ordered history: indicators look only
@@ -198,7 +212,7 @@ def make_state_function(bound_minutes: int | None = None, warmup_rows: int | Non
     candles, out-of-order revisions); only their batches are recomputed on
     the rows visible at that batch.
     """
-    warm = warmup_rows if warmup_rows is not None else max(ema_lookback(10), 10)
+    warm = warmup_rows if warmup_rows is not None else _CONTEXT_ROWS
     bound_us = None if bound_minutes is None else bound_minutes * MINUTE_US
 
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -213,6 +227,7 @@ def make_state_function(bound_minutes: int | None = None, warmup_rows: int | Non
         nn_dropped = int(st["nn_dropped"] or 0)
         max_t = st["max_t"]
         last_signal = st["last_signal"]
+        cut = (np.nan if st["ema"] is None else st["ema"], int(st["ema_nulls"] or 0))
         outputs = []
 
         new = pd.concat(list(pdfs), ignore_index=True)
@@ -241,7 +256,7 @@ def make_state_function(bound_minutes: int | None = None, warmup_rows: int | Non
                     newest = int(new.loc[~new["archive"].astype(bool), "t"].max())
                     max_t = newest if max_t is None else max(max_t, newest)
                 full = _sorted(pd.concat([hist, new[ROW_FIELDS + ["batch_id"]]], ignore_index=True))
-                out, last_signal = _emit(full, emitted, nn_dropped, last_signal)
+                out, last_signal = _emit(full, emitted, nn_dropped, last_signal, cut)
                 if out is not None:
                     outputs.append(_signal_rows(symbol, out))
                     emitted.update(int(t) for t in out["t"])
@@ -250,11 +265,13 @@ def make_state_function(bound_minutes: int | None = None, warmup_rows: int | Non
                 horizon = max_t - bound_us
                 old = hist["t"] < horizon
                 keep_from = max(0, int(old.sum()) - warm)
+                cut = _ema_at(hist["close"].iloc[:keep_from], cut)
                 nn_dropped += int(hist.iloc[:keep_from]["close"].notna().sum())
                 hist = hist.iloc[keep_from:].reset_index(drop=True)
                 emitted = {t for t in emitted if t >= horizon}
         hist = hist.drop(columns=[c for c in ("batch_id",) if c in hist.columns])
-        state.update(tuple(_state_values(hist, emitted, nn_dropped, max_t, last_signal)))
+        ema = None if np.isnan(cut[0]) else float(cut[0])
+        state.update((*_state_values(hist, emitted, nn_dropped, max_t, last_signal), ema, cut[1]))
         for o in outputs:
             yield o
 
@@ -265,7 +282,16 @@ def make_state_function(bound_minutes: int | None = None, warmup_rows: int | Non
 _CONTEXT_ROWS = 10
 
 
-def _emit(full: pd.DataFrame, emitted: set, nn_dropped: int, last_signal, span: int = 10):
+def _ema_at(dropped: pd.Series, cut: tuple[float, int], span: int = 10) -> tuple[float, int]:
+    """The EMA after the dropped closes, and how many NULL closes have followed its last price."""
+    if not len(dropped):
+        return cut
+    prices = np.flatnonzero(dropped.notna().to_numpy())
+    nulls = len(dropped) - 1 - prices[-1] if len(prices) else cut[1] + len(dropped)
+    return float(seeded_ema(dropped.astype("float64"), span, *cut)[-1]), int(nulls)
+
+
+def _emit(full: pd.DataFrame, emitted: set, nn_dropped: int, last_signal, cut: tuple[float, int] = (np.nan, 0), span: int = 10):
     """Rows to emit for minutes first seen in this micro-batch, with their indicators."""
     live = full[~full["archive"].astype(bool) & (full["batch_id"] > np.iinfo("int64").min)]
     live = live[~live["t"].isin(emitted)]
@@ -280,7 +306,7 @@ def _emit(full: pd.DataFrame, emitted: set, nn_dropped: int, last_signal, span:
     batch = full["batch_id"].to_numpy()
     exact = np.maximum.accumulate(batch)[pos] <= first
 
-    ind = pandas_indicators(full["close"], nn_dropped, span=span)
+    ind = pandas_indicators(full["close"], nn_dropped, span=span, seed=cut[0], nulls=cut[1])
     cols = [c for c in ind.columns if c != "_y"]
     vals = ind[cols].to_numpy()[pos].copy()
     if not exact.all():
@@ -296,8 +322,8 @@ def _emit(full: pd.DataFrame, emitted: set, nn_dropped: int, last_signal, span:
             x = close[idx]
             ctx = int(np.sum(idx < p0))
             obs_before = np.flatnonzero(notnull[:p0])
-            seed = raw_y[p0 - 1] if len(obs_before) else np.nan
-            nulls = (p0 - 1 - obs_before[-1]) if len(obs_before) else 0
+            seed = raw_y[p0 - 1] if len(obs_before) else cut[0]
+            nulls = (p0 - 1 - obs_before[-1]) if len(obs_before) else cut[1] + p0
             y = ema_steps(seed, int(nulls), x[ctx:], span)
             seen = nn_dropped + nn_prefix[p0] + np.cumsum(notnull[idx[ctx:]])
             ema = np.concatenate([np.full(ctx, np.nan), np.where(seen >= span, y, np.nan)])

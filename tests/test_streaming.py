@@ -121,6 +121,39 @@ def test_single_pass_emission_matches_replaying_every_batch():
         assert r.signal == sig
 
 
+def test_trimmed_history_keeps_indicators_exact():
+    """Runs of NULL closes longer than what is kept of a series: made-up rows, one broker minute in each call."""
+    import random
+
+    import pandas as pd
+    from bruteforce import close_enough, emitted
+
+    from candela.streaming.state import STATE_SCHEMA, make_state_function
+
+    class State:
+        exists = False
+
+        def update(self, values):
+            assert len(values) == len(STATE_SCHEMA)
+            self.exists, self.get = True, values
+
+    rnd = random.Random(8)
+    rows = [(b - (2 if b % 9 == 4 else 0), b, None if 30 < b < 300 or b % 7 == 0 else 50 + rnd.random(), b) for b in range(360)]
+    fn, state, got = make_state_function(5), State(), {}
+    for t, seq, close, b in rows:
+        pdf = pd.DataFrame([(t * 60_000_000, seq, close, b)], columns=["t", "seq", "close", "batch_id"]).astype({"close": "float64"})
+        pdf = pdf.assign(stock_symbol="S", topic="s_topic", partition=0, open=1.0, high=1.0, low=1.0, volume=1.0, archive=False)
+        for out in fn(("S",), iter([pdf]), state):
+            for r in out.itertuples():
+                got[int(pd.Timestamp(r.local_time).value // 60_000_000_000)] = [
+                    None if pd.isna(x) else x for x in (r.SMA_5, r.EMA_10, r.RSI_10)]
+        assert len(state.get[0]) < 20
+    expected = emitted(rows)
+    assert got.keys() == expected.keys()
+    for t, values in got.items():
+        assert all(close_enough(a, b) for a, b in zip(values, expected[t][2:5])), (t, values, expected[t])
+
+
 def _assert_same_rows(got, expected, columns):
     got, expected = ({(r.stock_symbol, r.local_time): r for r in rows} for rows in (got, expected))
     assert got.keys() == expected.keys()
