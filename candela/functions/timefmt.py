@@ -31,19 +31,12 @@ def epoch_to_local_text(epoch_s: Column, zone: str = DEFAULT_ZONE) -> Column:
     return F.date_format(epoch_to_local(epoch_s, zone), WALL_CLOCK_FORMAT)
 
 
-def _part(text: Column, start: int, length: int) -> Column:
-    return F.substring(text, start, length).cast("int")
-
-
 def parse_wall_clock(text: Column) -> Column:
     """Text of exactly ``yyyy-MM-dd HH:mm:ss`` naming a real date and time.
 
     Anything else (other layouts, Feb 30, hour 24, second 60) gives NULL.
     """
-    sec = _part(text, 18, 2)
-    ts = F.try_make_timestamp_ntz(_part(text, 1, 4), _part(text, 6, 2), _part(text, 9, 2),
-                                  _part(text, 12, 2), _part(text, 15, 2), sec)
-    return F.when(text.rlike(_WALL_CLOCK_TEXT) & (sec < 60), ts)
+    return F.when(text.rlike(_WALL_CLOCK_TEXT), text.try_cast("timestamp_ntz"))
 
 
 def _offset_seconds_at(utc_wall: Column, zone: str) -> Column:
