@@ -23,6 +23,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,8 +36,11 @@ from candela.sinks import table as table_sink
 from candela.sinks import topic as topic_sink
 from candela.sources.archive import nan_to_null
 from candela.sources.messages import one_row, parsed_payload, payload_fields, usable_candles
-from candela.streaming.state import INPUT_COLUMNS, OUTPUT_SCHEMA, STATE_SCHEMA, make_state_function
+from candela.streaming import state
+from candela.streaming.state import INPUT_COLUMNS, OUTPUT_SCHEMA
 
+# Spark's process starts a Python worker that doesn't get the shipped package, so the state's code travels with the query.
+cloudpickle.register_pickle_by_value(state)
 
 
 def broker_minute(ts_col: str = "timestamp"):
@@ -118,12 +122,22 @@ def archive_state_input(archive: DataFrame) -> DataFrame:
                        F.lit(-1).cast("long").alias("batch_id"))
 
 
+#: Map state needs the RocksDB store; with a changelog, a micro-batch uploads only what it changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def signal_stream(inputs: DataFrame, bound_minutes: int | None = None) -> DataFrame:
     """Emitted signal rows (``kind='signal'``) and rejected late candles (``kind='too_late'``)."""
-    ship_package(inputs.sparkSession)
-    fn = make_state_function(bound_minutes)
+    spark = inputs.sparkSession
+    ship_package(spark)
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     return (inputs.select(*INPUT_COLUMNS).groupBy(SYMBOL)
-            .applyInPandasWithState(fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"))
+            .transformWithStateInPandas(state.SignalProcessor(bound_minutes), OUTPUT_SCHEMA, "Append", "None"))
 
 
 # --- sinks per micro-batch ---------------------------------------------------------------------

@@ -1,20 +1,23 @@
 """Per-symbol signal state for the streaming job.
 
-Keyed by symbol, the state holds the symbol's recent candle rows (its
-history), the minutes already emitted and the newest minute seen. Each
-micro-batch may carry several logical batches: a logical batch is the set
-of records whose broker timestamp lies in one UTC minute ``b``. They are
-processed in increasing ``b``; after adding batch ``b``'s candles to the
-history, indicators are recomputed over the history and every minute first
-seen in ``b`` is emitted once, as its last revision so far, with
-``batch_id = b``. A minute is never emitted twice.
+Each micro-batch may carry several logical batches: a logical batch is the set
+of records whose broker timestamp lies in one UTC minute ``b``. After adding
+batch ``b``'s candles to the symbol's history, every minute first seen in ``b``
+is emitted once, as its last revision so far, with ``batch_id = b`` and the
+indicators over that history. A minute is never emitted twice.
+
+The history is kept in blocks of wall-clock time (a day each), so a micro-batch
+reads and writes only the blocks its candles fall into, however long the series.
+What later blocks need of earlier ones is small: the last closes before them, for
+the frames of SMA and RSI, and the EMA. A block's effect on an EMA that comes in
+takes six numbers (:func:`ema_effect`), kept for all blocks together; running
+through them gives the EMA at the start of any block, also after late candles
+changed an earlier one.
 
 With a lateness ``bound`` (minutes), a candle more than ``bound`` minutes
 behind the symbol's newest minute from earlier batches is rejected and
-reported; history older than the bound (less a tail long enough for every
-indicator frame) is dropped. What the EMA needs of it is kept: its value at the
-cut, how many NULL closes have followed the last price, and the count of prices.
-So indicators stay exact. Without a bound nothing is rejected or dropped.
+reported, and blocks that lie wholly before the bound are folded into the EMA and the
+closes at the cut, so indicators stay exact. Without a bound nothing is rejected or dropped.
 
 Indicators here are the vectorised pandas forms of the batch definitions
 (SMA, EMA with ``adjust=False`` and NULL closes carried, RSI with plain
@@ -23,34 +26,28 @@ means), applied to one symbol's rows inside a task.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
 
 MINUTE_US = 60_000_000
+BLOCK_MINUTES = 1440
 
-ROW_FIELDS = ["t", "seq", "topic", "partition", "open", "high", "low", "close", "volume", "archive"]
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("t", T.ArrayType(T.LongType())),
-    T.StructField("seq", T.ArrayType(T.LongType())),
-    T.StructField("topic", T.ArrayType(T.StringType())),
-    T.StructField("partition", T.ArrayType(T.IntegerType())),
-    T.StructField("open", T.ArrayType(T.DoubleType())),
-    T.StructField("high", T.ArrayType(T.DoubleType())),
-    T.StructField("low", T.ArrayType(T.DoubleType())),
-    T.StructField("close", T.ArrayType(T.DoubleType())),
-    T.StructField("volume", T.ArrayType(T.DoubleType())),
-    T.StructField("archive", T.ArrayType(T.BooleanType())),
-    T.StructField("emitted", T.ArrayType(T.LongType())),
-    T.StructField("nn_dropped", T.LongType()),
-    T.StructField("max_t", T.LongType()),
-    T.StructField("last_signal", T.StringType()),
-    T.StructField("ema", T.DoubleType()),
-    T.StructField("ema_nulls", T.LongType()),
-])
+#: The rows of a block, as an Arrow record batch.
+ROWS = pa.schema([("t", pa.int64()), ("seq", pa.int64()), ("topic", pa.string()), ("partition", pa.float64()),
+                  ("open", pa.float64()), ("high", pa.float64()), ("low", pa.float64()), ("close", pa.float64()),
+                  ("volume", pa.float64()), ("archive", pa.bool_())])
+ROW_FIELDS = ROWS.names
+
+#: Small facts of a symbol: each block's effect on the EMA, the EMA and closes where history was cut, the newest minute.
+SERIES_SCHEMA = ("block array<long>, head array<long>, first array<double>, weight array<double>, rest array<double>, "
+                 "tail array<long>, prices array<long>, cut_ema double, cut_nulls long, cut_prices long, "
+                 "cut_closes array<double>, max_t long, last_signal string")
 
 OUTPUT_FIELDS = [
     ("kind", T.StringType()),
@@ -103,14 +100,15 @@ def seeded_ema(x: pd.Series, span: int, seed: float = np.nan, nulls: int = 0) ->
 
 
 def pandas_indicators(close: pd.Series, nn_before: int, sma_n: int = 5, span: int = 10,
-                      rsi_n: int = 10, seed: float = np.nan, nulls: int = 0) -> pd.DataFrame:
+                      rsi_n: int = 10, seed: float = np.nan, nulls: int = 0, before: np.ndarray = ()) -> pd.DataFrame:
     """The nine indicator columns for one ordered series (NaN where undefined).
 
-    ``seed`` and ``nulls`` continue an EMA (:func:`seeded_ema`). Also returns ``_y``, the EMA before its warm-up mask, from which a later
+    ``seed`` and ``nulls`` continue an EMA (:func:`seeded_ema`); ``before`` has the closes that the
+    first frames reach back to. Also returns ``_y``, the EMA before its warm-up mask, from which a later
     recomputation of the series tail continues.
     """
     x = close.astype("float64").reset_index(drop=True)
-    out = window_indicators(x, sma_n, rsi_n)
+    out = window_indicators(pd.Series(np.concatenate([before, x])), sma_n, rsi_n).iloc[len(before):].reset_index(drop=True)
     y = pd.Series(seeded_ema(x, span, seed, nulls))
     seen = nn_before + x.notna().cumsum()
     out["EMA_10"] = y.where(seen >= span)
@@ -177,17 +175,33 @@ def label(sma: pd.Series, ema: pd.Series, rsi: pd.Series) -> np.ndarray:
     return np.where(missing, "HOLD", np.where(buy, "BUY", np.where(sell, "SELL", "HOLD")))
 
 
-def _empty_state() -> dict:
-    return {f: [] for f in ROW_FIELDS} | {"emitted": [], "nn_dropped": 0, "max_t": None, "last_signal": None,
-                                              "ema": None, "ema_nulls": 0}
-
-
-def _state_frame(st: dict) -> pd.DataFrame:
-    return pd.DataFrame({f: pd.Series(st[f], dtype=_DTYPES[f]) for f in ROW_FIELDS})
+def ema_effect(closes: np.ndarray, span: int = 10) -> tuple[int, float, float, float, int, int]:
+    """What a stretch of closes does to an EMA that comes in.
 
-
-_DTYPES = {"t": "int64", "seq": "int64", "topic": "object", "partition": "float64", "open": "float64",
-           "high": "float64", "low": "float64", "close": "float64", "volume": "float64", "archive": "bool"}
+    Gives the NULL closes before the first price, that price, ``weight`` and ``rest``, the NULL closes after the last price and
+    the number of prices. If the EMA is y at the first price, it is ``weight * y + rest`` at the end.
+    """
+    at = np.flatnonzero(~np.isnan(closes))
+    if not len(at):
+        return len(closes), np.nan, 1.0, 0.0, 0, 0
+    a = 2.0 / (span + 1)
+    old = (1.0 - a) ** np.diff(at)
+    from_zero = closes[at[0]:].copy()
+    from_zero[0] = 0.0
+    return (int(at[0]), float(closes[at[0]]), float(np.prod(old / (old + a))), float(seeded_ema(pd.Series(from_zero), span)[-1]),
+            int(len(closes) - 1 - at[-1]), len(at))
+
+
+def ema_after(before: tuple[float, int, int], effect: tuple, span: int = 10) -> tuple[float, int, int]:
+    """The EMA (NaN: no price yet), the NULL closes since its last price and its prices, after a stretch of closes."""
+    ema, nulls, seen = before
+    head, first, weight, rest, tail, prices = effect
+    if not prices:
+        return ema, nulls + head, seen
+    a = 2.0 / (span + 1)
+    old = (1.0 - a) ** (nulls + head + 1)
+    y = first if np.isnan(ema) else (old * ema + a * first) / (old + a)
+    return weight * y + rest, tail, seen + prices
 
 
 def _sorted(hist: pd.DataFrame) -> pd.DataFrame:
@@ -197,106 +211,165 @@ def _sorted(hist: pd.DataFrame) -> pd.DataFrame:
     return order.drop(columns="_src").reset_index(drop=True)
 
 
-def make_state_function(bound_minutes: int | None = None, warmup_rows: int | None = None):
-    """The function given to ``applyInPandasWithState`` (keyed by symbol).
+#: Rows before a stretch of the series that SMA(5) and RSI(10) frames can reach.
+_CONTEXT_ROWS = 10
+#: The logical batch of rows that an earlier micro-batch brought.
+_EARLIER = np.iinfo("int64").min
+#: An EMA from before counts for nothing in double precision once its weight is below this.
+_FORGOTTEN = 1e-18
+
+
+def _record_ids(rows: pd.DataFrame) -> pd.MultiIndex:
+    return pd.MultiIndex.from_arrays([rows["topic"].fillna(""), rows["partition"].fillna(-1), rows["seq"],
+                                      rows["archive"].astype(bool)])
+
 
-    ``bound_minutes`` bounds lateness and state as described above;
-    ``warmup_rows`` is the history kept before the bound (default: enough
-    for the frames of SMA and RSI).
+class SignalProcessor(StatefulProcessor):
+    """Emits signal rows and rejected late candles from a symbol's candles, for ``transformWithStateInPandas``.
 
-    All logical batches of a micro-batch are handled with one sort and one
-    indicator pass over the whole ordered history: indicators look only
+    ``bound_minutes`` bounds lateness and state as described above. ``block_minutes`` can't change
+    while a checkpoint is in use.
+    """
+
+    def __init__(self, bound_minutes: int | None = None, block_minutes: int = BLOCK_MINUTES):
+        self._bound = None if bound_minutes is None else bound_minutes * MINUTE_US
+        self._length = block_minutes * MINUTE_US
+
+    def init(self, handle) -> None:
+        self._rows = handle.getMapState("rows", "block long", "rows binary")
+        self._closes = handle.getMapState("last_closes", "block long", "closes array<double>")
+        self._series = handle.getValueState("series", SERIES_SCHEMA)
+
+    def close(self) -> None:
+        pass
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(rows), ignore_index=True)
+        if not len(new):
+            return
+        new = new.drop_duplicates(subset=["topic", "partition", "seq", "archive"]).astype({"batch_id": "int64", "t": "int64"})
+        self._open()
+        block = new["t"] // self._length
+        stored = {b: self._read(b) for b in sorted(set(block)) if b in self._effects}
+        if stored:
+            new = new[~_record_ids(new).isin(_record_ids(pd.concat(stored.values())))]
+        late = self._too_late(new)
+        if late.any():
+            yield _as_output(key[0], new[late], "too_late")
+        new = new[~late]
+        if not len(new):
+            return
+        live = new.loc[~new["archive"].astype(bool), "t"]
+        if len(live):
+            self._max_t = int(live.max()) if self._max_t is None else max(self._max_t, int(live.max()))
+        found = [out for stretch in self._stretches(sorted(set(new["t"] // self._length)))
+                 if (out := self._add(stretch, new, stored)) is not None]
+        if found:
+            out = pd.concat(found).sort_values(["batch_id", "t"], kind="stable").reset_index(drop=True)
+            out["previous_signal"] = [self._last_signal, *out["signal"][:-1]]
+            self._last_signal = out["signal"].iloc[-1]
+            yield _as_output(key[0], out.assign(record=out["topic"]), "signal")
+        self._cut_off()
+        self._save()
+
+    def _open(self) -> None:
+        self._effects, self._cut, self._cut_closes, self._max_t, self._last_signal = {}, (np.nan, 0, 0), [], None, None
+        if self._series.exists():
+            *effects, ema, nulls, prices, closes, self._max_t, self._last_signal = self._series.get()
+            self._effects = {b: tuple(effect) for b, *effect in zip(*effects)}
+            self._cut, self._cut_closes = (ema, nulls, prices), list(closes)
+
+    def _save(self) -> None:
+        columns = list(zip(*((b, *self._effects[b]) for b in sorted(self._effects)))) or [()] * 7
+        self._series.update((*(list(c) for c in columns), *self._cut, self._cut_closes, self._max_t, self._last_signal))
+
+    def _read(self, block: int) -> pd.DataFrame:
+        buffer = pa.py_buffer(bytes(self._rows.getValue((int(block),))[0]))
+        return pa.ipc.read_record_batch(buffer, ROWS).to_pandas().assign(batch_id=_EARLIER)
+
+    def _too_late(self, new: pd.DataFrame) -> pd.Series:
+        if self._bound is None:
+            return pd.Series(False, new.index)
+        # Greatest minute of earlier batches, for every batch of this micro-batch.
+        before = new.groupby("batch_id")["t"].max().sort_index().cummax().shift(1)
+        if self._max_t is not None:
+            before = before.fillna(self._max_t).clip(lower=self._max_t)
+        limit = new["batch_id"].map(before)
+        return limit.notna() & (new["t"] < limit - self._bound)
+
+    def _stretches(self, changed: list[int]) -> list[list[int]]:
+        """The changed blocks in runs to handle together.
+
+        Blocks between two changed ones stay unread if an EMA that goes through them is forgotten, for then the later
+        one doesn't depend on which candles of the earlier one had come by a logical batch.
+        """
+        known, runs = sorted(self._effects), [[changed[0]]]
+        for b in changed[1:]:
+            between = known[bisect_left(known, runs[-1][-1] + 1):bisect_left(known, b)]
+            if np.prod([self._effects[x][2] for x in between]) < _FORGOTTEN:
+                runs.append([b])
+            else:
+                runs[-1] += [*between, b]
+        return runs
+
+    def _before(self, block: int) -> tuple[np.ndarray, tuple[float, int, int]]:
+        """The last closes before a block, and the EMA there."""
+        earlier = [b for b in sorted(self._effects) if b < block]
+        ema = self._cut
+        for b in earlier:
+            ema = ema_after(ema, self._effects[b])
+        closes: list[float] = []
+        while earlier and len(closes) < _CONTEXT_ROWS:
+            closes = [*self._closes.getValue((earlier.pop(),))[0], *closes]
+        if len(closes) < _CONTEXT_ROWS:
+            closes = [*self._cut_closes, *closes]
+        return np.array(closes[-_CONTEXT_ROWS:], dtype="float64"), ema
+
+    def _add(self, blocks: list[int], new: pd.DataFrame, stored: dict[int, pd.DataFrame]) -> pd.DataFrame | None:
+        """Add the new rows of a run of blocks to the state; gives the rows to emit."""
+        own = new[(new["t"] // self._length).isin(blocks)]
+        old = [stored[b] if b in stored else self._read(b) for b in blocks if b in self._effects]
+        full = _sorted(pd.concat([*old, own[ROW_FIELDS + ["batch_id"]]], ignore_index=True))
+        out = _emit(full, *self._before(blocks[0]))
+        changed = set(own["t"] // self._length)
+        for b, rows in full.groupby(full["t"] // self._length):
+            if b in changed:
+                batch = pa.RecordBatch.from_pandas(rows[ROW_FIELDS], ROWS, preserve_index=False)
+                closes = rows["close"].to_numpy(dtype="float64")
+                self._rows.updateValue((int(b),), (batch.serialize().to_pybytes(),))
+                self._closes.updateValue((int(b),), (closes[-_CONTEXT_ROWS:].tolist(),))
+                self._effects[int(b)] = ema_effect(closes)
+        return out
+
+    def _cut_off(self) -> None:
+        """Drop the blocks that no candle may reach any more."""
+        if self._bound is None or self._max_t is None:
+            return
+        for b in [b for b in sorted(self._effects) if b < (self._max_t - self._bound) // self._length]:
+            self._cut = ema_after(self._cut, self._effects.pop(b))
+            self._cut_closes = [*self._cut_closes, *self._closes.getValue((b,))[0]][-_CONTEXT_ROWS:]
+            self._rows.removeKey((b,))
+            self._closes.removeKey((b,))
+
+
+def _emit(full: pd.DataFrame, before: np.ndarray, ema_before: tuple[float, int, int], span: int = 10) -> pd.DataFrame | None:
+    """Rows to emit for minutes first seen in this micro-batch, with their indicators.
+
+    ``full`` is an ordered stretch of the series; ``before`` and ``ema_before`` are the closes and the EMA ahead of it.
+
+    All logical batches are handled with one sort and one indicator pass: indicators look only
     backwards, so the value at an emitted row equals its value as of its own
     batch whenever no row of a later batch sorts before it. The running
     maximum of batch ids along the series detects the other rows (late
     candles, out-of-order revisions); only their batches are recomputed on
     the rows visible at that batch.
     """
-    warm = warmup_rows if warmup_rows is not None else _CONTEXT_ROWS
-    bound_us = None if bound_minutes is None else bound_minutes * MINUTE_US
-
-    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        symbol = key[0]
-        st = _empty_state()
-        if state.exists:
-            st = dict(zip([f.name for f in STATE_SCHEMA.fields], state.get))
-            st = {k: (list(v) if isinstance(v, (list, tuple, np.ndarray)) else v) for k, v in st.items()}
-        hist = _state_frame(st)
-        hist["batch_id"] = np.iinfo("int64").min
-        emitted = set(st["emitted"] or [])
-        nn_dropped = int(st["nn_dropped"] or 0)
-        max_t = st["max_t"]
-        last_signal = st["last_signal"]
-        cut = (np.nan if st["ema"] is None else st["ema"], int(st["ema_nulls"] or 0))
-        outputs = []
-
-        new = pd.concat(list(pdfs), ignore_index=True)
-        if len(new):
-            new = new.drop_duplicates(subset=["topic", "partition", "seq", "archive"])
-            if len(hist):
-                known = pd.MultiIndex.from_arrays([hist["topic"].fillna(""), hist["partition"].fillna(-1),
-                                                   hist["seq"], hist["archive"].astype(bool)])
-                ids = pd.MultiIndex.from_arrays([new["topic"].fillna(""), new["partition"].fillna(-1),
-                                                 new["seq"], new["archive"].astype(bool)])
-                new = new[~ids.isin(known)]
-            new = new.astype({"batch_id": "int64", "t": "int64"})
-            if bound_us is not None and len(new):
-                # Greatest minute of earlier batches, for every batch of this micro-batch.
-                per_batch = new.groupby("batch_id")["t"].max().sort_index()
-                before = per_batch.cummax().shift(1)
-                if max_t is not None:
-                    before = before.fillna(max_t).clip(lower=max_t)
-                limit = new["batch_id"].map(before)
-                late = limit.notna() & (new["t"] < limit - bound_us)
-                if late.any():
-                    outputs.append(_as_output(symbol, new[late], "too_late"))
-                new = new[~late]
-            if len(new):
-                if len(new[~new["archive"].astype(bool)]):
-                    newest = int(new.loc[~new["archive"].astype(bool), "t"].max())
-                    max_t = newest if max_t is None else max(max_t, newest)
-                full = _sorted(pd.concat([hist, new[ROW_FIELDS + ["batch_id"]]], ignore_index=True))
-                out, last_signal = _emit(full, emitted, nn_dropped, last_signal, cut)
-                if out is not None:
-                    outputs.append(_signal_rows(symbol, out))
-                    emitted.update(int(t) for t in out["t"])
-                hist = full.drop(columns="batch_id")
-            if bound_us is not None and max_t is not None:
-                horizon = max_t - bound_us
-                old = hist["t"] < horizon
-                keep_from = max(0, int(old.sum()) - warm)
-                cut = _ema_at(hist["close"].iloc[:keep_from], cut)
-                nn_dropped += int(hist.iloc[:keep_from]["close"].notna().sum())
-                hist = hist.iloc[keep_from:].reset_index(drop=True)
-                emitted = {t for t in emitted if t >= horizon}
-        hist = hist.drop(columns=[c for c in ("batch_id",) if c in hist.columns])
-        ema = None if np.isnan(cut[0]) else float(cut[0])
-        state.update((*_state_values(hist, emitted, nn_dropped, max_t, last_signal), ema, cut[1]))
-        for o in outputs:
-            yield o
-
-    return fn
-
-
-# Rows before a recomputed tail that SMA(5) and RSI(10) frames can reach.
-_CONTEXT_ROWS = 10
-
-
-def _ema_at(dropped: pd.Series, cut: tuple[float, int], span: int = 10) -> tuple[float, int]:
-    """The EMA after the dropped closes, and how many NULL closes have followed its last price."""
-    if not len(dropped):
-        return cut
-    prices = np.flatnonzero(dropped.notna().to_numpy())
-    nulls = len(dropped) - 1 - prices[-1] if len(prices) else cut[1] + len(dropped)
-    return float(seeded_ema(dropped.astype("float64"), span, *cut)[-1]), int(nulls)
-
-
-def _emit(full: pd.DataFrame, emitted: set, nn_dropped: int, last_signal, cut: tuple[float, int] = (np.nan, 0), span: int = 10):
-    """Rows to emit for minutes first seen in this micro-batch, with their indicators."""
-    live = full[~full["archive"].astype(bool) & (full["batch_id"] > np.iinfo("int64").min)]
-    live = live[~live["t"].isin(emitted)]
+    seed, seed_nulls, seen_before = ema_before
+    streamed, earlier = ~full["archive"].astype(bool), full["batch_id"] == _EARLIER
+    live = full[streamed & ~earlier]
+    live = live[~live["t"].isin(full.loc[streamed & earlier, "t"])]
     if not len(live):
-        return None, last_signal
+        return None
     first_batch = live.groupby("t")["batch_id"].min()
     live = live.assign(_first=live["t"].map(first_batch))
     visible = live[live["batch_id"] <= live["_first"]]
@@ -306,7 +379,7 @@ def _emit(full: pd.DataFrame, emitted: set, nn_dropped: int, last_signal, cut: t
     batch = full["batch_id"].to_numpy()
     exact = np.maximum.accumulate(batch)[pos] <= first
 
-    ind = pandas_indicators(full["close"], nn_dropped, span=span, seed=cut[0], nulls=cut[1])
+    ind = pandas_indicators(full["close"], seen_before, span=span, seed=seed, nulls=seed_nulls, before=before)
     cols = [c for c in ind.columns if c != "_y"]
     vals = ind[cols].to_numpy()[pos].copy()
     if not exact.all():
@@ -319,15 +392,15 @@ def _emit(full: pd.DataFrame, emitted: set, nn_dropped: int, last_signal, cut: t
             p0 = int(np.argmax(later))
             start = max(0, p0 - _CONTEXT_ROWS)
             idx = np.arange(start, len(full))[~later[start:]]
-            x = close[idx]
-            ctx = int(np.sum(idx < p0))
+            lead = before[max(0, len(before) - _CONTEXT_ROWS + p0 - start):]
+            x = np.concatenate([lead, close[idx]])
+            ctx = len(lead) + int(np.sum(idx < p0))
             obs_before = np.flatnonzero(notnull[:p0])
-            seed = raw_y[p0 - 1] if len(obs_before) else cut[0]
-            nulls = (p0 - 1 - obs_before[-1]) if len(obs_before) else cut[1] + p0
-            y = ema_steps(seed, int(nulls), x[ctx:], span)
-            seen = nn_dropped + nn_prefix[p0] + np.cumsum(notnull[idx[ctx:]])
+            nulls = (p0 - 1 - obs_before[-1]) if len(obs_before) else seed_nulls + p0
+            y = ema_steps(raw_y[p0 - 1] if len(obs_before) else seed, int(nulls), x[ctx:], span)
+            seen = seen_before + nn_prefix[p0] + np.cumsum(~np.isnan(x[ctx:]))
             ema = np.concatenate([np.full(ctx, np.nan), np.where(seen >= span, y, np.nan)])
-            where = {p: i for i, p in enumerate(idx)}
+            where = {p: i for i, p in enumerate(idx, len(lead))}
             ks = np.flatnonzero((first == b) & ~exact)
             for k, row in zip(ks, tail_values(x, [where[pos[k]] for k in ks], ema)):
                 vals[k] = row
@@ -335,21 +408,7 @@ def _emit(full: pd.DataFrame, emitted: set, nn_dropped: int, last_signal, cut: t
     out[cols] = vals
     out["signal"] = label(out["SMA_5"], out["EMA_10"], out["RSI_10"])
     out["batch_id"] = out["_first"].astype("int64")
-    out = out.sort_values(["batch_id", "t"], kind="stable").reset_index(drop=True)
-    out["previous_signal"] = [last_signal] + list(out["signal"][:-1])
-    return out, out["signal"].iloc[-1]
-
-
-def _state_values(hist: pd.DataFrame, emitted: set, nn_dropped: int, max_t, last_signal):
-    def col(name, cast=None):
-        vals = hist[name].tolist()
-        if cast is not None:
-            vals = [None if (v is None or (isinstance(v, float) and np.isnan(v))) else cast(v) for v in vals]
-        return vals
-    floats = {c: col(c, float) for c in ("open", "high", "low", "close", "volume")}
-    return [col("t", int), col("seq", int), col("topic"), col("partition", int), floats["open"],
-            floats["high"], floats["low"], floats["close"], floats["volume"], col("archive", bool),
-            sorted(emitted), int(nn_dropped), None if max_t is None else int(max_t), last_signal]
+    return out
 
 
 def _as_output(symbol: str, df: pd.DataFrame, kind: str) -> pd.DataFrame:
@@ -363,7 +422,3 @@ def _as_output(symbol: str, df: pd.DataFrame, kind: str) -> pd.DataFrame:
             out[name] = pd.Series(np.nan if isinstance(kind_of, T.DoubleType) else None, index=out.index,
                                   dtype="float64" if isinstance(kind_of, T.DoubleType) else "object")
     return out[[n for n, _ in OUTPUT_FIELDS]]
-
-
-def _signal_rows(symbol: str, df: pd.DataFrame) -> pd.DataFrame:
-    return _as_output(symbol, df.assign(record=df["topic"]), "signal")

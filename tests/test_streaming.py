@@ -1,14 +1,19 @@
 import datetime as dt
 import json
 import math
+import random
 
-from pyspark.sql import Row
+import numpy as np
+import pandas as pd
+import pytest
+from bruteforce import close_enough, emitted
 from pyspark.sql import functions as F
 
 from candela import stream_jobs
 from candela.schemas import MESSAGE_SCHEMA
 from candela.sinks.topic import TopicSink
 from candela.streaming import jobs as sj
+from candela.streaming.state import SignalProcessor
 
 BASE = dt.datetime(2024, 1, 1, 6, 0, tzinfo=dt.timezone.utc)
 
@@ -76,20 +81,6 @@ def test_late_candle_beyond_bound_is_rejected(spark, scratch):
 
 
 def test_single_pass_emission_matches_replaying_every_batch():
-    import random
-
-    import numpy as np
-    import pandas as pd
-
-    from candela.streaming.state import make_state_function
-    from bruteforce import emitted
-
-    class State:
-        exists = False
-
-        def update(self, values):
-            self.values = values
-
     # Made-up polls for the test: each broker minute revises the previous wall-clock
     # minute and opens the next; some polls arrive late or carry a NULL close.
     rnd = random.Random(5)
@@ -108,8 +99,7 @@ def test_single_pass_emission_matches_replaying_every_batch():
     pdf = pd.DataFrame(rows, columns=["t", "seq", "close", "batch_id"])
     pdf = pdf.assign(stock_symbol="S", topic="s_topic", partition=0, open=pdf["close"], high=pdf["close"],
                      low=pdf["close"], volume=1.0, archive=False)
-    fn = make_state_function(None)
-    got = pd.concat(list(fn(("S",), iter([pdf]), State())), ignore_index=True)
+    got = pd.concat(list(_processor()[0].handleInputRows(("S",), iter([pdf]), None)), ignore_index=True)
     got = got[got["kind"] == "signal"]
     assert len(got) == len(expected)
     for r in got.itertuples():
@@ -121,37 +111,90 @@ def test_single_pass_emission_matches_replaying_every_batch():
         assert r.signal == sig
 
 
-def test_trimmed_history_keeps_indicators_exact():
-    """Runs of NULL closes longer than what is kept of a series: made-up rows, one broker minute in each call."""
-    import random
+@pytest.mark.parametrize("bound, block, per_batch", [(5, 10, 1), (None, 10, 1), (None, 7, 13), (None, 100_000, 50), (20, 30, 9)])
+def test_history_in_blocks_gives_the_same_rows(bound, block, per_batch):
+    """Runs of NULL closes over many blocks and late candles: made-up rows, ``per_batch`` broker minutes in each call."""
+    rnd = random.Random(8)
+    rows = [(max(0, b - (rnd.choice([2, 5]) if b % 9 == 4 else 0)), 2 * b + i, None if 30 < b < 300 or b % 7 == 0 else 50 + rnd.random(), b)
+            for b in range(360) for i in range(rnd.choice([1, 1, 2]))]
+    if bound is None:  # and some from blocks long past
+        rows += [(b - 300, 2000 + b, 70 + rnd.random(), b) for b in range(301, 360, 20)]
+    _check_blocks(rows, bound, block, per_batch)
 
-    import pandas as pd
-    from bruteforce import close_enough, emitted
 
-    from candela.streaming.state import STATE_SCHEMA, make_state_function
+def test_blocks_that_no_candle_touches_stay_unread():
+    rnd = random.Random(9)
+    rows = [(b, b, 50 + rnd.random(), b) for b in range(400)] + [(b - 350, 5000 + b, 60.0, b) for b in (370, 390)]
+    state = _check_blocks(rows, None, 50, 40)
+    state["rows"].reads.clear()
+    processor = _processor(None, 50, state)[0]
+    list(processor.handleInputRows(("S",), iter([_candles([(401, 9001, 50.0, 401), (60, 9002, 55.0, 402)])]), None))
+    assert state["rows"].reads == {(1,)}  # block 8 is new
 
-    class State:
-        exists = False
 
-        def update(self, values):
-            assert len(values) == len(STATE_SCHEMA)
-            self.exists, self.get = True, values
+def _candles(rows):
+    pdf = pd.DataFrame(rows, columns=["t", "seq", "close", "batch_id"]).astype({"close": "float64"})
+    return pdf.assign(t=pdf["t"] * 60_000_000, stock_symbol="S", topic="s_topic", partition=0, open=1.0, high=1.0, low=1.0, volume=1.0,
+                      archive=False)
 
-    rnd = random.Random(8)
-    rows = [(b - (2 if b % 9 == 4 else 0), b, None if 30 < b < 300 or b % 7 == 0 else 50 + rnd.random(), b) for b in range(360)]
-    fn, state, got = make_state_function(5), State(), {}
-    for t, seq, close, b in rows:
-        pdf = pd.DataFrame([(t * 60_000_000, seq, close, b)], columns=["t", "seq", "close", "batch_id"]).astype({"close": "float64"})
-        pdf = pdf.assign(stock_symbol="S", topic="s_topic", partition=0, open=1.0, high=1.0, low=1.0, volume=1.0, archive=False)
-        for out in fn(("S",), iter([pdf]), state):
+
+class _Map(dict):
+    """Stands in for Spark's map and value state."""
+
+    def __init__(self):
+        self.reads = set()
+
+    def getValue(self, key):
+        self.reads.add(key)
+        return self[key]
+
+    def updateValue(self, key, value):
+        self[key] = value
+
+    def removeKey(self, key):
+        del self[key]
+
+    def exists(self):
+        return "value" in self
+
+    def get(self):
+        return self["value"]
+
+    def update(self, value):
+        self["value"] = value
+
+
+def _processor(bound=None, block=1440, states=None):
+    states = {} if states is None else states
+
+    class Handle:
+        def getMapState(self, name, *schemas):
+            return states.setdefault(name, _Map())
+
+        getValueState = getMapState
+
+    processor = SignalProcessor(bound, block)
+    processor.init(Handle())
+    return processor, states
+
+
+def _check_blocks(rows, bound, block, per_batch):
+    processor, states = _processor(bound, block)
+    rows, got = sorted(rows, key=lambda r: r[3]), {}
+    for start in range(0, rows[-1][3] + 1, per_batch):
+        part = [r for r in rows if start <= r[3] < start + per_batch]
+        for out in processor.handleInputRows(("S",), iter([_candles(part)]), None):
             for r in out.itertuples():
+                assert r.kind == "signal"
                 got[int(pd.Timestamp(r.local_time).value // 60_000_000_000)] = [
-                    None if pd.isna(x) else x for x in (r.SMA_5, r.EMA_10, r.RSI_10)]
-        assert len(state.get[0]) < 20
+                    None if pd.isna(x) else x for x in (r.batch_id, r.seq, r.SMA_5, r.EMA_10, r.RSI_10)]
+        if bound:
+            assert len(states["rows"]) <= bound // block + 2 + per_batch // block
     expected = emitted(rows)
     assert got.keys() == expected.keys()
     for t, values in got.items():
-        assert all(close_enough(a, b) for a, b in zip(values, expected[t][2:5])), (t, values, expected[t])
+        assert all(close_enough(a, b) for a, b in zip(values, expected[t][:5])), (t, values, expected[t])
+    return states
 
 
 def _assert_same_rows(got, expected, columns):
