@@ -37,7 +37,7 @@ from candela.sinks import topic as topic_sink
 from candela.sources.archive import nan_to_null
 from candela.sources.messages import one_row, parsed_payload, payload_fields, usable_candles
 from candela.streaming import state
-from candela.streaming.state import INPUT_COLUMNS, OUTPUT_SCHEMA
+from candela.streaming.state import INPUT_COLUMNS, OUTPUT_SCHEMA, SUMMARY_OUTPUT_SCHEMA
 
 # Spark's process starts a Python worker that doesn't get the shipped package, so the state's code travels with the query.
 cloudpickle.register_pickle_by_value(state)
@@ -130,14 +130,18 @@ STATE_STORE = {
 }
 
 
-def signal_stream(inputs: DataFrame, bound_minutes: int | None = None) -> DataFrame:
-    """Emitted signal rows (``kind='signal'``) and rejected late candles (``kind='too_late'``)."""
+def signal_stream(inputs: DataFrame, bound_minutes: int | None = None, hourly: bool = False) -> DataFrame:
+    """Emitted signal rows (``kind='signal'``) and rejected late candles (``kind='too_late'``).
+
+    With ``hourly``, also the summaries of the hours that a micro-batch changed (``kind='hour'``).
+    """
     spark = inputs.sparkSession
     ship_package(spark)
     for name, value in STATE_STORE.items():
         spark.conf.set(name, value)
+    processor, schema = (state.SummaryProcessor, SUMMARY_OUTPUT_SCHEMA) if hourly else (state.SignalProcessor, OUTPUT_SCHEMA)
     return (inputs.select(*INPUT_COLUMNS).groupBy(SYMBOL)
-            .transformWithStateInPandas(state.SignalProcessor(bound_minutes), OUTPUT_SCHEMA, "Append", "None"))
+            .transformWithStateInPandas(processor(bound_minutes), schema, "Append", "None"))
 
 
 # --- sinks per micro-batch ---------------------------------------------------------------------
@@ -149,6 +153,7 @@ class SignalSinks:
     topic: topic_sink.TopicSink | None = None
     topic_name: str = SIGNAL_TOPIC
     late_path: str | None = None
+    hourly_path: str | None = None
     extra: list[Callable[[DataFrame, int], None]] = field(default_factory=list)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
@@ -166,6 +171,8 @@ class SignalSinks:
                 late = batch.filter(F.col("kind") == "too_late").select(SYMBOL, TIME, SEQ, "batch_id")
                 late.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").option(
                     "partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(self.late_path)
+            if self.hourly_path:
+                write_changed_hours(batch.filter(F.col("kind") == "hour"), self.hourly_path, epoch_id)
             for writer in self.extra:
                 writer(signals, epoch_id)
         finally:
@@ -179,7 +186,7 @@ def start_signal_stream(inputs: DataFrame, sinks: SignalSinks, checkpoint: str,
     Without it, the query ends after everything available now.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return write_signals(signal_stream(inputs, bound_minutes), sinks, checkpoint, trigger)
+    return write_signals(signal_stream(inputs, bound_minutes, sinks.hourly_path is not None), sinks, checkpoint, trigger)
 
 
 def write_signals(emitted: DataFrame, sinks: SignalSinks, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -270,69 +277,22 @@ def jdbc_appender(url: str, table: str, properties: dict | None = None) -> Calla
     return write
 
 
-SUMMARY_SCHEMA = (f"{SYMBOL} string, hour timestamp_ntz, open double, _open_t timestamp_ntz, high double, low double, "
-                  "close double, _close_t timestamp_ntz, volume double, _first_close double, "
-                  "_first_close_t timestamp_ntz, n_candles long, n_buy long, n_sell long, n_hold long, version long")
-_PARTIALS = ["open", "_open_t", "high", "low", "close", "_close_t", "volume", "_first_close", "_first_close_t",
-             "n_candles", "n_buy", "n_sell", "n_hold"]
-
-
-def _hour_partials(signals: DataFrame) -> DataFrame:
-    t = F.col(TIME)
-    hour = F.timestamp_add("SECOND", -(F.minute(t) * 60 + F.floor(F.second(t))).cast("int"), t)
-
-    def first(c):
-        return F.min_by(F.struct(t.alias("t"), F.col(c).alias("v")), F.when(F.col(c).isNotNull(), t))
-
-    def last(c):
-        return F.max_by(F.struct(t.alias("t"), F.col(c).alias("v")), F.when(F.col(c).isNotNull(), t))
-
-    agg = signals.withColumn("hour", hour).groupBy(SYMBOL, "hour").agg(
-        first("open").alias("_o"), F.max("high").alias("high"), F.min("low").alias("low"),
-        last("close").alias("_c"), F.sum("volume").alias("volume"), first("close").alias("_fc"),
-        F.count(F.lit(1)).alias("n_candles"),
-        *[F.count_if(F.col("signal") == s).alias(f"n_{s.lower()}") for s in ("BUY", "SELL", "HOLD")])
-    return agg.select(SYMBOL, "hour", F.col("_o.v").alias("open"), F.col("_o.t").alias("_open_t"), "high", "low",
-                      F.col("_c.v").alias("close"), F.col("_c.t").alias("_close_t"), "volume",
-                      F.col("_fc.v").alias("_first_close"), F.col("_fc.t").alias("_first_close_t"),
-                      "n_candles", "n_buy", "n_sell", "n_hold")
-
-
-def _merge_partials(parts: DataFrame) -> DataFrame:
-    def pick(value, when_col, newest):
-        keyed = F.when(F.col(value).isNotNull(), F.col(when_col))
-        fn = F.max_by if newest else F.min_by
-        return fn(F.struct(F.col(when_col).alias("t"), F.col(value).alias("v")), keyed)
-
-    agg = parts.groupBy(SYMBOL, "hour").agg(
-        pick("open", "_open_t", False).alias("_o"), F.max("high").alias("high"), F.min("low").alias("low"),
-        pick("close", "_close_t", True).alias("_c"), F.sum("volume").alias("volume"),
-        pick("_first_close", "_first_close_t", False).alias("_fc"),
-        *[F.sum(c).alias(c) for c in ("n_candles", "n_buy", "n_sell", "n_hold")])
-    return agg.select(SYMBOL, "hour", F.col("_o.v").alias("open"), F.col("_o.t").alias("_open_t"), "high", "low",
-                      F.col("_c.v").alias("close"), F.col("_c.t").alias("_close_t"), "volume",
-                      F.col("_fc.v").alias("_first_close"), F.col("_fc.t").alias("_first_close_t"),
-                      *[F.col(c).cast("long").alias(c) for c in ("n_candles", "n_buy", "n_sell", "n_hold")])
+HOURLY_SCHEMA = (f"{SYMBOL} string, hour timestamp_ntz, open double, high double, low double, close double, volume double, "
+                 "return double, n_candles long, n_buy long, n_sell long, n_hold long, day date, epoch long")
 
 
-def hourly_summary_updater(path: str) -> Callable[[DataFrame, int], None]:
-    """Fold each batch's emitted rows into per (symbol, hour) partial aggregates.
-
-    Groups may be revised by later batches; no row is dropped for lateness.
-    """
-
-    def update(signals: DataFrame, epoch_id: int) -> None:
-        spark = signals.sparkSession
-        parts = _hour_partials(signals)
-        prev = _previous_version(spark, path, epoch_id)
-        if prev is not None:
-            parts = prev.select(SYMBOL, "hour", *_PARTIALS).unionByName(parts)
-        _write_version(_merge_partials(parts), path, epoch_id)
-
-    return update
+def write_changed_hours(hours: DataFrame, path: str, epoch_id: int) -> None:
+    """Add a micro-batch's new summaries of the hours it changed; those of other hours stay as they are."""
+    growth = F.when(F.col("first_close") != 0, F.col("close") / F.col("first_close") - 1)
+    rows = hours.select(SYMBOL, F.col(TIME).alias("hour"), "open", "high", "low", "close", "volume", growth.alias("return"),
+                        "n_candles", "n_buy", "n_sell", "n_hold", F.to_date(TIME).alias("day"),
+                        F.lit(epoch_id).cast("long").alias("epoch"))
+    table_sink.write_days(rows, path, ["day", "epoch"])
 
 
-def finish_hourly_summary(partials: DataFrame) -> DataFrame:
-    ret = F.when(F.col("_first_close") != 0, F.col("close") / F.col("_first_close") - 1)
-    return partials.select(SYMBOL, "hour", "open", "high", "low", "close", "volume", ret.alias("return"),
-                           "n_candles", "n_buy", "n_sell", "n_hold")
+def read_hours(spark: SparkSession, path: str) -> DataFrame:
+    """The newest summary of each symbol and hour."""
+    hours = read_written(spark, path, HOURLY_SCHEMA)
+    rest = [c for c in hours.columns if c not in (SYMBOL, "hour", "day", "epoch")]
+    return (hours.groupBy(SYMBOL, "hour").agg(F.max_by(F.struct(*rest), "epoch").alias("newest"))
+            .select(SYMBOL, "hour", "newest.*"))

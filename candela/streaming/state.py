@@ -64,6 +64,11 @@ OUTPUT_FIELDS = [
 ]
 OUTPUT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in OUTPUT_FIELDS])
 
+#: Columns that only rows of kind ``hour`` fill (:class:`SummaryProcessor`).
+HOUR_FIELDS = [("first_close", T.DoubleType()), ("n_candles", T.LongType()), ("n_buy", T.LongType()), ("n_sell", T.LongType()),
+               ("n_hold", T.LongType())]
+SUMMARY_OUTPUT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in OUTPUT_FIELDS + HOUR_FIELDS])
+
 # Input rows the state function expects (one candle per record, with its logical batch).
 INPUT_COLUMNS = ["stock_symbol", "t", "seq", "topic", "partition", "open", "high", "low", "close",
                  "volume", "archive", "batch_id"]
@@ -352,6 +357,54 @@ class SignalProcessor(StatefulProcessor):
             self._closes.removeKey((b,))
 
 
+_HOUR_US = 60 * MINUTE_US
+#: What is kept of an hour: its prices with their times, its totals, and how many rows had each signal.
+_HOUR_PARTS = ["open", "open_t", "high", "low", "close", "close_t", "volume", "first_close", "first_close_t", "n_candles", "n_buy",
+               "n_sell", "n_hold"]
+
+
+class SummaryProcessor(SignalProcessor):
+    """Also keeps a summary of each hour's emitted rows, and gives the hours that changed as rows of kind ``hour``.
+
+    An hour can change however late a row is; with a bound, it keeps its summary after its candles are dropped.
+    """
+
+    def init(self, handle) -> None:
+        super().init(handle)
+        self._hours = handle.getMapState("hours", "hour long", "parts array<double>")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        columns = SUMMARY_OUTPUT_SCHEMA.names
+        for out in super().handleInputRows(key, rows, timerValues):
+            yield out.reindex(columns=columns)
+            if out["kind"].iloc[0] == "signal":
+                hours = self._updated(out)
+                found = _as_output(key[0], hours.assign(t=hours.index * _HOUR_US, seq=0), "hour")
+                yield found.assign(**{c: hours[c].to_numpy() for c, _ in HOUR_FIELDS}).reindex(columns=columns)
+
+    def _updated(self, out: pd.DataFrame) -> pd.DataFrame:
+        t = out["local_time"].astype("datetime64[us]").astype("int64")
+        price_t = t.where(out["close"].notna())
+        counts = {f"n_{s.lower()}": (out["signal"] == s).astype("float64") for s in ("BUY", "SELL", "HOLD")}
+        parts = out[["open", "high", "low", "close", "volume"]].assign(
+            hour=t // _HOUR_US, open_t=t.where(out["open"].notna()), close_t=price_t, first_close=out["close"], first_close_t=price_t,
+            n_candles=1.0, **counts)
+        before = [(hour, *self._hours.getValue((int(hour),))[0]) for hour in parts["hour"].unique()
+                  if self._hours.containsKey((int(hour),))]
+        if before:
+            parts = pd.concat([pd.DataFrame(before, columns=["hour", *_HOUR_PARTS], dtype="float64").astype({"hour": "int64"}), parts])
+        groups = parts.groupby("hour")
+        # The first and last values that aren't missing.
+        found = groups[["open_t", "low", "first_close_t"]].min().join(groups[["high", "close_t"]].max()).join(
+            groups[["n_candles", *counts]].sum()).assign(
+            volume=groups["volume"].sum(min_count=1), open=parts.sort_values("open_t").groupby("hour")["open"].first(),
+            first_close=parts.sort_values("first_close_t").groupby("hour")["first_close"].first(),
+            close=parts.sort_values("close_t").groupby("hour")["close"].last())
+        for hour, values in zip(found.index, found[_HOUR_PARTS].to_numpy(dtype="float64").tolist()):
+            self._hours.updateValue((int(hour),), (values,))
+        return found
+
+
 def _emit(full: pd.DataFrame, before: np.ndarray, ema_before: tuple[float, int, int], span: int = 10) -> pd.DataFrame | None:
     """Rows to emit for minutes first seen in this micro-batch, with their indicators.
 

@@ -10,6 +10,7 @@ from bruteforce import close_enough, emitted
 from pyspark.sql import functions as F
 
 from candela import stream_jobs
+from candela.plans import reports
 from candela.schemas import MESSAGE_SCHEMA
 from candela.sinks.topic import TopicSink
 from candela.streaming import jobs as sj
@@ -219,3 +220,27 @@ def test_stream_outputs_agree_with_emitted_rows(spark, data_dir):
         rows = got.collect()
         assert len(got.columns) == width and len(rows) == len(expected)
         _assert_same_rows(rows, expected, got.columns)
+
+
+def test_hourly_summary_covers_every_emitted_row(spark, scratch):
+    """Over several runs, with late rows, gaps and NULL closes: made-up polls from before and after the full hour."""
+    rnd = random.Random(3)
+    polls = [(b, [(f"{10 + m // 60}:{m % 60:02}", None if rnd.random() < 0.2 else 50 + rnd.random())
+                  for m in {b, max(0, b - rnd.choice([0, 1, 70]))}]) for b in range(0, 150, 3)]
+    messages = _records(spark, polls)
+    first = int(BASE.timestamp() // 60)
+    source, hours = scratch + "/source", scratch + "/hours"
+    for lo, hi in ((0, 50), (50, 100), (100, 200)):
+        sj.append_replay_slice(messages, source, first + lo, first + hi)
+        sinks = sj.SignalSinks(table_path=scratch + "/signals", hourly_path=hours)
+        sj.run_signal_stream(spark, sj.state_input(sj.read_message_stream(spark, source)), sinks, scratch + "/checkpoint")
+    expected = reports.hourly_symbol_summary(sj.read_emitted(spark, scratch + "/signals"))
+    got = sj.read_hours(spark, hours)
+    assert got.columns == expected.columns and [t for _, t in got.dtypes] == [t for _, t in expected.dtypes]
+    got, expected = ({r.hour: r for r in df.collect()} for df in (got, expected))
+    assert got.keys() == expected.keys() and len(got) == 3
+    for hour, row in expected.items():
+        for a, b in zip(got[hour], row):
+            assert a == b or math.isclose(a, b, rel_tol=1e-9), (got[hour], row)
+    # A run wrote only the hours that it changed.
+    assert spark.read.parquet(hours).count() < 3 * len(got)
