@@ -325,12 +325,27 @@ def strategy_backtest(spark: SparkSession, d: str) -> DataFrame:
     return reports.strategy_backtest(archive_plus_live_signals(spark, d))
 
 
+def portfolio_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """The value of each quote asset's markets at every minute, traded by the signals and just held."""
+    return reports.portfolio_values(archive_plus_live_signals(spark, d), read_table(spark, d, "markets"))
+
+
+def _signals_by_lengths(spark: SparkSession, d: str, sma_ns: tuple[int, ...], spans: tuple[int, ...], rsi_ns: tuple[int, ...]) -> DataFrame:
+    candles = batch.archive_then_live(_archive(spark, d), _messages(spark, d), run_dir(spark, "candles") + "/candles")
+    rows = batch.signals_by_lengths(candles, batch.BOTH_ORDER, list(sma_ns), list(spans), list(rsi_ns))
+    return staged(rows, "signals_by_lengths")
+
+
 def strategy_parameter_search(spark: SparkSession, d: str, sma_ns: tuple[int, ...] = (5, 10, 20),
                               spans: tuple[int, ...] = (10, 20, 50), rsi_ns: tuple[int, ...] = (10, 14, 20)) -> DataFrame:
     """The indicator lengths whose signals would have earned most, per symbol."""
-    candles = batch.archive_then_live(_archive(spark, d), _messages(spark, d), run_dir(spark, "candles") + "/candles")
-    rows = batch.signals_by_lengths(candles, batch.BOTH_ORDER, list(sma_ns), list(spans), list(rsi_ns))
-    return reports.strategy_growth(staged(rows, "signals_by_lengths"))
+    return reports.strategy_growth(_signals_by_lengths(spark, d, sma_ns, spans, rsi_ns))
+
+
+def walk_forward_test(spark: SparkSession, d: str, sma_ns: tuple[int, ...] = (5, 10, 20),
+                      spans: tuple[int, ...] = (10, 20, 50), rsi_ns: tuple[int, ...] = (10, 14, 20)) -> DataFrame:
+    """What indicator lengths chosen from past days would have earned on each next day, per symbol."""
+    return reports.walk_forward(_signals_by_lengths(spark, d, sma_ns, spans, rsi_ns))
 
 
 def full_history_rebuild(spark: SparkSession, d: str) -> DataFrame:

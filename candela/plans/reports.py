@@ -138,6 +138,33 @@ def strategy_backtest(signals: DataFrame, also: tuple[str, ...] = ()) -> DataFra
         (F.col("exit_price") / F.col("close") - 1).alias("trade_return"))
 
 
+def portfolio_values(signals: DataFrame, markets: DataFrame) -> DataFrame:
+    """What equal stakes in all symbols of a quote asset are worth at each minute, traded by the signals and just held.
+
+    Every symbol of ``markets`` with a usable close (finite, above 0) starts at 1, moves at its own rows only, and no stakes move
+    between symbols. Positions are those of :func:`strategy_backtest`. ``peak_value`` is the greatest ``strategy_value`` so far.
+
+    The means are running totals of the symbols' changes, so symbols and minutes are never paired.
+    """
+    w = _by_symbol_in_time()
+    upto, before = (w.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    listed = markets.select(F.col("symbol").alias(SYMBOL), "quote_asset").distinct()
+    rows = signals.filter((F.col("close") > 0) & (F.col("close") < float("inf"))).select(SYMBOL, TIME, "close", "signal")
+    bought = F.last(F.when(F.col("signal").isin(BUY, SELL), F.col("signal")), ignorenulls=True).over(before) == BUY
+    values = (rows.withColumn("step", F.when(bought, F.col("close") / F.lag("close").over(w)).otherwise(1.0))
+              .withColumns({"traded": F.product("step").over(upto), "held": F.col("close") / F.first("close").over(upto)}))
+    changes = [(F.col(c) - F.coalesce(F.lag(c).over(w), F.lit(1.0))).alias(c) for c in ("traded", "held")]
+    moves = values.select(SYMBOL, TIME, *changes, F.lag(TIME).over(w).isNull().alias("starts"))
+    by_minute = (moves.join(listed, SYMBOL).groupBy("quote_asset", TIME)
+                 .agg(F.sum("traded").alias("traded"), F.sum("held").alias("held"), F.count_if("starts").alias("starts")))
+    asset = Window.partitionBy("quote_asset")
+    so_far = asset.orderBy(TIME).rowsBetween(Window.unboundedPreceding, 0)
+    symbols = F.sum("starts").over(asset)
+    return by_minute.select("quote_asset", TIME, (1 + F.sum("traded").over(so_far) / symbols).alias("strategy_value"),
+                            (1 + F.sum("held").over(so_far) / symbols).alias("hold_value")
+                            ).withColumn("peak_value", F.max("strategy_value").over(so_far))
+
+
 def strategy_growth(rows: DataFrame) -> DataFrame:
     """What each combination of indicator lengths would have earned for each symbol, and which is best.
 
@@ -155,6 +182,35 @@ def strategy_growth(rows: DataFrame) -> DataFrame:
     return out.withColumn("best", F.col("growth") >= greatest * (1 - 1e-9))
 
 
+def walk_forward(rows: DataFrame, usual: tuple[int, int, int] = (5, 10, 10)) -> DataFrame:
+    """How each symbol would have done each day with the indicator lengths that had earned most before that day.
+
+    ``rows`` is as for :func:`strategy_growth`. Only positions closed before a day count for its choice; of
+    equally good lengths (within 1e-9) the smallest are taken. A position counts for the day of its entry, whenever it
+    closes. ``default_growth`` is that of the ``usual`` lengths, NULL if they aren't among those tried.
+    """
+    lengths = ["s", "e", "r"]
+    each = rows.select(SYMBOL, TIME, "close", F.inline("signals"))
+    closed = (strategy_backtest(each, tuple(lengths)).filter("exit_price is not null")
+              .withColumn("gain", F.col("exit_price") / F.col("entry_price")))
+    left, entered = (closed.groupBy(SYMBOL, *lengths, F.to_date(c).alias("day")) for c in ("exit_time", "entry_time"))
+    days = (rows.groupBy(SYMBOL, F.to_date(TIME).alias("day")).agg(F.first("signals").alias("signals"))
+            .select(SYMBOL, "day", F.inline("signals")).drop("signal"))
+    key = [SYMBOL, "day", *lengths]
+    earlier = Window.partitionBy(SYMBOL, *lengths).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    tried = (days.join(left.agg(F.product("gain").alias("gained")), key, "left")
+             .join(entered.agg(F.count("*").alias("n_trades"), F.product("gain").alias("growth")), key, "left")
+             .na.fill({"gained": 1.0, "n_trades": 0, "growth": 1.0})
+             .withColumn("past_growth", F.coalesce(F.product("gained").over(earlier), F.lit(1.0))))
+    greatest = F.max("past_growth").over(Window.partitionBy(SYMBOL, "day"))
+    as_good = F.col("past_growth") >= F.col("greatest") * (1 - 1e-9)
+    is_usual = (F.col("s") == usual[0]) & (F.col("e") == usual[1]) & (F.col("r") == usual[2])
+    return (tried.withColumn("greatest", greatest).groupBy(SYMBOL, "day")
+            .agg(F.min(F.when(as_good, F.struct(*lengths, "past_growth", "n_trades", "growth"))).alias("chosen"),
+                 F.max(F.when(is_usual, F.col("growth"))).alias("default_growth"))
+            .select(SYMBOL, "day", "chosen.*", "default_growth"))
+
+
 def send_delay_by_hour(emitted_keys: DataFrame, candles: DataFrame) -> DataFrame:
     """Symbol-minutes first sent in each UTC hour, and how long they took from the broker.
 
