@@ -23,7 +23,7 @@ from candela.operators.series import HALO, NN_BEFORE, series_window
 from candela.plans import batch, ingest, quality, reports
 from candela.plans.batch import MESSAGE_ORDER
 from candela.schemas import OHLCV, SEQ, SIGNAL_COLUMNS, SYMBOL, TIME
-from candela.session import apply_runtime_conf, checkpointed, read_written, shared_dir, ship_package, staged
+from candela.session import apply_runtime_conf, checkpointed, read_written, shared_dir, staged
 from candela.sinks import jdbc, table, topic
 from candela.sources.archive import archive_candles
 from candela.sources.messages import PARSE_CANDLES_SQL, message_candles, parse_candles
@@ -530,23 +530,12 @@ def signal_jdbc_export(spark: SparkSession, d: str, url: str | None = None,
 
 
 def history_source(spark: SparkSession, d: str, slice_s: int = 3600) -> DataFrame:
-    """Read candle history for every active market over the logged span through the API source.
+    """The candle history of every active market, by requests of ``slice_s`` seconds over the logged span.
 
-    Requests cover the span of the logged calls in slices of ``slice_s``
-    seconds; the logged responses stand in for the exchange (replay
-    transport), so the read runs without network. Returns the backfilled
-    candle table of the fetched responses.
+    The requests are answered from the logged responses, so nothing is fetched twice;
+    :func:`candela.sources.history_api.fetch_history` sends the same plan to the exchange.
     """
-    from candela.sources.history_api import CandleHistorySource, requests_json
-
-    logged = read_table(spark, d, "history_responses")
-    span = logged.agg(F.min("from_ts"), F.max("to_ts")).first()
-    plan = ingest.backfill_requests(read_table(spark, d, "markets"), int(span[0]), int(span[1]), slice_s)
-    ship_package(spark)
-    spark.dataSource.register(CandleHistorySource)
-    fetched = (spark.read.format("candle_history").option("requests", requests_json(plan))
-               .option("replay_path", f"{d.rstrip('/')}/history_responses.parquet").load())
-    responses = fetched.select(F.monotonically_increasing_id().alias("response_id"), "symbol", "resolution",
-                               "from_ts", "to_ts", "http_status", "body",
-                               F.current_timestamp().alias("fetched_at"))
-    return ingest.backfill_candles(ingest.parse_responses(responses))
+    span = read_table(spark, d, "history_responses").agg(F.min("from_ts"), F.max("to_ts")).first()
+    first = span[0] or 0
+    plan = ingest.backfill_requests(read_table(spark, d, "markets"), first, max(span[1] or 0, first + 1), slice_s)
+    return ingest.answered(plan, ingest.backfill_candles(_responses(spark, d)), slice_s)

@@ -1,165 +1,61 @@
-"""The candle-history API as a partitioned Spark data source.
+"""Candle history from the exchange's API, one call for each row of a request plan.
 
-Each request (symbol, resolution, from_ts, to_ts) becomes one call; requests
-are spread over input partitions, so a backfill of many symbols and time
-slices runs as parallel tasks instead of a polling loop. Rows are the raw
-responses (HTTP status and body), which
-:func:`candela.plans.ingest.parse_responses` classifies and
-:func:`candela.plans.ingest.backfill_candles` expands.
-
-The transport is chosen by options:
-
-* ``url``: the exchange's history endpoint, called as
-  ``GET {url}?symbol=..&resolution=..&from=..&to=..`` with a timeout; a
-  failed call becomes a response row with status 0 instead of failing the task;
-* ``replay_path``: a Parquet table of logged responses (``symbol, from_ts,
-  to_ts, http_status, body, fetched_at``). A request is answered with the
-  candles of the logged ok responses for that symbol, newest fetch first
-  for a repeated minute, that fall inside the requested range, or with
-  ``{"s": "no_data"}``. This serves tests and reprocessing without network.
+A plan (:func:`candela.plans.ingest.backfill_requests`) is a DataFrame, so a backfill of
+many symbols and time slices is spread over tasks and never passes through
+Spark's driver. The result has the columns of logged responses:
+:func:`candela.plans.ingest.parse_responses` classifies them and
+:func:`candela.plans.ingest.backfill_candles` expands them. Write it to a table before using it
+twice; a plan that is evaluated again calls the API again.
 
 Usage::
 
-    spark.dataSource.register(CandleHistorySource)
-    df = (spark.read.format("candle_history")
-          .option("requests", requests_json(plan_df))
-          .option("url", "https://exchange.example/history").load())
+    plan = ingest.backfill_requests(markets, start, end)
+    responses = fetch_history(plan, http_call("https://exchange.example/history"))
 """
 
 from __future__ import annotations
 
 import json
-import math
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
-SCHEMA = "symbol string, resolution string, from_ts bigint, to_ts bigint, http_status int, body string"
-_ARRAYS = ["o", "h", "l", "c", "v"]
-
-
-def requests_json(requests: DataFrame) -> str:
-    """Serialise a request plan (``symbol, resolution, from_ts, to_ts``) for the ``requests`` option.
-
-    A plan holds one row per market and time slice, so its size is set by
-    the markets list and the requested range, not by data volume.
-    """
-    rows = requests.select("symbol", "resolution", "from_ts", "to_ts").collect()
-    return json.dumps([[r.symbol, r.resolution, int(r.from_ts), int(r.to_ts)] for r in rows])
-
-
-class RequestBatch(InputPartition):
-    def __init__(self, requests: list):
-        super().__init__(requests)
-        self.requests = requests
-
-
-class CandleHistorySource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "candle_history"
-
-    def schema(self) -> str:
-        return SCHEMA
-
-    def reader(self, schema) -> DataSourceReader:
-        return CandleHistoryReader(self.options)
+from pyspark.sql import functions as F
 
+from candela.schemas import RESPONSE_SCHEMA
+from candela.session import ship_package
 
-class CandleHistoryReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.requests = json.loads(options.get("requests", "[]"))
-        self.per_partition = int(options.get("requestsPerPartition", "16"))
-        self.url = options.get("url")
-        self.replay_path = options.get("replay_path")
-        self.timeout = float(options.get("timeout", "30"))
-        if not (self.url or self.replay_path):
-            raise ValueError("candle_history needs a 'url' or a 'replay_path' option")
+#: Takes symbol, resolution, first and last second; returns the HTTP status and the body.
+Call = Callable[[str, str, int, int], tuple[int, str | None]]
+REQUEST = ["symbol", "resolution", "from_ts", "to_ts"]
 
-    def partitions(self) -> list[RequestBatch]:
-        n = self.per_partition
-        return [RequestBatch(self.requests[i:i + n]) for i in range(0, len(self.requests), n)]
 
-    def read(self, partition: RequestBatch) -> Iterator[tuple]:
-        transport = (ReplayTransport(self.replay_path, partition.requests) if self.replay_path
-                     else HttpTransport(self.url, self.timeout))
-        for symbol, resolution, from_ts, to_ts in partition.requests:
-            status, body = transport.fetch(symbol, resolution, int(from_ts), int(to_ts))
-            yield symbol, resolution, int(from_ts), int(to_ts), status, body
-
-
-class HttpTransport:
-    def __init__(self, url: str, timeout: float):
-        self.url, self.timeout = url, timeout
-
-    def fetch(self, symbol: str, resolution: str, from_ts: int, to_ts: int) -> tuple[int, str | None]:
+def http_call(url: str, timeout: float = 30.0) -> Call:
+    """Calls ``GET {url}?symbol=..&resolution=..&from=..&to=..``; a failed connection has status 0."""
+    def call(symbol: str, resolution: str, from_ts: int, to_ts: int) -> tuple[int, str | None]:
         query = urllib.parse.urlencode({"symbol": symbol, "resolution": resolution, "from": from_ts, "to": to_ts})
         try:
-            with urllib.request.urlopen(f"{self.url}?{query}", timeout=self.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as exc:
-            return exc.code, exc.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, OSError) as exc:
-            return 0, json.dumps({"s": "error", "errmsg": str(exc)})
-
-
-class ReplayTransport:
-    """Answers requests from logged responses for the symbols of one partition."""
-
-    def __init__(self, path: str, requests: list):
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-
-        symbols = sorted({r[0] for r in requests})
-        lo = min(int(r[2]) for r in requests) if requests else 0
-        hi = max(int(r[3]) for r in requests) if requests else 0
-        table = ds.dataset(path).to_table(
-            columns=["symbol", "http_status", "body", "fetched_at", "from_ts", "to_ts"],
-            filter=pc.field("symbol").isin(symbols) & (pc.field("http_status") == 200)
-            & (pc.field("to_ts") >= lo) & (pc.field("from_ts") <= hi))
-        self.candles: dict[str, dict[int, tuple]] = {}
-        rows = sorted(table.to_pylist(), key=lambda r: r["fetched_at"])
-        for row in rows:
-            for t, values in _body_candles(row["body"]):
-                # Later fetches replace earlier ones for the same minute.
-                self.candles.setdefault(row["symbol"], {})[t] = values
-
-    def fetch(self, symbol: str, resolution: str, from_ts: int, to_ts: int) -> tuple[int, str]:
-        found = sorted((t, v) for t, v in self.candles.get(symbol, {}).items() if from_ts <= t <= to_ts)
-        if not found:
-            return 200, json.dumps({"s": "no_data"})
-        body = {"s": "ok", "t": [t for t, _ in found]}
-        for i, name in enumerate(_ARRAYS):
-            body[name] = [v[i] for _, v in found]
-        return 200, json.dumps(body)
-
-
-def _body_candles(body: str | None) -> list[tuple[int, tuple]]:
-    """Candles of a logged ok body: (t, (o, h, l, c, v)); unusable bodies give none."""
-    if not body:
-        return []
-    try:
-        doc = json.loads(body)
-    except ValueError:
-        return []
-    if not isinstance(doc, dict) or doc.get("s") != "ok" or not isinstance(doc.get("t"), list):
-        return []
-    arrays = [doc.get(k) if isinstance(doc.get(k), list) else [] for k in _ARRAYS]
-    out = []
-    for i, t in enumerate(doc["t"]):
-        if not isinstance(t, (int, float)) or isinstance(t, bool):
-            continue
-        vals = tuple(_number(a[i]) if i < len(a) else None for a in arrays)
-        out.append((int(t), vals))
-    return out
-
-
-def _number(v):
-    if isinstance(v, bool) or not isinstance(v, (int, float)):
-        return None
-    v = float(v)
-    return None if math.isnan(v) else v
+            with urllib.request.urlopen(f"{url}?{query}", timeout=timeout) as response:
+                return response.status, response.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as refused:
+            return refused.code, refused.read().decode("utf-8", errors="replace")
+        except OSError as failed:
+            return 0, json.dumps({"s": "error", "errmsg": str(failed)})
+    return call
+
+
+def fetch_history(requests: DataFrame, call: Call, tasks: int = 16) -> DataFrame:
+    """The response to each request. ``tasks`` is how many calls are under way at once, at most."""
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            answers = [(*call(r.symbol, r.resolution, int(r.from_ts), int(r.to_ts)), pd.Timestamp.now("UTC"))
+                       for r in part.itertuples(index=False)]
+            yield part.assign(**{name: [a[i] for a in answers] for i, name in enumerate(["http_status", "body", "fetched_at"])})
+
+    ship_package(requests.sparkSession)
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RESPONSE_SCHEMA if f.name != "response_id")
+    fetched = requests.select(*REQUEST).repartition(tasks).mapInPandas(run, kinds)
+    return fetched.select(F.monotonically_increasing_id().alias("response_id"), "*")

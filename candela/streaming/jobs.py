@@ -24,6 +24,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -201,6 +202,18 @@ def run_signal_stream(spark: SparkSession, inputs: DataFrame, sinks: SignalSinks
     start_signal_stream(inputs, sinks, checkpoint, bound_minutes).awaitTermination()
 
 
+def next_epoch(spark: SparkSession, checkpoint: str) -> int:
+    """The id that the next micro-batch of the query checkpointed at ``checkpoint`` gets; all before it are complete."""
+    try:
+        commits = spark.read.text(checkpoint + "/commits").inputFiles()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    ids = [int(p.rsplit("/", 1)[-1]) for p in commits if p.rsplit("/", 1)[-1].isdigit()]
+    return max(ids, default=-1) + 1
+
+
 def read_emitted(spark: SparkSession, table_path: str) -> DataFrame:
     """The signal table written by the stream: every emitted row with its batch id."""
     return read_written(spark, table_path, EMITTED_SCHEMA).select(*SIGNAL_COLUMNS, "batch_id")
