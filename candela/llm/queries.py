@@ -57,7 +57,8 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of words, bytes and unigram tokens of each document."""
-    return token_counts.counted(read_table(spark, tables_dir, "documents"), ["doc_id"])
+    docs = read_table(spark, tables_dir, "documents")
+    return token_counts.counted(docs, ["doc_id"], scores=token_counts.fitted_scores(docs))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str, every: int = 50, k: int = 5) -> DataFrame:
