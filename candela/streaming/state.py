@@ -6,6 +6,10 @@ batch ``b``'s candles to the symbol's history, every minute first seen in ``b``
 is emitted once, as its last revision so far, with ``batch_id = b`` and the
 indicators over that history. A minute is never emitted twice.
 
+A symbol's candles of a micro-batch are handled in runs of whole logical batches, one after the other, as if
+each had come in a micro-batch of its own. So the work on each candle, and the memory beside the candles
+themselves, don't grow with the micro-batch.
+
 The history is kept in blocks of wall-clock time (a day each), so a micro-batch
 reads and writes only the blocks its candles fall into, however long the series.
 What later blocks need of earlier ones is small: the last closes before them, for
@@ -73,6 +77,45 @@ SUMMARY_OUTPUT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in OUTPUT_FIE
 INPUT_COLUMNS = ["stock_symbol", "t", "seq", "topic", "partition", "open", "high", "low", "close",
                  "volume", "archive", "batch_id"]
 
+#: Candles packed for one symbol (:func:`pack`).
+CANDLES = ROWS.append(pa.field("batch_id", pa.int64()))
+PACKED_SCHEMA = "stock_symbol string, candles binary"
+#: How many input rows are packed together.
+_PACKED_ROWS = 1 << 16
+
+
+def _by_symbol(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    table = pa.Table.from_batches(batches)
+    symbols = table["stock_symbol"].combine_chunks().dictionary_encode(null_encoding="encode")
+    codes = symbols.indices.to_numpy()
+    rows = table.select(CANDLES.names).cast(CANDLES).combine_chunks().take(pa.array(np.argsort(codes, kind="stable"))).combine_chunks()
+    counts = np.bincount(codes, minlength=len(symbols.dictionary))
+    candles = [rows.slice(end - n, n).to_batches()[0].serialize().to_pybytes() for end, n in zip(np.cumsum(counts), counts)]
+    return pa.record_batch({"stock_symbol": symbols.dictionary, "candles": pa.array(candles, pa.binary())})
+
+
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The input rows with each symbol's candles in few rows: Spark hands rows to the state function one by one."""
+    held, n = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held, n = [*held, batch], n + batch.num_rows
+        if n >= _PACKED_ROWS:
+            yield _by_symbol(held)
+            held, n = [], 0
+    if held:
+        yield _by_symbol(held)
+
+
+def unpacked(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The candles of packed rows; other frames as they are."""
+    for chunk in chunks:
+        if "candles" not in chunk.columns:
+            yield chunk
+            continue
+        for candles in chunk["candles"]:
+            yield pa.ipc.read_record_batch(pa.py_buffer(bytes(candles)), CANDLES).to_pandas()
+
 
 def window_indicators(x: pd.Series, sma_n: int = 5, rsi_n: int = 10) -> pd.DataFrame:
     """SMA, delta, gain, loss, average gain/loss, RS and RSI of an ordered close series."""
@@ -224,6 +267,37 @@ _EARLIER = np.iinfo("int64").min
 _FORGOTTEN = 1e-18
 
 
+#: How many candles of a symbol are handled at once, more where a logical batch has more.
+ROWS_AT_ONCE = 100_000
+
+
+def _gathered(chunks: Iterator[pd.DataFrame]) -> dict[str, np.ndarray]:
+    """The input columns of all chunks, but for the key; each value is held once."""
+    parts: dict[str, list[np.ndarray]] = {c: [] for c in INPUT_COLUMNS[1:]}
+    for chunk in chunks:
+        for c, found in parts.items():
+            found.append(chunk[c].to_numpy(dtype="int64" if c in ("t", "batch_id") else None, copy=True))
+    return {c: np.concatenate(parts.pop(c)) for c in list(parts) if parts[c]}
+
+
+def batch_runs(chunks: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
+    """The rows in runs of whole logical batches, in their order, of about ``most`` rows each.
+
+    Archive rows are only history, so theirs is cut anywhere.
+    """
+    columns = _gathered(unpacked(chunks))
+    if not columns:
+        return
+    order = np.lexsort((columns["t"], columns["batch_id"]))
+    batch, archive = columns["batch_id"][order], columns["archive"][order].astype(bool)
+    ends = np.flatnonzero(np.append((batch[1:] != batch[:-1]) | archive[1:] & archive[:-1], True)) + 1
+    first = 0
+    while first < len(order):
+        end = int(ends[min(np.searchsorted(ends, first + most), len(ends) - 1)])
+        yield pd.DataFrame({c: values[order[first:end]] for c, values in columns.items()})
+        first = end
+
+
 def _record_ids(rows: pd.DataFrame) -> pd.MultiIndex:
     return pd.MultiIndex.from_arrays([rows["topic"].fillna(""), rows["partition"].fillna(-1), rows["seq"],
                                       rows["archive"].astype(bool)])
@@ -236,7 +310,8 @@ class SignalProcessor(StatefulProcessor):
     while a checkpoint is in use.
     """
 
-    def __init__(self, bound_minutes: int | None = None, block_minutes: int = BLOCK_MINUTES):
+    def __init__(self, bound_minutes: int | None = None, block_minutes: int = BLOCK_MINUTES, rows_at_once: int = ROWS_AT_ONCE):
+        self._rows_at_once = rows_at_once
         self._bound = None if bound_minutes is None else bound_minutes * MINUTE_US
         self._length = block_minutes * MINUTE_US
 
@@ -249,18 +324,21 @@ class SignalProcessor(StatefulProcessor):
         pass
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(rows), ignore_index=True)
-        if not len(new):
-            return
-        new = new.drop_duplicates(subset=["topic", "partition", "seq", "archive"]).astype({"batch_id": "int64", "t": "int64"})
         self._open()
+        for new in batch_runs(rows, self._rows_at_once):
+            yield from self._handle(key[0], new)
+        self._save()
+
+    def _handle(self, symbol: str, new: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        """Add the candles of whole logical batches, later than those before; gives the rows to emit."""
+        new = new.drop_duplicates(subset=["topic", "partition", "seq", "archive"])
         block = new["t"] // self._length
         stored = {b: self._read(b) for b in sorted(set(block)) if b in self._effects}
         if stored:
             new = new[~_record_ids(new).isin(_record_ids(pd.concat(stored.values())))]
         late = self._too_late(new)
         if late.any():
-            yield _as_output(key[0], new[late], "too_late")
+            yield _as_output(symbol, new[late], "too_late")
         new = new[~late]
         if not len(new):
             return
@@ -273,9 +351,8 @@ class SignalProcessor(StatefulProcessor):
             out = pd.concat(found).sort_values(["batch_id", "t"], kind="stable").reset_index(drop=True)
             out["previous_signal"] = [self._last_signal, *out["signal"][:-1]]
             self._last_signal = out["signal"].iloc[-1]
-            yield _as_output(key[0], out.assign(record=out["topic"]), "signal")
+            yield _as_output(symbol, out.assign(record=out["topic"]), "signal")
         self._cut_off()
-        self._save()
 
     def _open(self) -> None:
         self._effects, self._cut, self._cut_closes, self._max_t, self._last_signal = {}, (np.nan, 0, 0), [], None, None
@@ -339,7 +416,7 @@ class SignalProcessor(StatefulProcessor):
         changed = set(own["t"] // self._length)
         for b, rows in full.groupby(full["t"] // self._length):
             if b in changed:
-                batch = pa.RecordBatch.from_pandas(rows[ROW_FIELDS], ROWS, preserve_index=False)
+                batch = pa.RecordBatch.from_pandas(rows[ROW_FIELDS], ROWS, preserve_index=False, nthreads=1)
                 closes = rows["close"].to_numpy(dtype="float64")
                 self._rows.updateValue((int(b),), (batch.serialize().to_pybytes(),))
                 self._closes.updateValue((int(b),), (closes[-_CONTEXT_ROWS:].tolist(),))
@@ -374,13 +451,16 @@ class SummaryProcessor(SignalProcessor):
         self._hours = handle.getMapState("hours", "hour long", "parts array<double>")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        columns = SUMMARY_OUTPUT_SCHEMA.names
+        columns, changed = SUMMARY_OUTPUT_SCHEMA.names, []
         for out in super().handleInputRows(key, rows, timerValues):
             yield out.reindex(columns=columns)
             if out["kind"].iloc[0] == "signal":
-                hours = self._updated(out)
-                found = _as_output(key[0], hours.assign(t=hours.index * _HOUR_US, seq=0), "hour")
-                yield found.assign(**{c: hours[c].to_numpy() for c, _ in HOUR_FIELDS}).reindex(columns=columns)
+                changed.append(self._updated(out))
+        if changed:
+            hours = pd.concat(changed)
+            hours = hours[~hours.index.duplicated(keep="last")]
+            found = _as_output(key[0], hours.assign(t=hours.index * _HOUR_US, seq=0), "hour")
+            yield found.assign(**{c: hours[c].to_numpy() for c, _ in HOUR_FIELDS}).reindex(columns=columns)
 
     def _updated(self, out: pd.DataFrame) -> pd.DataFrame:
         t = out["local_time"].astype("datetime64[us]").astype("int64")
@@ -430,7 +510,8 @@ def _emit(full: pd.DataFrame, before: np.ndarray, ema_before: tuple[float, int,
     pos = picks.index.to_numpy()
     first = picks["_first"].to_numpy()
     batch = full["batch_id"].to_numpy()
-    exact = np.maximum.accumulate(batch)[pos] <= first
+    newest = np.maximum.accumulate(batch)  # up to each row, the newest logical batch
+    exact = newest[pos] <= first
 
     ind = pandas_indicators(full["close"], seen_before, span=span, seed=seed, nulls=seed_nulls, before=before)
     cols = [c for c in ind.columns if c != "_y"]
@@ -440,21 +521,23 @@ def _emit(full: pd.DataFrame, before: np.ndarray, ema_before: tuple[float, int,
         raw_y = ind["_y"].to_numpy()
         notnull = ~np.isnan(close)
         nn_prefix = np.concatenate([[0], np.cumsum(notnull)])
-        for b in np.unique(first[~exact]):
-            later = batch > b
-            p0 = int(np.argmax(later))
-            start = max(0, p0 - _CONTEXT_ROWS)
-            idx = np.arange(start, len(full))[~later[start:]]
+        last_price = np.maximum.accumulate(np.where(notnull, np.arange(len(full)), -1))
+        again = np.flatnonzero(~exact)
+        again = again[np.argsort(first[again], kind="stable")]
+        for ks in np.split(again, np.flatnonzero(np.diff(first[again])) + 1):
+            b = first[ks[0]]
+            p0 = int(np.searchsorted(newest, b, side="right"))
+            start, end = max(0, p0 - _CONTEXT_ROWS), int(pos[ks].max()) + 1
+            idx = np.arange(start, end)[batch[start:end] <= b]
             lead = before[max(0, len(before) - _CONTEXT_ROWS + p0 - start):]
             x = np.concatenate([lead, close[idx]])
             ctx = len(lead) + int(np.sum(idx < p0))
-            obs_before = np.flatnonzero(notnull[:p0])
-            nulls = (p0 - 1 - obs_before[-1]) if len(obs_before) else seed_nulls + p0
-            y = ema_steps(raw_y[p0 - 1] if len(obs_before) else seed, int(nulls), x[ctx:], span)
+            priced = p0 > 0 and last_price[p0 - 1] >= 0
+            nulls = p0 - 1 - last_price[p0 - 1] if priced else seed_nulls + p0
+            y = ema_steps(raw_y[p0 - 1] if priced else seed, int(nulls), x[ctx:], span)
             seen = seen_before + nn_prefix[p0] + np.cumsum(~np.isnan(x[ctx:]))
             ema = np.concatenate([np.full(ctx, np.nan), np.where(seen >= span, y, np.nan)])
             where = {p: i for i, p in enumerate(idx, len(lead))}
-            ks = np.flatnonzero((first == b) & ~exact)
             for k, row in zip(ks, tail_values(x, [where[pos[k]] for k in ks], ema)):
                 vals[k] = row
     out = picks.reset_index(drop=True)

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from bruteforce import close_enough, emitted
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from candela.plans import reports
 from candela.schemas import MESSAGE_SCHEMA
 from candela.sinks.topic import TopicSink
 from candela.streaming import jobs as sj
+from candela.streaming import state
 from candela.streaming.state import SignalProcessor
 
 BASE = dt.datetime(2024, 1, 1, 6, 0, tzinfo=dt.timezone.utc)
@@ -244,3 +246,29 @@ def test_hourly_summary_covers_every_emitted_row(spark, scratch):
             assert a == b or math.isclose(a, b, rel_tol=1e-9), (got[hour], row)
     # A run wrote only the hours that it changed.
     assert spark.read.parquet(hours).count() < 3 * len(got)
+
+
+def test_batches_of_one_call_are_handled_in_short_runs():
+    rows = [(m, m, 50.0 + m % 7, m) for m in range(60)]
+    processor = SignalProcessor(rows_at_once=10)
+    processor.init(type("Handle", (), {"getMapState": lambda *_: _Map(), "getValueState": lambda *_: _Map()})())
+    chunks = [_candles(rows[n:n + 7]) for n in range(0, 60, 7)]
+    found = list(processor.handleInputRows(("S",), iter(chunks[::-1]), None))
+    assert [len(out) for out in found] == [10] * 6
+    signals = pd.concat(found)
+    assert signals["seq"].tolist() == list(range(60))
+    expected = emitted(rows)
+    assert all(close_enough(r.EMA_10 if pd.notna(r.EMA_10) else None, expected[r.seq][3]) for r in signals.itertuples())
+
+
+def test_packed_candles_come_back_by_symbol():
+    rows = _candles([(m, m, None if m == 3 else 50.0 + m, m) for m in range(8)]).reindex(columns=state.INPUT_COLUMNS[1:])
+    rows.insert(0, "stock_symbol", ["A", "B"] * 4)
+    given = [pa.RecordBatch.from_pandas(rows[n:n + 3], preserve_index=False) for n in range(0, 8, 3)]
+    packed = pa.Table.from_batches(state.pack(iter(given))).to_pandas()
+    assert packed["stock_symbol"].tolist() == ["A", "B"]
+    for n, symbol in enumerate("AB"):
+        back = pd.concat(state.unpacked(iter([packed[n:n + 1]])))
+        own = rows[rows["stock_symbol"] == symbol]
+        assert back["seq"].tolist() == own["seq"].tolist()
+        assert back["close"].fillna(-1).tolist() == own["close"].astype("float64").fillna(-1).tolist()
