@@ -29,9 +29,18 @@ def table_rows(signals: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return rows.withColumns({"topic": topic_name(F.col(SYMBOL)), "day": F.to_date(F.col(TIME))})
 
 
+#: Over how many tasks, and so files, a day is spread where its size can't be measured first.
+DAY_PARTS = 8
+
+
 def _by_day(rows: DataFrame) -> DataFrame:
-    """Rows of a day together, so that it gets few files; adaptive execution splits busy days."""
-    return rows.hint("rebalance", "day")
+    """Rows of a day together, so that it gets few files; adaptive execution splits busy days.
+
+    A micro-batch with state runs without adaptive execution, which alone follows the hint.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", "day")
+    return rows.repartition("day", F.pmod(F.hash(SYMBOL), F.lit(DAY_PARTS)))
 
 
 def write_days(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

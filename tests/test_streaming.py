@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from candela import stream_jobs
 from candela.plans import reports
 from candela.schemas import MESSAGE_SCHEMA
+from candela.sinks import table
 from candela.sinks.topic import TopicSink
 from candela.streaming import jobs as sj
 from candela.streaming import state
@@ -272,3 +273,17 @@ def test_packed_candles_come_back_by_symbol():
         own = rows[rows["stock_symbol"] == symbol]
         assert back["seq"].tolist() == own["seq"].tolist()
         assert back["close"].fillna(-1).tolist() == own["close"].astype("float64").fillna(-1).tolist()
+
+
+def test_streamed_days_get_few_files(spark, scratch):
+    """Also without adaptive execution, as in a micro-batch with state: made-up rows of 40 symbols and two days in 40 tasks."""
+    rows = spark.range(4000, numPartitions=40).select(
+        F.concat(F.lit("S"), F.col("id") % 40).alias("stock_symbol"),
+        F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 2).cast("int")).alias("day"), "id")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        table.write_days(rows, scratch + "/days")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    written = spark.read.parquet(scratch + "/days")
+    assert written.count() == 4000 and len(written.inputFiles()) <= 2 * table.DAY_PARTS
