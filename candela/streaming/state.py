@@ -77,21 +77,36 @@ SUMMARY_OUTPUT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in OUTPUT_FIE
 INPUT_COLUMNS = ["stock_symbol", "t", "seq", "topic", "partition", "open", "high", "low", "close",
                  "volume", "archive", "batch_id"]
 
-#: Candles packed for one symbol (:func:`pack`).
+#: Candles packed for one symbol (:func:`pack`), compressed, with the first of their places in the order of :func:`batch_order`.
 CANDLES = ROWS.append(pa.field("batch_id", pa.int64()))
-PACKED_SCHEMA = "stock_symbol string, candles binary"
+PACKED_SCHEMA = "stock_symbol string, first long, candles binary"
 #: How many input rows are packed together.
 _PACKED_ROWS = 1 << 16
 
 
+def batch_order(batch_id: np.ndarray, archive: np.ndarray, t: np.ndarray) -> np.ndarray:
+    """Logical batches in their order, after the archive rows in that of their time."""
+    return np.where(archive.astype(bool), t - (1 << 62), batch_id)
+
+
+def _compressed(candles: pa.RecordBatch) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, CANDLES, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(candles)
+    return out.getvalue().to_pybytes()
+
+
 def _by_symbol(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     table = pa.Table.from_batches(batches)
     symbols = table["stock_symbol"].combine_chunks().dictionary_encode(null_encoding="encode")
     codes = symbols.indices.to_numpy()
     rows = table.select(CANDLES.names).cast(CANDLES).combine_chunks().take(pa.array(np.argsort(codes, kind="stable"))).combine_chunks()
     counts = np.bincount(codes, minlength=len(symbols.dictionary))
-    candles = [rows.slice(end - n, n).to_batches()[0].serialize().to_pybytes() for end, n in zip(np.cumsum(counts), counts)]
-    return pa.record_batch({"stock_symbol": symbols.dictionary, "candles": pa.array(candles, pa.binary())})
+    ends = np.cumsum(counts)
+    order = batch_order(*(rows[c].to_numpy() for c in ("batch_id", "archive", "t")))
+    candles = [_compressed(rows.slice(end - n, n).to_batches()[0]) for end, n in zip(ends, counts)]
+    return pa.record_batch({"stock_symbol": symbols.dictionary, "first": pa.array(np.minimum.reduceat(order, ends - counts)),
+                            "candles": pa.array(candles, pa.binary())})
 
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +129,7 @@ def unpacked(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield chunk
             continue
         for candles in chunk["candles"]:
-            yield pa.ipc.read_record_batch(pa.py_buffer(bytes(candles)), CANDLES).to_pandas()
+            yield pa.ipc.open_stream(pa.py_buffer(bytes(candles))).read_pandas()
 
 
 def window_indicators(x: pd.Series, sma_n: int = 5, rsi_n: int = 10) -> pd.DataFrame:
@@ -271,31 +286,50 @@ _FORGOTTEN = 1e-18
 ROWS_AT_ONCE = 100_000
 
 
-def _gathered(chunks: Iterator[pd.DataFrame]) -> dict[str, np.ndarray]:
-    """The input columns of all chunks, but for the key; each value is held once."""
-    parts: dict[str, list[np.ndarray]] = {c: [] for c in INPUT_COLUMNS[1:]}
+def _columns(chunk: pd.DataFrame) -> dict[str, np.ndarray]:
+    """The input columns of a chunk, but for the key."""
+    return {c: chunk[c].to_numpy(dtype="int64" if c in ("t", "batch_id") else None) for c in INPUT_COLUMNS[1:]}
+
+
+def _parts(chunks: Iterator[pd.DataFrame]) -> list[tuple[int, pd.DataFrame]]:
+    """The chunks, packed ones row by row, each with its first place in the order of batches; the first part comes last."""
+    parts = []
     for chunk in chunks:
-        for c, found in parts.items():
-            found.append(chunk[c].to_numpy(dtype="int64" if c in ("t", "batch_id") else None, copy=True))
-    return {c: np.concatenate(parts.pop(c)) for c in list(parts) if parts[c]}
+        if "candles" in chunk.columns:
+            parts += [(int(first), chunk[n:n + 1]) for n, first in enumerate(chunk["first"])]
+        elif len(chunk):
+            own = _columns(chunk)
+            parts.append((int(batch_order(own["batch_id"], own["archive"], own["t"]).min()), chunk))
+    return sorted(parts, key=lambda part: part[0], reverse=True)
 
 
 def batch_runs(chunks: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
     """The rows in runs of whole logical batches, in their order, of about ``most`` rows each.
 
-    Archive rows are only history, so theirs is cut anywhere.
+    Archive rows are only history, so theirs is cut between any two times. Packed candles are unpacked when their turn
+    comes, so of a long backlog that came about in order only a small part is held unpacked.
     """
-    columns = _gathered(unpacked(chunks))
-    if not columns:
-        return
-    order = np.lexsort((columns["t"], columns["batch_id"]))
-    batch, archive = columns["batch_id"][order], columns["archive"][order].astype(bool)
-    ends = np.flatnonzero(np.append((batch[1:] != batch[:-1]) | archive[1:] & archive[:-1], True)) + 1
-    first = 0
-    while first < len(order):
-        end = int(ends[min(np.searchsorted(ends, first + most), len(ends) - 1)])
-        yield pd.DataFrame({c: values[order[first:end]] for c, values in columns.items()})
-        first = end
+    parts, held, n, enough = _parts(chunks), [], 0, most
+    while parts:
+        for chunk in unpacked(iter([parts.pop()[1]])):
+            held.append(_columns(chunk))
+            n += len(chunk)
+        if parts and n < enough:
+            continue
+        columns = {c: np.concatenate([own[c] for own in held]) for c in INPUT_COLUMNS[1:]}
+        place = batch_order(columns["batch_id"], columns["archive"], columns["t"])
+        order = np.lexsort((columns["t"], place))
+        place = place[order]
+        ends = np.flatnonzero(np.append(place[1:] != place[:-1], True)) + 1
+        if parts:  # which can add to the batches from their first one on
+            ends = ends[place[ends - 1] < parts[-1][0]]
+        first = 0
+        while first < n and (not parts or len(ends) and ends[-1] >= first + most):
+            end = int(ends[min(np.searchsorted(ends, first + most), len(ends) - 1)])
+            yield pd.DataFrame({c: values[order[first:end]] for c, values in columns.items()})
+            first = end
+        held, n = [{c: values[order[first:]] for c, values in columns.items()}], n - first
+        enough = max(most, 2 * n)  # so that rows in no order aren't sorted again for each part
 
 
 def _record_ids(rows: pd.DataFrame) -> pd.MultiIndex:

@@ -275,6 +275,28 @@ def test_packed_candles_come_back_by_symbol():
         assert back["close"].fillna(-1).tolist() == own["close"].astype("float64").fillna(-1).tolist()
 
 
+def test_packed_candles_are_unpacked_when_their_turn_comes(monkeypatch):
+    """Parts that overlap by a batch and come in any order; made-up prices."""
+    rows = _candles([(m // 2, m, 50.0 + m % 7, m // 2) for m in range(200)]).reindex(columns=state.INPUT_COLUMNS[1:])
+    rows.insert(0, "stock_symbol", "A")
+    packed = [pa.Table.from_batches(state.pack(iter([pa.RecordBatch.from_pandas(rows[n:n + 25], preserve_index=False)]))).to_pandas()
+              for n in range(0, 200, 25)]
+    unpacked, sizes = state.unpacked, []
+
+    def noted(chunks):
+        for chunk in unpacked(chunks):
+            sizes.append(len(chunk))
+            yield chunk
+
+    monkeypatch.setattr(state, "unpacked", noted)
+    ahead, seen = [], []
+    for run in state.batch_runs(iter(packed[::-1]), 20):
+        seen += run["seq"].tolist()
+        ahead.append(sum(sizes) - len(seen))
+        assert len(run) == 20
+    assert seen == list(range(200)) and max(ahead) <= 50
+
+
 def test_streamed_days_get_few_files(spark, scratch):
     """Also without adaptive execution, as in a micro-batch with state: made-up rows of 40 symbols and two days in 40 tasks."""
     rows = spark.range(4000, numPartitions=40).select(
