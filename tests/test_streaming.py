@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import math
+import os
 import random
 
 import numpy as np
@@ -309,3 +310,17 @@ def test_streamed_days_get_few_files(spark, scratch):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     written = spark.read.parquet(scratch + "/days")
     assert written.count() == 4000 and len(written.inputFiles()) <= 2 * table.DAY_PARTS
+
+
+def test_state_has_few_partitions_for_each_core(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sj, "STATE_PARTITIONS_PER_CORE", 1)
+    before = spark.conf.get(sj.SHUFFLE_PARTITIONS)
+    spark.conf.set(sj.SHUFFLE_PARTITIONS, "12")
+    try:
+        got = _run(spark, scratch, _records(spark, ARRIVALS))
+        assert spark.conf.get(sj.SHUFFLE_PARTITIONS) == "12"
+    finally:
+        spark.conf.set(sj.SHUFFLE_PARTITIONS, before)
+    assert len(got) == 5
+    partitions = [name for name in os.listdir(scratch + "/checkpoint/state/0") if name.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism == 8
