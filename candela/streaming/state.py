@@ -179,56 +179,43 @@ def pandas_indicators(close: pd.Series, nn_before: int, sma_n: int = 5, span: in
     return out[["SMA_5", "EMA_10", "delta", "gain", "loss", "avg_gain_10", "avg_loss_10", "rs", "RSI_10", "_y"]]
 
 
-def ema_steps(seed: float, nulls_after_seed: int, tail: np.ndarray, span: int = 10) -> np.ndarray:
-    """EMA over ``tail`` continuing from the value ``seed`` (NaN: no value yet).
+def ema_steps(y: np.ndarray, nulls: np.ndarray, closes: np.ndarray, taken: np.ndarray, span: int = 10) -> np.ndarray:
+    """The EMA of many stretches at once, one for each row of ``closes``, going on from ``y`` (NaN: no value yet).
 
     The same recurrence as pandas' ``ewm(adjust=False)`` with NULLs carried:
     every row after the first observation decays the old weight, and an
     observation is mixed in with weight ``a``, after which the old weight
-    resets to 1. ``nulls_after_seed`` NULL closes followed the seed's last
-    observation and have already decayed it.
+    resets to 1. ``nulls`` NULL closes followed the last observation before the stretch
+    and have already decayed it. Places that aren't ``taken`` are no rows of the series.
     """
     a = 2.0 / (span + 1)
     keep = 1.0 - a
-    y = seed
-    old_wt = keep ** nulls_after_seed if not np.isnan(seed) else 1.0
-    out = np.empty(len(tail))
-    for i, x in enumerate(tail):
-        if not np.isnan(y):
-            old_wt *= keep
-            if not np.isnan(x):
-                if y != x:
-                    y = (old_wt * y + a * x) / (old_wt + a)
-                old_wt = 1.0
-        elif not np.isnan(x):
-            y, old_wt = x, 1.0
-        out[i] = y
-    return out
+    old = np.where(np.isnan(y), 1.0, keep ** nulls)
+    for x, row in zip(closes.T, taken.T):
+        begun = ~np.isnan(y)
+        old = np.where(row & begun, old * keep, old)
+        price = row & ~np.isnan(x)
+        y = np.where(price, np.where(begun & (y != x), (old * y + a * x) / (old + a), x), y)
+        old = np.where(price, 1.0, old)
+    return y
 
 
-def _frame_mean(x: np.ndarray, i: int, n: int) -> float:
-    if i + 1 < n:
-        return np.nan
-    frame = x[i + 1 - n: i + 1]
-    return np.nan if np.isnan(frame).any() else float(frame.mean())
+def _frame_means(frames: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(frames).mean(axis=1)
 
 
-def tail_values(x: np.ndarray, at: list[int], ema: np.ndarray, sma_n: int = 5, rsi_n: int = 10) -> list[list]:
-    """Indicator values at positions ``at`` of the ordered close series ``x``.
+def last_values(x: np.ndarray, ema: np.ndarray, sma_n: int = 5, rsi_n: int = 10) -> np.ndarray:
+    """The indicator values at the last close of each row of ``x``, which has the ``rsi_n`` closes before it too.
 
-    ``x`` must hold at least ``rsi_n`` rows before each position (or start the
-    series); ``ema`` gives the EMA at each position of ``x``.
+    ``x`` is NaN where a series has no such row; ``ema`` gives the EMA at the last one.
     """
-    delta = np.concatenate([[np.nan], np.diff(x)])
+    delta = np.diff(x, axis=1)
     gain = np.where(np.isnan(delta), np.nan, np.where(delta > 0, delta, 0.0))
     loss = np.where(np.isnan(delta), np.nan, np.where(delta < 0, -delta, 0.0))
-    rows = []
-    for i in at:
-        ag, al = _frame_mean(gain, i, rsi_n), _frame_mean(loss, i, rsi_n)
-        rs = ag / al if (not np.isnan(ag) and not np.isnan(al) and al != 0) else np.nan
-        rsi = 100.0 - 100.0 / (1.0 + rs) if not np.isnan(rs) else np.nan
-        rows.append([_frame_mean(x, i, sma_n), ema[i], delta[i], gain[i], loss[i], ag, al, rs, rsi])
-    return rows
+    ag, al = _frame_means(gain[:, -rsi_n:]), _frame_means(loss[:, -rsi_n:])
+    rs = np.divide(ag, al, out=np.full(len(x), np.nan), where=al != 0)
+    return np.column_stack([_frame_means(x[:, -sma_n:]), ema, delta[:, -1], gain[:, -1], loss[:, -1], ag, al, rs,
+                            100.0 - 100.0 / (1.0 + rs)])
 
 
 def label(sma: pd.Series, ema: pd.Series, rsi: pd.Series) -> np.ndarray:
@@ -519,6 +506,57 @@ class SummaryProcessor(SignalProcessor):
         return found
 
 
+#: How many places of the series are looked at together where values are computed again.
+_PLACES_AT_ONCE = 1 << 20
+
+
+def _values_as_of(close: np.ndarray, batch: np.ndarray, newest: np.ndarray, pos: np.ndarray, first: np.ndarray, y: np.ndarray,
+                  before: np.ndarray, ema_before: tuple[float, int, int], span: int) -> np.ndarray:
+    """The indicator values at the rows ``pos`` over the rows that had come by the logical batches ``first``.
+
+    ``y`` is the EMA over all rows. It holds up to the first row of a later batch, so it is continued from there,
+    but from no further back than it takes to forget an earlier value: a candle can come days late.
+    """
+    seed, seed_nulls, seen_before = ema_before
+    lead, enough = len(before), int(np.ceil(np.log(_FORGOTTEN) / np.log(1 - 2 / (span + 1))))
+    x, own = np.concatenate([before, close]), np.concatenate([np.full(lead, _EARLIER), batch])
+    priced = np.concatenate([[0], np.cumsum(~np.isnan(close))])
+    last_price = np.concatenate([[-1], np.maximum.accumulate(np.where(np.isnan(close), -1, np.arange(len(close))))])
+    end = pos + lead + 1
+    start = np.maximum(0, np.searchsorted(newest, first, side="right") + lead - _CONTEXT_ROWS)
+    out = np.empty((len(pos), 9))
+    left, reach = np.arange(len(pos)), 32
+    while len(left):
+        whole = end[left] - start[left] <= reach
+        # Longer stretches are tried from where enough prices can be, and again from further back if they aren't visible.
+        now = left if reach > enough else left[whole]
+        done = np.zeros(len(left), bool)
+        for n in range(0, len(now), max(1, _PLACES_AT_ONCE // reach)):
+            ks = now[n:n + max(1, _PLACES_AT_ONCE // reach)]
+            places = end[ks, None] - reach + np.arange(reach)
+            seen = places >= start[ks, None]
+            places = np.maximum(places, 0)
+            seen &= own[places] <= first[ks, None]
+            row, place = np.nonzero(seen)
+            # The visible rows moved together, the last one to the end.
+            count = seen.sum(axis=1)
+            to = reach - count[row] + np.arange(len(row)) - (np.cumsum(count) - count)[row]
+            closes, taken = np.full((len(ks), max(reach, _CONTEXT_ROWS + 1)), np.nan), np.zeros((len(ks), reach), bool)
+            closes[row, to - reach] = x[places[row, place]]
+            taken[row, to] = places[row, place] >= lead
+            prices = (taken & ~np.isnan(closes[:, -reach:])).sum(axis=1)
+            begin = np.maximum(np.maximum(start[ks], end[ks] - reach) - lead, 0)
+            known = last_price[begin] >= 0
+            ema = ema_steps(np.where(known, y[begin - 1], seed), np.where(known, begin - 1 - last_price[begin], seed_nulls + begin),
+                            closes[:, -reach:], taken, span)
+            ema[seen_before + priced[begin] + prices < span] = np.nan
+            fine = (end[ks] - start[ks] <= reach) | (prices >= enough)
+            out[ks[fine]] = last_values(closes, ema)[fine]
+            done[np.searchsorted(left, ks[fine])] = True
+        left, reach = left[~done], 2 * reach
+    return out
+
+
 def _emit(full: pd.DataFrame, before: np.ndarray, ema_before: tuple[float, int, int], span: int = 10) -> pd.DataFrame | None:
     """Rows to emit for minutes first seen in this micro-batch, with their indicators.
 
@@ -551,29 +589,9 @@ def _emit(full: pd.DataFrame, before: np.ndarray, ema_before: tuple[float, int,
     cols = [c for c in ind.columns if c != "_y"]
     vals = ind[cols].to_numpy()[pos].copy()
     if not exact.all():
-        close = full["close"].to_numpy(dtype="float64")
-        raw_y = ind["_y"].to_numpy()
-        notnull = ~np.isnan(close)
-        nn_prefix = np.concatenate([[0], np.cumsum(notnull)])
-        last_price = np.maximum.accumulate(np.where(notnull, np.arange(len(full)), -1))
         again = np.flatnonzero(~exact)
-        again = again[np.argsort(first[again], kind="stable")]
-        for ks in np.split(again, np.flatnonzero(np.diff(first[again])) + 1):
-            b = first[ks[0]]
-            p0 = int(np.searchsorted(newest, b, side="right"))
-            start, end = max(0, p0 - _CONTEXT_ROWS), int(pos[ks].max()) + 1
-            idx = np.arange(start, end)[batch[start:end] <= b]
-            lead = before[max(0, len(before) - _CONTEXT_ROWS + p0 - start):]
-            x = np.concatenate([lead, close[idx]])
-            ctx = len(lead) + int(np.sum(idx < p0))
-            priced = p0 > 0 and last_price[p0 - 1] >= 0
-            nulls = p0 - 1 - last_price[p0 - 1] if priced else seed_nulls + p0
-            y = ema_steps(raw_y[p0 - 1] if priced else seed, int(nulls), x[ctx:], span)
-            seen = seen_before + nn_prefix[p0] + np.cumsum(~np.isnan(x[ctx:]))
-            ema = np.concatenate([np.full(ctx, np.nan), np.where(seen >= span, y, np.nan)])
-            where = {p: i for i, p in enumerate(idx, len(lead))}
-            for k, row in zip(ks, tail_values(x, [where[pos[k]] for k in ks], ema)):
-                vals[k] = row
+        vals[again] = _values_as_of(full["close"].to_numpy(dtype="float64"), batch, newest, pos[again], first[again],
+                                    ind["_y"].to_numpy(), before, ema_before, span)
     out = picks.reset_index(drop=True)
     out[cols] = vals
     out["signal"] = label(out["SMA_5"], out["EMA_10"], out["RSI_10"])

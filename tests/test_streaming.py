@@ -3,6 +3,7 @@ import json
 import math
 import os
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -137,6 +138,19 @@ def test_blocks_that_no_candle_touches_stay_unread():
     assert state["rows"].reads == {(1,)}  # block 8 is new
 
 
+def test_a_candle_that_comes_weeks_late_costs_little():
+    """Made-up prices; the first minute comes again at the end, before all rows that were emitted without it."""
+    rnd = random.Random(10)
+    rows = [(b, b, 50 + rnd.random(), b) for b in range(40_000)]
+    runs = []
+    for late in ([], [(0, 50_000, 90.0, 39_999)]):
+        processor = _processor(block=100_000)[0]
+        started = time.perf_counter()
+        runs.append(pd.concat(processor.handleInputRows(("S",), iter([_candles(rows + late)]), None)))
+        assert time.perf_counter() - started < 15
+    pd.testing.assert_frame_equal(*runs, rtol=1e-12)
+
+
 def _candles(rows):
     pdf = pd.DataFrame(rows, columns=["t", "seq", "close", "batch_id"]).astype({"close": "float64"})
     return pdf.assign(t=pdf["t"] * 60_000_000, stock_symbol="S", topic="s_topic", partition=0, open=1.0, high=1.0, low=1.0, volume=1.0,
