@@ -22,3 +22,19 @@ def test_batches_get_only_new_records(spark, scratch):
         assert sorted(covered) == sorted(seen)
         assert not any((r.topic, r.partition, r["last"] + 1) in seen for r in ranges), "touching ranges are one"
     assert offsets.unseen(frame.limit(0), scratch + "/seen", 4).count() == 0
+
+
+def test_a_partition_with_many_ranges_is_spread_over_tasks(spark, scratch):
+    """Made-up offsets with a hole after each, all of one topic partition."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        records = spark.range(0, 40 * offsets.STRETCH, 2).selectExpr("'a_topic' topic", "0 partition", "id offset")
+        offsets.unseen(records, scratch + "/spread", 0)
+        assert offsets.unseen(records, scratch + "/spread", 1).count() == 0
+        assert offsets.unseen(records.selectExpr("topic", "partition", "offset + 1 offset"), scratch + "/spread", 1).count() == records.count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    ranges = spark.read.parquet(scratch + "/spread/version=0")
+    assert ranges.count() == records.count() and len(ranges.inputFiles()) > 1
+    whole = spark.read.parquet(scratch + "/spread/version=1").collect()
+    assert [(r.first, r["last"]) for r in whole] == [(0, 40 * offsets.STRETCH - 1)]
